@@ -1,0 +1,3 @@
+"""DuckDB reference SQL of the queries that have an exact answer (filled in below)."""
+
+ORACLES: dict[str, str] = {}
