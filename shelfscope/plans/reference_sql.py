@@ -397,6 +397,9 @@ REFERENCE_SQL = {
     "feed_compaction": FEED_COMPACTION,
     "late_updates": LATE_UPDATES,
     "catalog_upsert": CATALOG_UPSERT,
+    "catalog_upsert_stream": CATALOG_UPSERT,
+    "tolerant_csv_load_stream": TOLERANT_CSV_LOAD,
+    "demand_from_lines_stream": DEMAND_FROM_LINES,
     "ml_dataset": ML_DATASET,
     "ml_class_balance": ML_CLASS_BALANCE,
     "ml_split": ML_SPLIT,
