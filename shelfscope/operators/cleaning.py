@@ -16,16 +16,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import nan_to_null
 from shelfscope.functions.text import collapse_whitespace, strip_whitespace
 from shelfscope.sources.listings import CATALOG_COLUMNS
 
-RAW_VALUE_COLUMNS = [
-    "title", "imgUrl", "productURL", "stars", "reviews", "price", "listPrice",
-    "categoryName", "isBestSeller", "boughtInLastMonth",
+# Raw columns the catalog keeps (the two link columns are dropped).
+KEPT_COLUMNS = [
+    "title", "stars", "reviews", "price", "listPrice", "categoryName", "isBestSeller", "boughtInLastMonth",
 ]
 
 
@@ -45,13 +45,15 @@ def mean_rating(raw: DataFrame) -> float | None:
 def earliest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """Keep, per ``key``, the row with the lowest ``order`` (null keys form one group).
 
-    ``min`` over a struct led by the ordering column picks the whole earliest
-    row. Being an aggregate, it is combined map-side before the shuffle, so a
-    hot key costs one row per partition on the wire, not all its copies.
+    ``row_number() == 1`` over (key ordered by ``order``) is planned as a
+    group limit on both sides of the shuffle: each map task keeps only the
+    earliest row of every key it saw, so a key repeated millions of times
+    sends one row per task over the network. Unlike an aggregate over a
+    struct of all columns, the window lets Catalyst prune columns that later
+    steps never read, so a two-column report does not shuffle titles.
     """
-    rest = [c for c in df.columns if c not in (key, order)]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_first")
-    return df.groupBy(key).agg(first).select(key, f"_first.{order}", *[f"_first.{c}" for c in rest])
+    w = Window.partitionBy(key).orderBy(F.col(order))
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def discount_percent(list_price: Column, price: Column) -> Column:
@@ -93,7 +95,7 @@ def clean_listings(raw: DataFrame, mean_stars: float | None = None) -> CleanedCa
     """The whole cleaner. ``mean_stars`` defaults to the mean over ``raw`` itself."""
     if mean_stars is None:
         mean_stars = mean_rating(raw)
-    kept = earliest_per_key(raw.select("row_id", "asin", *RAW_VALUE_COLUMNS), "asin", "row_id")
+    kept = earliest_per_key(raw.select("row_id", "asin", *KEPT_COLUMNS), "asin", "row_id")
     products = derive_measures(repair_values(kept, mean_stars)).select(*CATALOG_COLUMNS)
     return CleanedCatalog(products, mean_stars)
 

@@ -106,11 +106,18 @@ def profile_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_columns(listings(spark, data_dir))
 
 
-def approx_distinct_asins_by_category(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct product codes per normalised category."""
+def approx_distinct_asins_by_category(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct product codes per normalised category, from HLL sketches.
+
+    Apache DataSketches HLL sketches are built map-side and merged per
+    category (memory per category is bounded by 2^lg_config_k registers).
+    They count small sets exactly and large ones with about 0.8% relative
+    standard error at the default size, well inside a 5% tolerance.
+    """
     raw = listings(spark, data_dir)
+    sketch = F.hll_sketch_agg("asin", lg_config_k)
     return raw.groupBy(collapse_whitespace(F.col("categoryName")).alias("categoryName")).agg(
-        F.approx_count_distinct("asin", rsd).alias("approx_products")
+        F.hll_sketch_estimate(sketch).alias("approx_products")
     )
 
 

@@ -130,7 +130,14 @@ def demand_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failing lines with their first reason go to quarantine; clean lines go on to their own table."""
-    bad, good = quality.quarantine_lines(export_lines(spark, data_dir))
-    write_and_reload(good, table_path(spark, "clean_export_lines"))
-    return write_and_reload(bad, table_path(spark, "quarantined_lines"))
+    """Check every export line once and write it, in one pass, to ``outcome=quarantined``
+    (with its first failed rule) or ``outcome=passed`` of the line-checks table.
+
+    Downstream loads read only ``outcome=passed``; the quarantine is returned.
+    """
+    path = table_path(spark, "export_line_checks")
+    tagged = quality.line_failure_reason(export_lines(spark, data_dir))
+    outcome = F.when(F.col("reason").isNull(), F.lit("passed")).otherwise(F.lit("quarantined"))
+    tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    checked = spark.read.parquet(path)
+    return checked.where(F.col("outcome") == "quarantined").select("file_name", "line_no", "reason", "line")

@@ -19,10 +19,14 @@ from shelfscope.operators import ml
 from shelfscope.plans.inputs import loaded_rows
 from shelfscope.workspace import table_path, write_and_reload
 
-STAND_IN_SCORE = F.coalesce(F.col("boughtInLastMonth"), F.lit(0.0))
 STAND_IN_THRESHOLD = 1000
 
 
+def stand_in_score():
+    """A model-free bestseller score (units bought, null as 0) for checking the metrics."""
+    return F.coalesce(F.col("boughtInLastMonth"), F.lit(0.0))
+
+
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """ml_dataset rows with their split, materialised under the job root."""
     ds = ml.with_split(ml.ml_dataset(loaded_rows(spark, data_dir), extra=("categoryName",)))
@@ -79,18 +83,18 @@ def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_of_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    ds = ml.ml_dataset(loaded_rows(spark, data_dir)).withColumn("_score", STAND_IN_SCORE)
+    ds = ml.ml_dataset(loaded_rows(spark, data_dir)).withColumn("_score", stand_in_score())
     return spark.createDataFrame([(ml.exact_auc(ds, "_score"),)], "auc double")
 
 
 def binned_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    ds = ml.ml_dataset(loaded_rows(spark, data_dir)).withColumn("_score", STAND_IN_SCORE)
+    ds = ml.ml_dataset(loaded_rows(spark, data_dir)).withColumn("_score", stand_in_score())
     return spark.createDataFrame([(ml.binned_auc(ds, "_score"),)], "auc double")
 
 
 def accuracy_f1_of_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = ml.ml_dataset(loaded_rows(spark, data_dir))
-    ds = ds.withColumn("predicted", F.when(STAND_IN_SCORE >= STAND_IN_THRESHOLD, 1.0).otherwise(0.0))
+    ds = ds.withColumn("predicted", F.when(stand_in_score() >= STAND_IN_THRESHOLD, 1.0).otherwise(0.0))
     acc, f1 = ml.accuracy_f1(ds)
     return spark.createDataFrame([(acc, f1)], "accuracy double, f1 double")
 
