@@ -24,11 +24,17 @@ from pyspark.sql import functions as F
 # skip the comma after an empty first field). Alternatives, in priority order:
 # an unclosed quoted field running to the end, a closed quoted field with any
 # appended text, and a plain field.
-FIELD_PATTERN = r',[ \t]*("(?:[^"]|"")*\z|"(?:[^"]|"")*"[^,]*|[^,]*)'
-OPEN_QUOTED = r'\A"(?:[^"]|"")*\z'
-CLOSED_QUOTED_BODY = r'\A"((?:[^"]|"")*)"'
-CLOSED_QUOTED_TAIL = r'(?s)\A"(?:[^"]|"")*"(.*)\z'
-TRAILING_BLANKS = r"[ \t]+\z"
+#
+# Quoted content is written in the "unrolled" possessive form
+# [^"]*+(?:""[^"]*+)*+ : it matches the same text as (?:[^"]|"")* but loops
+# once per doubled quote instead of once per character, so long titles neither
+# backtrack nor recurse deeply in Java's regex engine.
+QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'
+FIELD_PATTERN = r',[ \t]*+("' + QUOTED_BODY + r'\z|"' + QUOTED_BODY + r'"[^,]*+|[^,]*+)'
+OPEN_QUOTED = r'\A"' + QUOTED_BODY + r'\z'
+CLOSED_QUOTED_BODY = r'\A"(' + QUOTED_BODY + r')"'
+CLOSED_QUOTED_TAIL = r'(?s)\A"' + QUOTED_BODY + r'"(.*)\z'
+BLANKS = " \t"
 
 
 def raw_fields(line: Column) -> Column:
@@ -40,13 +46,17 @@ def _is_open(f: Column) -> Column:
     return f.rlike(OPEN_QUOTED)
 
 
+def _rtrim_blanks(c: Column) -> Column:
+    return F.rtrim(c, F.lit(BLANKS))
+
+
 def _unquote(f: Column) -> Column:
     body = F.replace(F.regexp_extract(f, CLOSED_QUOTED_BODY, 1), F.lit('""'), F.lit('"'))
-    tail = F.regexp_replace(F.regexp_extract(f, CLOSED_QUOTED_TAIL, 1), TRAILING_BLANKS, "")
+    tail = _rtrim_blanks(F.regexp_extract(f, CLOSED_QUOTED_TAIL, 1))
     return (
-        F.when(_is_open(f), F.replace(F.substring(f, 2, 1 << 30), F.lit('""'), F.lit('"')))
-        .when(f.startswith('"'), F.concat(body, tail))
-        .otherwise(F.regexp_replace(f, TRAILING_BLANKS, ""))
+        F.when(~f.startswith('"'), _rtrim_blanks(f))
+        .when(_is_open(f), F.replace(F.substring(f, 2, 1 << 30), F.lit('""'), F.lit('"')))
+        .otherwise(F.concat(body, tail))
     )
 
 

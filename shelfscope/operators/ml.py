@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.hashing import md5_bucket
+from shelfscope.workspace import checkpoint_root
 
 FEATURES = ["stars", "reviews", "price", "boughtInLastMonth", "discount_percent"]
 ROW_KEY = ["file_name", "line_no"]
@@ -236,8 +237,12 @@ def exact_auc(df: DataFrame, score_col: str, label_col: str = "label", buckets:
     (``buckets`` numbers) and a running sum runs within each bucket only. No
     step sorts everything in one partition.
     """
-    g = df.groupBy(F.col(score_col).cast("double").alias("s")).agg(
-        F.count_if(F.col(label_col) == 1.0).alias("pos"), F.count_if(F.col(label_col) == 0.0).alias("neg")
+    checkpoint_root(df.sparkSession)
+    g = (
+        df.where(F.col(score_col).isNotNull())
+        .groupBy(F.col(score_col).cast("double").alias("s"))
+        .agg(F.count_if(F.col(label_col) == 1.0).alias("pos"), F.count_if(F.col(label_col) == 0.0).alias("neg"))
+        .checkpoint(eager=True)
     )
     tot = g.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("D")).first()
     if not tot["P"] or not tot["N"]:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from shelfscope.functions.csvline import split_csv_line
 from shelfscope.functions.numbers import lenient_double, lenient_flag
 from shelfscope.functions.text import is_blank
+from shelfscope.sources.partitioning import spread_small_input
 
 LINES_SCHEMA = T.StructType(
     [
@@ -52,13 +53,20 @@ LOADED_SCHEMA = T.StructType(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Export lines (Parquet: file_name, line_no, line)."""
-    return spark.read.schema(LINES_SCHEMA).parquet(path)
+    """Export lines (Parquet: file_name, line_no, line), spread over the cluster if the input is small."""
+    return spread_small_input(spark.read.schema(LINES_SCHEMA).parquet(path))
 
 
 def parse_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``: the line's field values as an array of text."""
-    return lines.withColumn("fields", split_csv_line(F.col("line")))
+    """Add ``fields``: the line's field values as an array of text, computed once per line.
+
+    The split is produced through a one-element ``inline`` (a Generate node).
+    Filters on ``fields`` then stay above it; with a plain projection the
+    optimizer would copy the whole regex split into every pushed-down filter
+    (and below any repartition), parsing each line two or more times.
+    """
+    once = F.inline(F.array(F.struct(split_csv_line(F.col("line")).alias("fields"))))
+    return lines.select("*", once)
 
 
 def field(i: int) -> Column:

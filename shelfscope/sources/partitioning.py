@@ -1,0 +1,20 @@
+"""Input spreading for CPU-heavy row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Repartition an input that arrives in fewer partitions than the cluster has task slots.
+
+    A small file with one Parquet row group is read by a single task, which
+    would then do all per-row parsing alone. Such inputs are spread round-robin
+    over ``defaultParallelism`` partitions; large inputs (many files or row
+    groups) already have enough partitions and are returned unchanged, so at
+    scale this adds no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
