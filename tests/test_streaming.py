@@ -31,3 +31,26 @@ def test_streams_survive_a_restart(spark, small_dir):
     assert table.exceptAll(want.select(*table.columns)).count() == 0
     totals = snapshots.read_current(spark, f"{base}/totals").drop("version")
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, demand_from_lines(lines).collect()))
+
+
+def test_catalog_stream_merges_on_read(spark, odd_dir):
+    from pyspark.sql import Window
+
+    from shelfscope.plans import feed_jobs
+    from shelfscope.plans.catalog_jobs import CATALOG_TABLE, publish_catalog
+    from shelfscope.plans.inputs import change_feed
+    from shelfscope.streaming.catalog_stream import fold_changes, read_merged_catalog, start_catalog_upsert
+
+    publish_catalog(spark, odd_dir, show_profile=False)
+    catalog = table_path(spark, CATALOG_TABLE)
+    base = table_path(spark, "test_feed_stream", uuid.uuid4().hex[:8])
+    feed = change_feed(spark, odd_dir).withColumn("_w", F.ntile(4).over(Window.orderBy("received_at")))
+    for w in range(1, 5):
+        feed.where(F.col("_w") == w).drop("_w").write.mode("append").parquet(f"{base}/landing")
+        start_catalog_upsert(spark, f"{base}/landing", f"{base}/changes", f"{base}/ck", available_now=True).awaitTermination()
+    merged = read_merged_catalog(spark, catalog, f"{base}/changes")
+    folded = fold_changes(spark, catalog, f"{base}/changes")
+    want = feed_jobs.catalog_upsert(spark, odd_dir)
+    for got in (merged, folded):
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0
