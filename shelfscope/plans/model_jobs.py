@@ -135,10 +135,10 @@ def kept_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> tupl
         return fit_and_keep(spark, data_dir, kind)
 
 
-def hold_out_quality(spark: SparkSession, model: PipelineModel, ds: DataFrame) -> DataFrame:
+def hold_out_quality(spark: SparkSession, model: PipelineModel, ds: DataFrame, name: str) -> DataFrame:
     """Split sizes, class balance of the test rows, and AUC, accuracy and weighted F1 on them."""
     scored = ml.score(model, _test(ds)).select("label", "probability", "predicted")
-    scored = write_and_reload(scored, table_path(spark, "ml", f"hold_out_scores-{id(model)}"))
+    scored = write_and_reload(scored, table_path(spark, "ml", f"hold_out_scores-{name}"))
     counts = ds.groupBy("split").count().collect()
     sizes = {r["split"]: r["count"] for r in counts}
     balance = ml.class_balance(scored).first()
@@ -153,17 +153,17 @@ def hold_out_quality(spark: SparkSession, model: PipelineModel, ds: DataFrame) -
 
 def bestseller_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     model, ds = fit_and_keep(spark, data_dir, "forest")
-    return hold_out_quality(spark, model, ds)
+    return hold_out_quality(spark, model, ds, f"forest-{_input_key(data_dir)}")
 
 
 def bestseller_forest_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
     model, ds = fit_and_keep(spark, data_dir, "forest_with_category")
-    return hold_out_quality(spark, model, ds)
+    return hold_out_quality(spark, model, ds, f"forest_with_category-{_input_key(data_dir)}")
 
 
 def bestseller_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     model, ds = fit_and_keep(spark, data_dir, "logistic")
-    return hold_out_quality(spark, model, ds)
+    return hold_out_quality(spark, model, ds, f"logistic-{_input_key(data_dir)}")
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,26 @@ def test_whole_file_scan_keeps_broken_records(spark):
     assert rows["Z2"]["stars"] is None and rows["Z2"]["categoryName"] == "Garden"
     assert rows["Z2"]["file_name"] == "export_a.csv"
     assert F is not None
+
+
+def test_raw_listings_csv_keeps_file_order(spark):
+    from shelfscope.operators.cleaning import clean_listings
+    from shelfscope.sources.listings import read_listings_csv
+
+    # Made-up scraped rows: a multi-line title, a later copy of P1, a bad number.
+    text = "\n".join([
+        "asin,title,imgUrl,productURL,stars,reviews,price,listPrice,categoryName,isBestSeller,boughtInLastMonth",
+        'P1,"Lamp, 3"" shade\nwith cord",i,u,4.5,10,20.0,25.0,Home  Lighting,True,50',
+        "P2,Mug,i,u,abc,3,5.0,0,Kitchen,False,0",
+        "P1,Later copy,i,u,1.0,1,1.0,1.0,Kitchen,False,999",
+    ])
+    folder = table_path(spark, "test_raw_csv")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "part-a.csv"), "w", encoding="utf-8") as f:
+        f.write(text)
+    raw = read_listings_csv(spark, folder)
+    rows = raw.orderBy("row_id").collect()
+    assert [r["asin"] for r in rows] == ["P1", "P2", "P1"]
+    assert rows[0]["title"] == 'Lamp, 3" shade\nwith cord' and rows[1]["stars"] is None
+    got = {r["asin"]: r for r in clean_listings(raw).products.collect()}
+    assert got["P1"]["categoryName"] == "Home Lighting" and got["P1"]["boughtInLastMonth"] == 50
