@@ -335,6 +335,22 @@ SELECT * FROM (
   UNION ALL SELECT 'price', quantile_disc(price, 0.5) FROM tr
   UNION ALL SELECT 'boughtInLastMonth', quantile_disc(boughtInLastMonth, 0.5) FROM tr
   UNION ALL SELECT 'discount_percent', quantile_disc(discount_percent, 0.5) FROM tr)"""
+_FEATURES = ["stars", "reviews", "price", "boughtInLastMonth", "discount_percent"]
+_MEDIANS = ", ".join(f"quantile_disc({c}, 0.5) AS m_{c}" for c in _FEATURES)
+_FILLED = ", ".join(f"coalesce({c}, (SELECT m_{c} FROM med)) AS {c}" for c in _FEATURES)
+_MOMENTS = ", ".join(f"avg({c}) AS mean_{c}, stddev_samp({c}) AS std_{c}" for c in _FEATURES)
+_TRAIN_STATS = f"""ds AS ({ML_DATASET}), tr AS (SELECT * FROM ds WHERE {_SPLIT} = 'train'),
+med AS (SELECT {_MEDIANS} FROM tr),
+mom AS (SELECT {_MOMENTS} FROM (SELECT {_FILLED} FROM tr))"""
+ML_STANDARDIZED_FEATURES = f"""WITH {_TRAIN_STATS}
+SELECT * FROM (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, mean_{c} AS mean, std_{c} AS std FROM mom" for c in _FEATURES
+) + ")"
+_SCALED = ", ".join(
+    f"CASE WHEN coalesce(std_{c}, 0) = 0 THEN 0.0 ELSE (coalesce({c}, m_{c}) - mean_{c}) / std_{c} END" for c in _FEATURES
+)
+ML_FEATURE_VECTORS = f"""WITH {_TRAIN_STATS}
+SELECT file_name, line_no, [{_SCALED}] AS features, label FROM ds, med, mom"""
 AUC_OF_SCORE = f"""WITH ds AS ({ML_DATASET}), s AS (SELECT coalesce(boughtInLastMonth, 0.0) AS score, label FROM ds),
 p AS (SELECT score FROM s WHERE label = 1.0), n AS (SELECT score FROM s WHERE label = 0.0)
 SELECT CASE WHEN (SELECT count(*) FROM p) > 0 AND (SELECT count(*) FROM n) > 0 THEN
@@ -404,6 +420,8 @@ REFERENCE_SQL = {
     "ml_class_balance": ML_CLASS_BALANCE,
     "ml_split": ML_SPLIT,
     "ml_impute_medians": ML_IMPUTE_MEDIANS,
+    "ml_standardized_features": ML_STANDARDIZED_FEATURES,
+    "ml_feature_vectors": ML_FEATURE_VECTORS,
     "auc_of_score": AUC_OF_SCORE,
     "accuracy_f1_of_rule": ACCURACY_F1_OF_RULE,
 }
