@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.csvline import has_open_quote
 from shelfscope.functions.numbers import DECIMAL_NUMBER, nan_to_null
-from shelfscope.functions.text import WS, collapse_whitespace, is_blank, strip_whitespace
+from shelfscope.functions.text import collapse_whitespace, is_blank, strip_whitespace
 from shelfscope.sources.export_lines import EXPORT_HEADER, field, parse_fields
 
 # A well-formed product code: Z followed by nine of 0-9 and A-Z.
@@ -166,8 +166,3 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
     return one.select(F.inline(rows))
 
-
-__all__ = [
-    "WS", "validate_listings", "line_failure_reason", "quarantine_lines", "duplicate_asins",
-    "category_spelling_variants", "profile_columns",
-]

@@ -9,10 +9,11 @@ costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.segments import PRICE_BANDS, TOP_BAND, price_segment
+from shelfscope.operators.ranking import top_k
 
 CATALOG_VIEW = "cleaned_catalog"
 
@@ -99,22 +100,8 @@ def avg_price_by_category(products: DataFrame) -> DataFrame:
 
 def top_reviewed_products(products: DataFrame, k: int = 10) -> DataFrame:
     """The k most-reviewed products, ties by product code (null last), ranked 1..k."""
-    top = products.orderBy(F.desc("reviews"), F.asc_nulls_last("asin")).limit(k)
-    return _ranked(top, ["reviews desc", "asin"], ["asin", "title", "reviews"])
-
-
-def _ranked(top: DataFrame, order: list[str], cols: list[str]) -> DataFrame:
-    """Number the rows of an already-limited top-k frame 1..k in the given order.
-
-    The window runs over at most k rows, so its single partition is harmless.
-    """
-    keys = []
-    for o in order:
-        name, _, direction = o.partition(" ")
-        keys.append(F.desc_nulls_last(name) if direction == "desc" else F.asc_nulls_last(name))
-    return top.select(F.row_number().over(Window.orderBy(*keys)).cast("int").alias("rank"), *cols).orderBy(
-        "rank"
-    )
+    order = [F.desc_nulls_last("reviews"), F.asc_nulls_last("asin")]
+    return top_k(products, order, k, ["asin", "title", "reviews"])
 
 
 def category_summary(products: DataFrame) -> DataFrame:

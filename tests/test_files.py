@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from shelfscope.plans import file_jobs
 from shelfscope.plans.inputs import cleaned
 from shelfscope.workspace import table_path
@@ -41,7 +39,6 @@ def test_whole_file_scan_keeps_broken_records(spark):
     assert rows["Z1"]["isBestSeller"] is True and rows["Z1"]["discount_percent"] is None
     assert rows["Z2"]["stars"] is None and rows["Z2"]["categoryName"] == "Garden"
     assert rows["Z2"]["file_name"] == "export_a.csv"
-    assert F is not None
 
 
 def test_raw_listings_csv_keeps_file_order(spark):
