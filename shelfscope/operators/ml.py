@@ -297,3 +297,13 @@ def accuracy_f1(df: DataFrame, pred_col: str = "predicted", label_col: str = "la
     f1_neg = f1(tn, tn + fn, tn + fp)
     weighted = (f1_pos * (tp + fn) + f1_neg * (tn + fp)) / total
     return (tp + tn) / total, weighted
+
+
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Predicted bestseller probability in ``bins`` equal-width bands vs the observed rate."""
+    band = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("observed_rate"),
+    )

@@ -166,3 +166,25 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
     return one.select(F.inline(rows))
 
+
+
+def violations_by_rule(violations: DataFrame, total_rows: int) -> DataFrame:
+    """Rows breaking each rule and their share of all ``total_rows`` listing rows."""
+    return violations.groupBy("rule").agg(F.count(F.lit(1)).alias("rows")).withColumn(
+        "share", F.try_divide(F.col("rows").cast("double"), F.lit(total_rows).cast("double"))
+    )
+
+
+def export_file_health(lines: DataFrame) -> DataFrame:
+    """Per export file: its lines, the records a lenient load keeps, and lines failing the checks.
+
+    One pass over the lines: each line is checked once and counted into its
+    file's totals with a map-side combined aggregate.
+    """
+    tagged = line_failure_reason(lines)
+    kept = ~F.col("reason").isin("empty", "header")
+    return tagged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.coalesce(kept, F.lit(True))).alias("records"),
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
+    )

@@ -160,3 +160,18 @@ def discount_by_category(products: DataFrame) -> DataFrame:
         F.count_if(F.col("discount_percent") > 0).alias("discounted"),
         F.count(F.lit(1)).alias("product_count"),
     )
+
+
+def price_band_share_by_category(products: DataFrame) -> DataFrame:
+    """Products per (category, price band) and the band's share of the category's products.
+
+    The category totals come from a second, tiny aggregate of the pair
+    counts, joined back on the category; no window over a whole category.
+    """
+    pairs = segment_by_category(products)
+    totals = pairs.groupBy("categoryName").agg(F.sum("product_count").alias("_total"))
+    joined = pairs.join(totals, pairs["categoryName"].eqNullSafe(totals["categoryName"])).drop(totals["categoryName"])
+    return joined.select(
+        "categoryName", "price_segment", "product_count",
+        (F.col("product_count") / F.col("_total")).alias("share"),
+    )

@@ -128,3 +128,13 @@ def approx_price_quartiles_by_category(spark: SparkSession, data_dir: str, accur
     return products.groupBy("categoryName").agg(q.alias("_q")).select(
         "categoryName", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")
     )
+
+
+def violations_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw listing rows break each data-quality rule, and what share of rows that is."""
+    raw = listings(spark, data_dir)
+    return quality.violations_by_rule(quality.validate_listings(raw), raw.count())
+
+
+def price_band_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.price_band_share_by_category(_products(spark, data_dir))

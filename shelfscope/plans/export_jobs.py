@@ -141,3 +141,8 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
     checked = spark.read.parquet(path)
     return checked.where(F.col("outcome") == "quarantined").select("file_name", "line_no", "reason", "line")
+
+
+def export_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines, loaded records and quarantined lines."""
+    return quality.export_file_health(export_lines(spark, data_dir))

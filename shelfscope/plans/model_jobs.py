@@ -191,3 +191,9 @@ def bestseller_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model, ds = kept_model(spark, data_dir)
     scored = ml.score(model, ds).select("file_name", "line_no", "asin", "split", "probability", "predicted")
     return write_and_reload(scored, table_path(spark, "bestseller_scores"))
+
+
+def bestseller_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest probability deciles on test rows beside the observed bestseller rate in each."""
+    model, ds = kept_model(spark, data_dir)
+    return ml.calibration(ml.score(model, _test(ds)))

@@ -368,6 +368,21 @@ SELECT (tp + tn) / total AS accuracy,
    + (CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END) * (tn + fp)) / total AS f1
 FROM m"""
 
+VIOLATIONS_BY_RULE = f"""WITH v AS ({VALIDATE_LISTINGS})
+SELECT rule, count(*) AS rows, count(*) / (SELECT count(*) FROM listings) AS share FROM v GROUP BY rule"""
+PRICE_BAND_SHARE_BY_CATEGORY = f"""WITH {CLEANED}, p AS (
+  SELECT categoryName, {_SEGMENT} AS price_segment, count(*) AS product_count FROM cleaned GROUP BY ALL)
+SELECT categoryName, price_segment, product_count,
+       product_count / sum(product_count) OVER (PARTITION BY categoryName) AS share
+FROM p"""
+EXPORT_FILE_HEALTH = f"""WITH q AS ({QUARANTINE_BAD_LINES}),
+r AS (SELECT file_name, line_no, reason FROM q)
+SELECT l.file_name, count(*) AS lines,
+       count(*) FILTER (WHERE r.reason IS NULL OR r.reason NOT IN ('empty', 'header')) AS records,
+       count(r.reason) AS quarantined
+FROM listing_lines l LEFT JOIN r ON l.file_name = r.file_name AND l.line_no = r.line_no
+GROUP BY l.file_name"""
+
 REFERENCE_SQL = {
     "clean_products": CLEAN_PRODUCTS,
     "avg_rating_by_category": AVG_RATING_BY_CATEGORY,
@@ -424,4 +439,7 @@ REFERENCE_SQL = {
     "ml_feature_vectors": ML_FEATURE_VECTORS,
     "auc_of_score": AUC_OF_SCORE,
     "accuracy_f1_of_rule": ACCURACY_F1_OF_RULE,
+    "violations_by_rule": VIOLATIONS_BY_RULE,
+    "price_band_share_by_category": PRICE_BAND_SHARE_BY_CATEGORY,
+    "export_file_health": EXPORT_FILE_HEALTH,
 }

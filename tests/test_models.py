@@ -58,3 +58,12 @@ def test_feature_vectors_use_training_statistics(spark, odd_dir):
             s = stats[f]
             want = 0.0 if not s["std"] else (v - s["mean"]) / s["std"]
             assert got[i] == pytest.approx(want, rel=1e-9, abs=1e-12)
+
+
+def test_calibration_covers_test_rows(spark, odd_dir, forest):
+    bands = model_jobs.bestseller_calibration(spark, odd_dir).collect()
+    assert sum(r["rows"] for r in bands) == forest["test_rows"]
+    for r in bands:
+        assert 0 <= r["band"] <= 9
+        assert 0.0 <= r["mean_probability"] <= 1.0 and 0.0 <= r["observed_rate"] <= 1.0
+        assert r["band"] / 10 <= r["mean_probability"] <= (r["band"] + 1) / 10
