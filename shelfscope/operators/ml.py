@@ -54,7 +54,15 @@ def split_column(seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT) ->
     return F.when(b < train_percent, F.lit("train")).otherwise(F.lit("test"))
 
 
-def with_split(dataset: DataFrame, seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT) -> DataFrame:
+def with_split(
+    dataset: DataFrame, seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT, method: str = "hash"
+) -> DataFrame:
+    """Add ``split``. ``hash`` (default) depends only on the product code; ``random``
+    draws ``rand(seed)`` per row like ``randomSplit``, which is faster to reason about
+    but changes with partitioning and retries."""
+    if method == "random":
+        col = F.when(F.rand(seed) < train_percent / 100, F.lit("train")).otherwise(F.lit("test"))
+        return dataset.withColumn("split", col)
     return dataset.withColumn("split", split_column(seed, train_percent))
 
 

@@ -57,3 +57,13 @@ def test_accuracy_and_weighted_f1(spark):
     f_pos = 2 * 0.75 * 0.6 / (0.75 + 0.6)
     f_neg = 2 * (4 / 6) * 0.8 / (4 / 6 + 0.8)
     assert f1 == pytest.approx((f_pos * 5 + f_neg * 5) / 10)
+
+
+def test_random_split_option(spark):
+    from shelfscope.operators.ml import with_split
+
+    df = spark.range(20000).selectExpr("CAST(id AS STRING) AS asin")
+    counts = {r[0]: r[1] for r in with_split(df, method="random").groupBy("split").count().collect()}
+    assert abs(counts["train"] / 20000 - 0.8) < 0.02
+    hashed = {r[0]: r[1] for r in with_split(df).groupBy("split").count().collect()}
+    assert abs(hashed["train"] / 20000 - 0.8) < 0.02
