@@ -29,12 +29,12 @@ LISTING_RULES = [
 def validate_listings(raw: DataFrame) -> DataFrame:
     """One row per (row_id, rule) broken by a raw listing row; NaN counts as null.
 
-    ``duplicate_asin`` needs the earliest row of each code: a grouped minimum
-    (combined map-side) joined back on ``asin``, so a hot code is never
-    gathered in one task the way a per-code window would.
+    Eleven rules look at one row only and are evaluated where the rows are
+    read, with no shuffle. ``duplicate_asin`` needs the earliest row of each
+    code: a grouped minimum (combined map-side) joined back to just the
+    (row_id, asin) pairs, so only two narrow columns cross the network and a
+    hot code never gathers whole rows in one task.
     """
-    firsts = raw.where(F.col("asin").isNotNull()).groupBy("asin").agg(F.min("row_id").alias("_first_row"))
-    df = raw.join(firsts, "asin", "left")
     stars = nan_to_null(F.col("stars"))
     price = nan_to_null(F.col("price"))
     lp = nan_to_null(F.col("listPrice"))
@@ -42,7 +42,6 @@ def validate_listings(raw: DataFrame) -> DataFrame:
     checks = {
         "asin_missing": ~asin_present,
         "asin_malformed": asin_present & ~F.col("asin").rlike(ASIN_PATTERN),
-        "duplicate_asin": F.col("row_id") > F.col("_first_row"),
         "title_missing": F.col("title").isNull() | is_blank(F.col("title")),
         "price_missing": price.isNull(),
         "price_zero": price == 0,
@@ -56,7 +55,15 @@ def validate_listings(raw: DataFrame) -> DataFrame:
     broken = F.array_compact(
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()])
     )
-    return df.select("row_id", F.explode(broken).alias("rule"))
+    row_rules = raw.select("row_id", F.explode(broken).alias("rule"))
+    keyed = raw.where(F.col("asin").isNotNull()).select("row_id", "asin")
+    firsts = keyed.groupBy("asin").agg(F.min("row_id").alias("_first_row"))
+    duplicates = (
+        keyed.join(firsts, "asin")
+        .where(F.col("row_id") > F.col("_first_row"))
+        .select("row_id", F.lit("duplicate_asin").alias("rule"))
+    )
+    return row_rules.unionByName(duplicates)
 
 
 # Fields of an export record that must be empty or a finite decimal number.
