@@ -6,7 +6,7 @@
         demand_by_category hdfs:///data/catalog --output hdfs:///reports/demand
 
 Without ``--output`` the first rows are shown; with it the full result is
-written as Parquet (replacing earlier output at that path).
+written as Parquet to a path that must not exist yet.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shelfscope", description="Run a product-catalog job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input Parquet tables")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result here as Parquet (the path must not exist)")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"shelfscope-{args.job}").getOrCreate()
     result = registry[args.job](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=60)
 

@@ -44,9 +44,13 @@ def demand_from_lines(lines: DataFrame) -> DataFrame:
     return category_purchases(lines).groupBy("category").agg(F.sum("units").alias("total"))
 
 
-def write_demand_tsv(totals: DataFrame, path: str) -> None:
-    """Write (category, total) as tab-separated text, no header, sorted by category."""
-    totals.orderBy("category").write.mode("overwrite").csv(path, sep="\t", header=False)
+def write_demand_tsv(totals: DataFrame, path: str, replace: bool = False) -> None:
+    """Write (category, total) as tab-separated text, no header, sorted by category.
+
+    An existing ``path`` is an error unless ``replace``.
+    """
+    mode = "overwrite" if replace else "errorifexists"
+    totals.orderBy("category").write.mode(mode).csv(path, sep="\t", header=False)
 
 
 def read_demand_tsv(spark, path: str) -> DataFrame:

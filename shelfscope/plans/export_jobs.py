@@ -120,7 +120,7 @@ def catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-by-line demand per category, written as sorted TSV and read back."""
     path = table_path(spark, "demand_tsv")
-    demand.write_demand_tsv(demand.demand_from_lines(export_lines(spark, data_dir)), path)
+    demand.write_demand_tsv(demand.demand_from_lines(export_lines(spark, data_dir)), path, replace=True)
     return demand.read_demand_tsv(spark, path)
 
 

@@ -14,7 +14,7 @@ from shelfscope.workspace import table_path
 def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned catalog as CSV files with a header and read them back with declared types."""
     path = table_path(spark, "catalog_csv")
-    write_csv(cleaned(spark, data_dir).products, path)
+    write_csv(cleaned(spark, data_dir).products, path, replace=True)
     return read_csv(spark, path, CATALOG_SCHEMA, multi_line=True)
 
 

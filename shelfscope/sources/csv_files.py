@@ -22,9 +22,9 @@ CSV_DIALECT = {
 WRITE_OPTIONS = {**CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV files with a header, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write CSV files with a header. An existing ``path`` is an error unless ``replace``."""
+    df.write.mode("overwrite" if replace else "errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:

@@ -42,7 +42,10 @@ def table_path(spark: SparkSession, *parts: str) -> str:
 
 
 def write_and_reload(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write a result (replacing earlier output at ``path``) and read it back.
+    """Write a result to a job-owned ``path`` (from ``table_path``) and read it back.
+
+    The job's earlier output at that location is replaced; pass only
+    locations under the job root, never caller data.
 
     Writing cuts the lineage: later stages read the materialised table instead
     of recomputing the plan, and a lost executor only costs the tasks of the
