@@ -31,7 +31,7 @@ KEPT_COLUMNS = [
 
 @dataclass(frozen=True)
 class CleanedCatalog:
-    """The cleaned catalog and the mean rating used to fill missing ratings."""
+    """The cleaned catalog and, when given, the mean rating used to fill missing ratings."""
 
     products: DataFrame
     mean_stars: float | None
@@ -42,6 +42,15 @@ def mean_rating(raw: DataFrame) -> float | None:
     return raw.agg(F.avg(nan_to_null(F.col("stars")))).first()[0]
 
 
+def mean_rating_column(raw: DataFrame) -> Column:
+    """The same mean as a scalar subquery inside the plan.
+
+    It runs once per query, and only if some output still needs ``stars``:
+    a report that never reads ratings does not pay for the extra scan.
+    """
+    return raw.agg(F.avg(nan_to_null(F.col("stars")))).scalar()
+
+
 def earliest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """Keep, per ``key``, the row with the lowest ``order`` (null keys form one group).
 
@@ -61,14 +70,16 @@ def discount_percent(list_price: Column, price: Column) -> Column:
     return F.try_divide(list_price - price, list_price) * F.lit(100.0)
 
 
-def repair_values(df: DataFrame, mean_stars: float | None) -> DataFrame:
-    """Row-level repairs of the cleaner, on raw-typed columns."""
+def repair_values(df: DataFrame, stars_fill: Column | float | None) -> DataFrame:
+    """Row-level repairs of the cleaner, on raw-typed columns; ``stars_fill`` replaces missing ratings."""
+    if not isinstance(stars_fill, Column):
+        stars_fill = F.lit(stars_fill).cast("double")
     stars = nan_to_null(F.col("stars"))
     price = nan_to_null(F.col("price"))
     list_price = F.coalesce(F.nullif(nan_to_null(F.col("listPrice")), F.lit(0.0)), price)
     return df.withColumns(
         {
-            "stars": F.coalesce(stars, F.lit(mean_stars).cast("double")),
+            "stars": F.coalesce(stars, stars_fill),
             "reviews": F.coalesce(F.col("reviews").cast("long"), F.lit(0).cast("long")),
             "price": price,
             "listPrice": list_price,
@@ -92,11 +103,11 @@ def derive_measures(df: DataFrame) -> DataFrame:
 
 
 def clean_listings(raw: DataFrame, mean_stars: float | None = None) -> CleanedCatalog:
-    """The whole cleaner. ``mean_stars`` defaults to the mean over ``raw`` itself."""
-    if mean_stars is None:
-        mean_stars = mean_rating(raw)
+    """The whole cleaner, lazily. Missing ratings take ``mean_stars`` when given,
+    else the mean over ``raw`` itself as an in-plan scalar subquery."""
+    fill = mean_rating_column(raw) if mean_stars is None else F.lit(mean_stars).cast("double")
     kept = earliest_per_key(raw.select("row_id", "asin", *KEPT_COLUMNS), "asin", "row_id")
-    products = derive_measures(repair_values(kept, mean_stars)).select(*CATALOG_COLUMNS)
+    products = derive_measures(repair_values(kept, fill)).select(*CATALOG_COLUMNS)
     return CleanedCatalog(products, mean_stars)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import quality, reports
-from shelfscope.operators.cleaning import profile
+from shelfscope.operators.cleaning import clean_listings, mean_rating, profile
 from shelfscope.plans.inputs import cleaned, listings
 from shelfscope.sources import snapshots
 from shelfscope.functions.text import collapse_whitespace
@@ -17,7 +17,8 @@ CATALOG_TABLE = "catalog"
 
 def publish_catalog(spark: SparkSession, data_dir: str, show_profile: bool = True) -> tuple[DataFrame, float | None]:
     """Clean the listings and commit them as the next version of the catalog table."""
-    cat = cleaned(spark, data_dir)
+    raw = listings(spark, data_dir)
+    cat = clean_listings(raw, mean_rating(raw))
     _, table = snapshots.append_version(
         cat.products, table_path(spark, CATALOG_TABLE), {"mean_stars": cat.mean_stars}
     )
