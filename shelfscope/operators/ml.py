@@ -252,11 +252,13 @@ def exact_auc(df: DataFrame, score_col: str, label_col: str = "label", buckets:
         .agg(F.count_if(F.col(label_col) == 1.0).alias("pos"), F.count_if(F.col(label_col) == 0.0).alias("neg"))
         .checkpoint(eager=True)
     )
-    tot = g.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("D")).first()
+    probs = [i / buckets for i in range(1, buckets)]
+    tot = g.agg(
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.percentile_approx("s", probs, 10000).alias("c")
+    ).first()
     if not tot["P"] or not tot["N"]:
         return None
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = g.agg(F.percentile_approx("s", probs, 10000).alias("c")).first()["c"] or []
+    cuts = tot["c"] or []
     splits = [-math.inf] + sorted(set(x for x in cuts if x is not None and math.isfinite(x))) + [math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="_b", handleInvalid="keep").transform(g)
     bucketed = bucketed.withColumn("_b", F.col("_b").cast("int"))
@@ -282,8 +284,8 @@ def binned_auc(df: DataFrame, score_col: str, label_col: str = "label", bins: in
     return ev.evaluate(df.select(F.col(score_col).cast("double").alias("_score"), F.col(label_col).cast("double")))
 
 
-def accuracy_f1(df: DataFrame, pred_col: str = "predicted", label_col: str = "label") -> tuple:
-    """Accuracy and support-weighted F1 over classes 0 and 1, from one aggregate of four cells."""
+def confusion(df: DataFrame, pred_col: str = "predicted", label_col: str = "label") -> dict:
+    """The four cells of the binary confusion matrix, from one aggregate."""
     y, p = F.col(label_col), F.col(pred_col)
     r = df.agg(
         F.count_if((y == 1.0) & (p == 1.0)).alias("tp"),
@@ -291,7 +293,17 @@ def accuracy_f1(df: DataFrame, pred_col: str = "predicted", label_col: str = "la
         F.count_if((y == 0.0) & (p == 0.0)).alias("tn"),
         F.count_if((y == 1.0) & (p == 0.0)).alias("fn"),
     ).first()
-    tp, fp, tn, fn = (r[k] for k in ("tp", "fp", "tn", "fn"))
+    return r.asDict()
+
+
+def accuracy_f1(df: DataFrame, pred_col: str = "predicted", label_col: str = "label") -> tuple:
+    """Accuracy and support-weighted F1 over classes 0 and 1."""
+    return accuracy_f1_from(confusion(df, pred_col, label_col))
+
+
+def accuracy_f1_from(cells: dict) -> tuple:
+    """Accuracy and support-weighted F1 from confusion cells (tp, fp, tn, fn)."""
+    tp, fp, tn, fn = (cells[k] for k in ("tp", "fp", "tn", "fn"))
     total = tp + fp + tn + fn
     if total == 0:
         return None, None

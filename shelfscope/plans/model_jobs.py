@@ -141,10 +141,11 @@ def hold_out_quality(spark: SparkSession, model: PipelineModel, ds: DataFrame, n
     scored = write_and_reload(scored, table_path(spark, "ml", f"hold_out_scores-{name}"))
     counts = ds.groupBy("split").count().collect()
     sizes = {r["split"]: r["count"] for r in counts}
-    balance = ml.class_balance(scored).first()
-    print(f"test rows: {balance['total']} (bestsellers {balance['positives']}, others {balance['negatives']})")
+    cells = ml.confusion(scored)
+    positives, negatives = cells["tp"] + cells["fn"], cells["tn"] + cells["fp"]
+    print(f"test rows: {positives + negatives} (bestsellers {positives}, others {negatives})")
     auc = ml.exact_auc(scored, "probability")
-    acc, f1 = ml.accuracy_f1(scored)
+    acc, f1 = ml.accuracy_f1_from(cells)
     return spark.createDataFrame(
         [(sizes.get("train", 0), sizes.get("test", 0), auc, acc, f1)],
         "train_rows bigint, test_rows bigint, auc double, accuracy double, f1 double",

@@ -34,8 +34,6 @@ def test_streams_survive_a_restart(spark, small_dir):
 
 
 def test_catalog_stream_merges_on_read(spark, odd_dir):
-    from pyspark.sql import Window
-
     from shelfscope.plans import feed_jobs
     from shelfscope.plans.catalog_jobs import CATALOG_TABLE, publish_catalog
     from shelfscope.plans.inputs import change_feed
@@ -44,7 +42,12 @@ def test_catalog_stream_merges_on_read(spark, odd_dir):
     publish_catalog(spark, odd_dir, show_profile=False)
     catalog = table_path(spark, CATALOG_TABLE)
     base = table_path(spark, "test_feed_stream", uuid.uuid4().hex[:8])
-    feed = change_feed(spark, odd_dir).withColumn("_w", F.ntile(4).over(Window.orderBy("received_at")))
+    feed = change_feed(spark, odd_dir)
+    cuts = feed.agg(F.percentile_approx(F.unix_micros("received_at"), [0.25, 0.5, 0.75])).first()[0]
+    wave = F.lit(1)
+    for c in cuts:
+        wave = wave + F.when(F.unix_micros("received_at") > F.lit(c), 1).otherwise(0)
+    feed = feed.withColumn("_w", wave)
     for w in range(1, 5):
         feed.where(F.col("_w") == w).drop("_w").write.mode("append").parquet(f"{base}/landing")
         start_catalog_upsert(spark, f"{base}/landing", f"{base}/changes", f"{base}/ck", available_now=True).awaitTermination()
