@@ -110,14 +110,3 @@ def clean_listings(raw: DataFrame, mean_stars: float | None = None) -> CleanedCa
     products = derive_measures(repair_values(kept, fill)).select(*CATALOG_COLUMNS)
     return CleanedCatalog(products, mean_stars)
 
-
-def profile(df: DataFrame) -> DataFrame:
-    """Row count, type and non-null count per column, from one aggregate."""
-    counts = df.agg(
-        F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(c)).alias(c) for c in df.columns]
-    )
-    types = F.create_map(*[x for f in df.schema for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))])
-    return (
-        counts.unpivot("__rows", df.columns, "column", "non_null")
-        .select("column", types[F.col("column")].alias("type"), F.col("__rows").alias("rows"), "non_null")
-    )

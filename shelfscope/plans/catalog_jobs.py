@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import quality, reports
-from shelfscope.operators.cleaning import clean_listings, mean_rating, profile
+from shelfscope.operators.cleaning import clean_listings, mean_rating
 from shelfscope.plans.inputs import cleaned, listings
 from shelfscope.sources import snapshots
 from shelfscope.functions.text import collapse_whitespace
@@ -25,7 +25,7 @@ def publish_catalog(spark: SparkSession, data_dir: str, show_profile: bool = Tru
     table = table.drop(snapshots.VERSION)
     if show_profile:
         print("cleaned catalog profile:")
-        for r in profile(table).collect():
+        for r in quality.profile_columns(table).collect():
             print(f"  {r['column']:<20} {r['type']:<8} rows={r['rows']} non_null={r['non_null']}")
     return table, cat.mean_stars
 
