@@ -10,17 +10,22 @@ from shelfscope.operators.cleaning import clean_listings, mean_rating
 from shelfscope.plans.inputs import cleaned, listings
 from shelfscope.sources import snapshots
 from shelfscope.functions.text import collapse_whitespace
-from shelfscope.workspace import table_path, write_and_reload
+from shelfscope.workspace import input_key, table_path, write_and_reload
 
 CATALOG_TABLE = "catalog"
 
 
+def catalog_path(spark: SparkSession, data_dir: str) -> str:
+    """The catalog snapshot table of one input folder."""
+    return table_path(spark, CATALOG_TABLE, input_key(data_dir))
+
+
 def publish_catalog(spark: SparkSession, data_dir: str, show_profile: bool = True) -> tuple[DataFrame, float | None]:
     """Clean the listings and commit them as the next version of the catalog table."""
     raw = listings(spark, data_dir)
     cat = clean_listings(raw, mean_rating(raw))
     _, table = snapshots.append_version(
-        cat.products, table_path(spark, CATALOG_TABLE), {"mean_stars": cat.mean_stars}
+        cat.products, catalog_path(spark, data_dir), {"mean_stars": cat.mean_stars}
     )
     table = table.drop(snapshots.VERSION)
     if show_profile:

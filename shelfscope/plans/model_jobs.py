@@ -8,8 +8,6 @@ parse to run again.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import ml
 from shelfscope.plans.inputs import loaded_rows
-from shelfscope.workspace import table_path, write_and_reload
+from shelfscope.workspace import input_key, table_path, write_and_reload
 
 STAND_IN_THRESHOLD = 1000
 
@@ -30,7 +28,7 @@ def stand_in_score():
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """ml_dataset rows with their split, materialised under the job root."""
     ds = ml.with_split(ml.ml_dataset(loaded_rows(spark, data_dir), extra=("categoryName",)))
-    return write_and_reload(ds, table_path(spark, "ml", f"dataset-{_input_key(data_dir)}"))
+    return write_and_reload(ds, table_path(spark, "ml", f"dataset-{input_key(data_dir)}"))
 
 
 def _train(ds: DataFrame) -> DataFrame:
@@ -108,13 +106,8 @@ MODEL_KINDS = {
 }
 
 
-def _input_key(data_dir: str) -> str:
-    """Short stable key of an input folder, so outputs of different inputs never collide."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def _model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    return table_path(spark, "models", f"{kind}-{_input_key(data_dir)}")
+    return table_path(spark, "models", f"{kind}-{input_key(data_dir)}")
 
 
 def fit_and_keep(spark: SparkSession, data_dir: str, kind: str) -> tuple[PipelineModel, DataFrame]:
@@ -154,17 +147,17 @@ def hold_out_quality(spark: SparkSession, model: PipelineModel, ds: DataFrame, n
 
 def bestseller_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     model, ds = fit_and_keep(spark, data_dir, "forest")
-    return hold_out_quality(spark, model, ds, f"forest-{_input_key(data_dir)}")
+    return hold_out_quality(spark, model, ds, f"forest-{input_key(data_dir)}")
 
 
 def bestseller_forest_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
     model, ds = fit_and_keep(spark, data_dir, "forest_with_category")
-    return hold_out_quality(spark, model, ds, f"forest_with_category-{_input_key(data_dir)}")
+    return hold_out_quality(spark, model, ds, f"forest_with_category-{input_key(data_dir)}")
 
 
 def bestseller_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     model, ds = fit_and_keep(spark, data_dir, "logistic")
-    return hold_out_quality(spark, model, ds, f"logistic-{_input_key(data_dir)}")
+    return hold_out_quality(spark, model, ds, f"logistic-{input_key(data_dir)}")
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

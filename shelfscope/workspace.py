@@ -9,6 +9,7 @@ work out of the box.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -32,8 +33,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="shelfscope-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return os.path.dirname(sc.getCheckpointDir().rstrip("/"))
+
+
+def input_key(data_dir: str) -> str:
+    """Short stable key of an input folder, so outputs of different inputs never collide."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 def table_path(spark: SparkSession, *parts: str) -> str:

@@ -35,12 +35,12 @@ def test_streams_survive_a_restart(spark, small_dir):
 
 def test_catalog_stream_merges_on_read(spark, odd_dir):
     from shelfscope.plans import feed_jobs
-    from shelfscope.plans.catalog_jobs import CATALOG_TABLE, publish_catalog
+    from shelfscope.plans.catalog_jobs import catalog_path, publish_catalog
     from shelfscope.plans.inputs import change_feed
     from shelfscope.streaming.catalog_stream import fold_changes, read_merged_catalog, start_catalog_upsert
 
     publish_catalog(spark, odd_dir, show_profile=False)
-    catalog = table_path(spark, CATALOG_TABLE)
+    catalog = catalog_path(spark, odd_dir)
     base = table_path(spark, "test_feed_stream", uuid.uuid4().hex[:8])
     feed = change_feed(spark, odd_dir)
     cuts = feed.agg(F.percentile_approx(F.unix_micros("received_at"), [0.25, 0.5, 0.75])).first()[0]
