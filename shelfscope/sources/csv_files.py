@@ -47,8 +47,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
 def read_export_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read export CSV files as whole files (quoted titles may span lines), all fields as text.
 
-    Adds ``file_name``; padding outside quotes is ignored, repeated header
-    lines inside a file (two exports joined) are dropped.
+    Adds ``file_name`` (a ``file_name=<name>`` folder level if the files are
+    laid out that way, else the file's own name); padding outside quotes is
+    ignored, repeated header lines inside a file (two exports joined) are dropped.
     """
     first = schema.fieldNames()[0]
     df = (
@@ -60,5 +61,6 @@ def read_export_files(spark: SparkSession, path: str, schema: T.StructType) -> D
         .schema(schema)
         .csv(path)
     )
-    df = df.withColumn("file_name", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
+    if "file_name" not in df.columns:
+        df = df.withColumn("file_name", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
     return df.where(F.coalesce(F.col(first) != first, F.lit(True)))
