@@ -1,10 +1,10 @@
 """Units bought last month per category, from export lines taken one at a time.
 
-This is the map-and-reduce demand job re-expressed as a Spark plan: the map
-side parses each line alone (a record broken across two lines yields two
-lines, each counted if it passes), the reduce side sums truncated purchases
-per category. Spark combines partial sums map-side, which the original job
-lacked, so a dominant category costs one row per partition in the shuffle.
+A map-and-reduce computation expressed as a Spark plan: the map side parses
+each line alone (a record broken across two lines yields two lines, each
+counted if it passes), the reduce side sums truncated purchases per category.
+Partial sums are combined map-side, so a dominant category costs one row per
+partition in the shuffle.
 """
 
 from __future__ import annotations
