@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.plans.inputs import cleaned
 from shelfscope.sources.csv_files import read_csv, read_export_files, write_csv
@@ -11,11 +12,35 @@ from shelfscope.sources.listings import CATALOG_SCHEMA
 from shelfscope.workspace import table_path
 
 
+class RoundTripMismatch(RuntimeError):
+    """CSV files read back differ from the table that was written."""
+
+
+def round_trip_differences(written: DataFrame, read_back: DataFrame) -> int:
+    """Rows present on one side only (as a bag), after mapping empty text to null.
+
+    CSV cannot tell an empty string from a missing value, so empty text
+    columns are compared as null. Both directions are distributed
+    ``exceptAll`` plans; only the count returns to the driver.
+    """
+    texts = [f.name for f in written.schema if f.dataType.simpleString() == "string"]
+    fixed = written.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
+    back = read_back.select(*written.columns)
+    return fixed.exceptAll(back).count() + back.exceptAll(fixed).count()
+
+
 def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cleaned catalog as CSV files with a header and read them back with declared types."""
+    """Write the cleaned catalog as CSV files with a header, read them back with declared types,
+    and fail if the round trip lost or shifted any field."""
     path = table_path(spark, "catalog_csv")
-    write_csv(cleaned(spark, data_dir).products, path, replace=True)
-    return read_csv(spark, path, CATALOG_SCHEMA, multi_line=True)
+    products = cleaned(spark, data_dir).products
+    write_csv(products, path, replace=True)
+    back = read_csv(spark, path, CATALOG_SCHEMA, multi_line=True)
+    differing = round_trip_differences(products, back)
+    if differing:
+        raise RoundTripMismatch(f"{differing} rows differ after the CSV round trip at {path}")
+    print(f"CSV round trip of the catalog: all rows equal ({path})")
+    return back
 
 
 def scan_export_files(spark: SparkSession, files_dir: str) -> DataFrame:
