@@ -9,7 +9,7 @@ from shelfscope.plans.inputs import cleaned
 from shelfscope.sources.csv_files import read_csv, read_export_files, write_csv
 from shelfscope.sources.export_lines import RAW_EXPORT_SCHEMA, type_records
 from shelfscope.sources.listings import CATALOG_SCHEMA
-from shelfscope.workspace import table_path
+from shelfscope.workspace import table_path, write_and_reload
 
 
 class RoundTripMismatch(RuntimeError):
@@ -33,7 +33,8 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned catalog as CSV files with a header, read them back with declared types,
     and fail if the round trip lost or shifted any field."""
     path = table_path(spark, "catalog_csv")
-    products = cleaned(spark, data_dir).products
+    # cleaned once and materialised: the CSV write and both comparison passes read it
+    products = write_and_reload(cleaned(spark, data_dir).products, table_path(spark, "catalog_csv_source"))
     write_csv(products, path, replace=True)
     back = read_csv(spark, path, CATALOG_SCHEMA, multi_line=True)
     differing = round_trip_differences(products, back)
