@@ -114,7 +114,8 @@ def exact_lower_quantiles(df: DataFrame, cols: list[str], q: float = 0.5, bucket
         for c, st in state.items():
             cond = (F.col("feature") == c) & F.col("v").between(st["lo"], st["hi"])
             width = (st["hi"] - st["lo"]) / buckets
-            b = F.least(F.floor((F.col("v") - F.lit(st["lo"])) / F.lit(width)), F.lit(buckets - 1))
+            scaled = F.try_divide(F.col("v") - F.lit(st["lo"]), F.lit(width))
+            b = F.floor(F.least(F.coalesce(scaled, F.lit(0.0)), F.lit(float(buckets - 1))))
             in_range = cond if in_range is None else in_range | cond
             bucket = F.when(F.col("feature") == c, b) if bucket is None else bucket.when(F.col("feature") == c, b)
         hist = (
