@@ -128,15 +128,32 @@ def exact_lower_quantiles(df: DataFrame, cols: list[str], q: float = 0.5, bucket
         for r in hist:
             per.setdefault(r["feature"], []).append(r)
         for c, st in list(state.items()):
-            seen = st["below"]
+            seen, before = st["below"], (st["lo"], st["hi"])
             for r in sorted(per.get(c, []), key=lambda r: r["b"]):
                 if seen + r["n"] >= st["rank"]:
                     st.update(below=seen, lo=r["lo"], hi=r["hi"])
                     break
                 seen += r["n"]
+            if (st["lo"], st["hi"]) == before and st["lo"] != st["hi"]:
+                result[c] = _rank_in_range(values, c, state.pop(c))
     return result
 
 
+def _rank_in_range(values: DataFrame, feature: str, st: dict) -> float:
+    """Exact value at the target rank by per-value counts inside a range that
+    bucketing cannot split further (a range so narrow it holds few distinct doubles)."""
+    counts = (
+        values.where((F.col("feature") == feature) & F.col("v").between(st["lo"], st["hi"]))
+        .groupBy("v").count().orderBy("v").collect()
+    )
+    seen = st["below"]
+    for r in counts:
+        seen += r["count"]
+        if seen >= st["rank"]:
+            return r["v"]
+    return st["hi"]
+
+
 @dataclass(frozen=True)
 class FeatureStats:
     """Training statistics of the five model features."""
