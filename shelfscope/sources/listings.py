@@ -47,29 +47,34 @@ CATALOG_COLUMNS = CATALOG_SCHEMA.fieldNames()
 RAW_CSV_SCHEMA = T.StructType([f for f in LISTINGS_SCHEMA if f.name != "row_id"])
 
 
-def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_listings_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
     """Raw product rows from scraped CSV files, with a ``row_id`` that follows file order.
 
     Quoted fields may hold commas, doubled quotes and line breaks (multi-line
     records). ``row_id`` orders rows by file path, then position within the
     file, so "keep the first row of a product" means the same as reading the
     files top to bottom. Values that do not parse as their declared type are
-    null.
+    null. ``infer_schema`` samples the files for types instead of declaring
+    them (an extra pass over the data; the declared schema is the default).
     """
-    df = (
+    reader = (
         spark.read.option("header", "true").option("quote", '"').option("escape", '"')
         .option("multiLine", "true").option("mode", "PERMISSIVE")
-        .schema(RAW_CSV_SCHEMA).csv(path)
+    )
+    reader = reader.option("inferSchema", "true") if infer_schema else reader.schema(RAW_CSV_SCHEMA)
+    df = (
+        reader.csv(path)
         .withColumn("_file", F.col("_metadata.file_path"))
         # multi-line CSV files are never split, so the id's low 33 bits are the
         # record's position within its file
         .withColumn("_pos", F.monotonically_increasing_id() - F.spark_partition_id().cast("long") * F.lit(1 << 33))
     )
+    # ranks the list of input files (one row per file, not per record)
     files = df.select("_file").distinct().withColumn("_file_rank", F.dense_rank().over(Window.orderBy("_file")))
     ordered = df.join(files, "_file").withColumn(
         "row_id", F.col("_file_rank") * F.lit(1 << 33) + F.col("_pos")
     )
-    return ordered.select("row_id", *RAW_CSV_SCHEMA.fieldNames())
+    return ordered.select("row_id", *[c for c in df.columns if not c.startswith("_")])
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
