@@ -4,17 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Largest input that may be reshuffled just to use more cores.
+SPREAD_MAX_BYTES = 8 << 30
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Repartition an input that arrives in fewer partitions than the cluster has task slots.
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a plan (file sizes for a scan), or None if unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def spread_small_input(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Repartition a small input that would otherwise occupy few task slots.
 
     A small file with one Parquet row group is read by a single task, which
-    would then do all per-row parsing alone. Such inputs are spread round-robin
-    over ``defaultParallelism`` partitions; large inputs (many files or row
-    groups) already have enough partitions and are returned unchanged, so at
-    scale this adds no shuffle.
+    would then do all per-row parsing alone. An input that fills less than a
+    quarter of ``defaultParallelism`` and is at most ``max_bytes`` is spread
+    round-robin over all slots; anything larger already has enough partitions
+    (or is too big to reshuffle cheaply) and is returned unchanged, so at scale
+    this adds no shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 4 > slots:
+        return df
+    size = estimated_bytes(df)
+    if size is not None and size > max_bytes:
+        return df
+    return df.repartition(slots)
