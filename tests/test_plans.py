@@ -38,3 +38,15 @@ def test_dedup_limits_before_the_shuffle(spark, small_dir):
     text = plan_text(job("avg_rating_by_category")(spark, small_dir))
     assert text.count("WindowGroupLimit") >= 2  # partial (map side) and final
     assert text.count("HashAggregate") >= 2  # partial + final for the report
+
+
+def test_spreading_only_touches_small_few_partition_inputs(spark):
+    from shelfscope.sources.partitioning import spread_small_input
+
+    slots = spark.sparkContext.defaultParallelism
+    one = spark.range(1000, numPartitions=1)
+    assert spread_small_input(one).rdd.getNumPartitions() == slots
+    assert spread_small_input(one, max_bytes=1).rdd.getNumPartitions() == 1
+    many = spark.range(1000, numPartitions=slots)
+    assert spread_small_input(many).rdd.getNumPartitions() == slots
+    assert "RoundRobinPartitioning" not in plan_text(spread_small_input(many))
