@@ -16,12 +16,13 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.hashing import md5_bucket
+from shelfscope.operators.cumulative import running_total
 from shelfscope.workspace import checkpoint_root
 
 FEATURES = ["stars", "reviews", "price", "boughtInLastMonth", "discount_percent"]
@@ -258,10 +259,8 @@ def exact_auc(df: DataFrame, score_col: str, label_col: str = "label", buckets:
 
     Rows are first reduced to distinct scores with positive and negative
     counts (combined map-side). The count of negatives below each score is a
-    two-level prefix sum: distinct scores are cut into ``buckets`` ranges of
-    similar size by approximate quantiles, bucket totals go to the driver
-    (``buckets`` numbers) and a running sum runs within each bucket only. No
-    step sorts everything in one partition.
+    running total over distinct scores (``operators.cumulative``), which never
+    sorts everything in one partition.
     """
     checkpoint_root(df.sparkSession)
     g = (
@@ -270,24 +269,12 @@ def exact_auc(df: DataFrame, score_col: str, label_col: str = "label", buckets:
         .agg(F.count_if(F.col(label_col) == 1.0).alias("pos"), F.count_if(F.col(label_col) == 0.0).alias("neg"))
         .checkpoint(eager=True)
     )
-    probs = [i / buckets for i in range(1, buckets)]
-    tot = g.agg(
-        F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.percentile_approx("s", probs, 10000).alias("c")
-    ).first()
+    tot = g.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     if not tot["P"] or not tot["N"]:
         return None
-    cuts = tot["c"] or []
-    splits = [-math.inf] + sorted(set(x for x in cuts if x is not None and math.isfinite(x))) + [math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="_b", handleInvalid="keep").transform(g)
-    bucketed = bucketed.withColumn("_b", F.col("_b").cast("int"))
-    per_bucket = {r["_b"]: r["n"] for r in bucketed.groupBy("_b").agg(F.sum("neg").alias("n")).collect()}
-    offsets, run = [], 0
-    for b in range(len(splits)):
-        offsets.append(float(run))
-        run += per_bucket.get(b, 0)
-    w = Window.partitionBy("_b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("neg").over(w), F.lit(0)) + F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_b") + 1)
-    wins = bucketed.select((F.col("pos") * (below + F.col("neg") * 0.5)).alias("w")).agg(F.sum("w")).first()[0]
+    below = running_total(g, "s", "neg", "_neg_upto", buckets=buckets)
+    strictly_below = F.col("_neg_upto") - F.col("neg")
+    wins = below.select((F.col("pos") * (strictly_below + F.col("neg") * 0.5)).alias("w")).agg(F.sum("w")).first()[0]
     return float(wins) / (float(tot["P"]) * float(tot["N"]))
 
 

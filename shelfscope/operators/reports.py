@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.segments import PRICE_BANDS, TOP_BAND, price_segment
+from shelfscope.operators.cumulative import running_total
 from shelfscope.operators.ranking import top_k
 
 CATALOG_VIEW = "cleaned_catalog"
@@ -175,3 +176,24 @@ def price_band_share_by_category(products: DataFrame) -> DataFrame:
         "categoryName", "price_segment", "product_count",
         (F.col("product_count") / F.col("_total")).alias("share"),
     )
+
+
+def demand_concentration(products: DataFrame) -> DataFrame:
+    """Categories by units bought (most first, ties by name, null last) with running
+    totals: how few categories make up most of the demand.
+
+    Category totals are a small aggregate; rank and cumulative units are
+    running totals over them (``operators.cumulative``), never a window over
+    one partition. cumulative_share is the running total over all units.
+    """
+    totals = products.groupBy("categoryName").agg(
+        F.coalesce(F.sum("boughtInLastMonth"), F.lit(0)).alias("total_units")
+    )
+    grand = totals.agg(F.sum("total_units")).first()[0] or 0
+    ties = [F.asc_nulls_last("categoryName")]
+    ranked = running_total(totals, "total_units", F.lit(1), "rank", ties, descending=True)
+    ranked = running_total(ranked, "total_units", "total_units", "cumulative_units", ties, descending=True)
+    return ranked.select(
+        F.col("rank").cast("int").alias("rank"), "categoryName", "total_units", "cumulative_units",
+        F.try_divide(F.col("cumulative_units").cast("double"), F.lit(float(grand))).alias("cumulative_share"),
+    ).orderBy("rank")

@@ -144,3 +144,7 @@ def violations_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_band_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_band_share_by_category(_products(spark, data_dir))
+
+
+def demand_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.demand_concentration(_products(spark, data_dir))

@@ -383,6 +383,14 @@ SELECT l.file_name, count(*) AS lines,
 FROM listing_lines l LEFT JOIN r ON l.file_name = r.file_name AND l.line_no = r.line_no
 GROUP BY l.file_name"""
 
+DEMAND_CONCENTRATION = f"""WITH {CLEANED}, t AS (
+  SELECT categoryName, coalesce(sum(boughtInLastMonth), 0)::BIGINT AS total_units FROM cleaned GROUP BY ALL)
+SELECT row_number() OVER w::INT AS rank, categoryName, total_units,
+       sum(total_units) OVER w AS cumulative_units,
+       sum(total_units) OVER w / (SELECT sum(total_units) FROM t) AS cumulative_share
+FROM t
+WINDOW w AS (ORDER BY total_units DESC, categoryName ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 REFERENCE_SQL = {
     "clean_products": CLEAN_PRODUCTS,
     "avg_rating_by_category": AVG_RATING_BY_CATEGORY,
@@ -442,4 +450,5 @@ REFERENCE_SQL = {
     "violations_by_rule": VIOLATIONS_BY_RULE,
     "price_band_share_by_category": PRICE_BAND_SHARE_BY_CATEGORY,
     "export_file_health": EXPORT_FILE_HEALTH,
+    "demand_concentration": DEMAND_CONCENTRATION,
 }

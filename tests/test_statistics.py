@@ -67,3 +67,20 @@ def test_random_split_option(spark):
     assert abs(counts["train"] / 20000 - 0.8) < 0.02
     hashed = {r[0]: r[1] for r in with_split(df).groupBy("split").count().collect()}
     assert abs(hashed["train"] / 20000 - 0.8) < 0.02
+
+
+def test_running_total_matches_a_sequential_scan(spark):
+    from pyspark.sql import functions as F
+
+    from shelfscope.operators.cumulative import running_total
+
+    rnd = random.Random(11)
+    rows = [(f"k{i:05d}", float(rnd.randrange(40)), rnd.randrange(1, 9)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "name string, key double, v long").repartition(7)
+    got = {r["name"]: r["run"] for r in running_total(
+        df, "key", "v", "run", [F.asc("name")], descending=True, buckets=16).collect()}
+    run, want = 0, {}
+    for name, key, v in sorted(rows, key=lambda r: (-r[1], r[0])):
+        run += v
+        want[name] = run
+    assert got == want
