@@ -35,6 +35,17 @@ def current_version(spark: SparkSession, path: str) -> int | None:
     return log.agg(F.max(VERSION)).first()[0]
 
 
+def latest_commit(spark: SparkSession, path: str) -> tuple[int | None, dict]:
+    """Latest committed version and its parameters, from one read of the commit log."""
+    log = _commits(spark, path)
+    if log is None:
+        return None, {}
+    row = log.orderBy(F.col(VERSION).desc()).select(VERSION, "params").first()
+    if row is None:
+        return None, {}
+    return row[0], (json.loads(row[1]) if row[1] else {})
+
+
 def version_params(spark: SparkSession, path: str, version: int) -> dict:
     """Parameters recorded with a committed version."""
     log = _commits(spark, path)

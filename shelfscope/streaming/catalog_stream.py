@@ -74,15 +74,13 @@ def logged_winners(spark: SparkSession, changes_dir: str) -> DataFrame:
 
 def read_merged_catalog(spark: SparkSession, catalog_path: str, changes_dir: str) -> DataFrame:
     """The catalog as of the last logged batch: committed version merged with logged winners."""
-    version = snapshots.current_version(spark, catalog_path)
-    params = snapshots.version_params(spark, catalog_path, version)
+    version, params = snapshots.latest_commit(spark, catalog_path)
     base = snapshots.read_version(spark, catalog_path, version).drop(snapshots.VERSION)
     return merge_changes(base, logged_winners(spark, changes_dir), params.get("mean_stars"))
 
 
 def fold_changes(spark: SparkSession, catalog_path: str, changes_dir: str) -> DataFrame:
     """Commit the merged view as the next catalog version (idempotent: winners re-merge to the same rows)."""
-    version = snapshots.current_version(spark, catalog_path)
-    params = snapshots.version_params(spark, catalog_path, version)
+    version, params = snapshots.latest_commit(spark, catalog_path)
     merged = read_merged_catalog(spark, catalog_path, changes_dir)
     return snapshots.write_version(merged, catalog_path, version + 1, params).drop(snapshots.VERSION)
