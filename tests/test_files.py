@@ -62,3 +62,17 @@ def test_raw_listings_csv_keeps_file_order(spark):
     assert rows[0]["title"] == 'Lamp, 3" shade\nwith cord' and rows[1]["stars"] is None
     got = {r["asin"]: r for r in clean_listings(raw).products.collect()}
     assert got["P1"]["categoryName"] == "Home Lighting" and got["P1"]["boughtInLastMonth"] == 50
+
+
+def test_raw_listings_csv_orders_rows_across_files(spark):
+    from shelfscope.sources.listings import read_listings_csv
+
+    header = "asin,title,imgUrl,productURL,stars,reviews,price,listPrice,categoryName,isBestSeller,boughtInLastMonth"
+    folder = table_path(spark, "test_raw_csv_files")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up rows; the same code appears in both files, the earlier file must win.
+    for name, asins in (("b.csv", ["X2", "X1"]), ("a.csv", ["X1", "X3"])):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join([header] + [f"{a},{name},i,u,4.0,1,1.0,1.0,Cat,False,0" for a in asins]))
+    rows = read_listings_csv(spark, folder).orderBy("row_id").collect()
+    assert [(r["asin"], r["title"]) for r in rows] == [("X1", "a.csv"), ("X3", "a.csv"), ("X2", "b.csv"), ("X1", "b.csv")]
