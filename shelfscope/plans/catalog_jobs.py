@@ -10,14 +10,14 @@ from shelfscope.operators.cleaning import clean_listings, mean_rating
 from shelfscope.plans.inputs import cleaned, listings
 from shelfscope.sources import snapshots
 from shelfscope.functions.text import collapse_whitespace
-from shelfscope.workspace import input_key, table_path, write_and_reload
+from shelfscope.workspace import job_output, write_and_reload
 
 CATALOG_TABLE = "catalog"
 
 
 def catalog_path(spark: SparkSession, data_dir: str) -> str:
     """The catalog snapshot table of one input folder."""
-    return table_path(spark, CATALOG_TABLE, input_key(data_dir))
+    return job_output(spark, data_dir, CATALOG_TABLE)
 
 
 def publish_catalog(spark: SparkSession, data_dir: str, show_profile: bool = True) -> tuple[DataFrame, float | None]:
@@ -91,13 +91,13 @@ def discount_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's category table and price distribution; return the category table."""
     products = _products(spark, data_dir)
-    write_and_reload(reports.price_distribution(products), table_path(spark, "dashboard", "price_distribution"))
-    return write_and_reload(reports.category_summary(products), table_path(spark, "dashboard", "categories"))
+    write_and_reload(reports.price_distribution(products), job_output(spark, data_dir, "dashboard", "price_distribution"))
+    return write_and_reload(reports.category_summary(products), job_output(spark, data_dir, "dashboard", "categories"))
 
 
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations of the raw listings, written as a table."""
-    return write_and_reload(quality.validate_listings(listings(spark, data_dir)), table_path(spark, "listing_violations"))
+    return write_and_reload(quality.validate_listings(listings(spark, data_dir)), job_output(spark, data_dir, "listing_violations"))
 
 
 def duplicate_asins(spark: SparkSession, data_dir: str) -> DataFrame:

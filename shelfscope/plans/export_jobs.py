@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from shelfscope.operators import demand, quality, selection, words
 from shelfscope.operators.words import total_words
 from shelfscope.plans.inputs import export_lines, loaded_rows
-from shelfscope.workspace import table_path, write_and_reload
+from shelfscope.workspace import job_output, write_and_reload
 
 
 def tolerant_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every kept export line, written as the loaded-exports table."""
-    return write_and_reload(loaded_rows(spark, data_dir), table_path(spark, "loaded_exports"))
+    return write_and_reload(loaded_rows(spark, data_dir), job_output(spark, data_dir, "loaded_exports"))
 
 
 def _rows(spark, data_dir) -> DataFrame:
@@ -119,7 +119,7 @@ def catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-by-line demand per category, written as sorted TSV and read back."""
-    path = table_path(spark, "demand_tsv")
+    path = job_output(spark, data_dir, "demand_tsv")
     demand.write_demand_tsv(demand.demand_from_lines(export_lines(spark, data_dir)), path, replace=True)
     return demand.read_demand_tsv(spark, path)
 
@@ -135,7 +135,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Downstream loads read only ``outcome=passed``; the quarantine is returned.
     """
-    path = table_path(spark, "export_line_checks")
+    path = job_output(spark, data_dir, "export_line_checks")
     tagged = quality.line_failure_reason(export_lines(spark, data_dir))
     outcome = F.when(F.col("reason").isNull(), F.lit("passed")).otherwise(F.lit("quarantined"))
     tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)

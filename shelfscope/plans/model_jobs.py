@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import ml
 from shelfscope.plans.inputs import loaded_rows
-from shelfscope.workspace import input_key, table_path, write_and_reload
+from shelfscope.workspace import input_key, job_output, table_path, write_and_reload
 
 STAND_IN_THRESHOLD = 1000
 
@@ -28,7 +28,7 @@ def stand_in_score():
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """ml_dataset rows with their split, materialised under the job root."""
     ds = ml.with_split(ml.ml_dataset(loaded_rows(spark, data_dir), extra=("categoryName",)))
-    return write_and_reload(ds, table_path(spark, "ml", f"dataset-{input_key(data_dir)}"))
+    return write_and_reload(ds, job_output(spark, data_dir, "ml", "dataset"))
 
 
 def _train(ds: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ MODEL_KINDS = {
 
 
 def _model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    return table_path(spark, "models", f"{kind}-{input_key(data_dir)}")
+    return job_output(spark, data_dir, "models", kind)
 
 
 def fit_and_keep(spark: SparkSession, data_dir: str, kind: str) -> tuple[PipelineModel, DataFrame]:
@@ -184,7 +184,7 @@ def bestseller_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability and predicted class of every labelled row, written as the scores table."""
     model, ds = kept_model(spark, data_dir)
     scored = ml.score(model, ds).select("file_name", "line_no", "asin", "split", "probability", "predicted")
-    return write_and_reload(scored, table_path(spark, "bestseller_scores"))
+    return write_and_reload(scored, job_output(spark, data_dir, "bestseller_scores"))
 
 
 def bestseller_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

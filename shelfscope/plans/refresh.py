@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans import catalog_jobs, export_jobs, model_jobs
-from shelfscope.workspace import table_path, write_and_reload
+from shelfscope.workspace import job_output, write_and_reload
 
 Stage = tuple[str, Callable[[SparkSession, str], DataFrame]]
 
@@ -38,7 +38,7 @@ def run_stages(spark: SparkSession, data_dir: str, stages: list[Stage] = STAGES)
     produced = []
     for name, job in stages:
         try:
-            out = write_and_reload(job(spark, data_dir), table_path(spark, "refresh", name))
+            out = write_and_reload(job(spark, data_dir), job_output(spark, data_dir, "refresh", name))
             produced.append((name, out.count()))
         except Exception as exc:
             raise StageFailed(f"stage {name} failed; later stages were not run") from exc

@@ -46,6 +46,14 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark).rstrip("/"), ROOT_NAME, *parts])
 
 
+def job_output(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Output location of a job run on one input folder: ``<job root>/<parts>/<input key>``.
+
+    Runs on different input folders never share (or overwrite) an output.
+    """
+    return table_path(spark, *parts, input_key(data_dir))
+
+
 def write_and_reload(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write a result to a job-owned ``path`` (from ``table_path``) and read it back.
 
