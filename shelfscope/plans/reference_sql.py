@@ -351,11 +351,15 @@ _SCALED = ", ".join(
 )
 ML_FEATURE_VECTORS = f"""WITH {_TRAIN_STATS}
 SELECT file_name, line_no, [{_SCALED}] AS features, label FROM ds, med, mom"""
-AUC_OF_SCORE = f"""WITH ds AS ({ML_DATASET}), s AS (SELECT coalesce(boughtInLastMonth, 0.0) AS score, label FROM ds),
-p AS (SELECT score FROM s WHERE label = 1.0), n AS (SELECT score FROM s WHERE label = 0.0)
-SELECT CASE WHEN (SELECT count(*) FROM p) > 0 AND (SELECT count(*) FROM n) > 0 THEN
-  (SELECT sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) FROM p, n)
-  / ((SELECT count(*) FROM p) * (SELECT count(*) FROM n)) END AS auc"""
+AUC_OF_SCORE = f"""WITH ds AS ({ML_DATASET}),
+g AS (SELECT coalesce(boughtInLastMonth, 0.0) AS score,
+             count(*) FILTER (WHERE label = 1.0) AS pos, count(*) FILTER (WHERE label = 0.0) AS neg
+      FROM ds GROUP BY 1),
+c AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+             AS neg_below FROM g)
+SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (neg_below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
+FROM c"""
 ACCURACY_F1_OF_RULE = f"""WITH ds AS ({ML_DATASET}),
 s AS (SELECT label, CASE WHEN coalesce(boughtInLastMonth, 0.0) >= 1000 THEN 1.0 ELSE 0.0 END AS pred FROM ds),
 c AS (SELECT count(*) FILTER (WHERE label = 1 AND pred = 1) AS tp, count(*) FILTER (WHERE label = 0 AND pred = 1) AS fp,
