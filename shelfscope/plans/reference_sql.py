@@ -346,11 +346,17 @@ ML_STANDARDIZED_FEATURES = f"""WITH {_TRAIN_STATS}
 SELECT * FROM (""" + " UNION ALL ".join(
     f"SELECT '{c}' AS feature, mean_{c} AS mean, std_{c} AS std FROM mom" for c in _FEATURES
 ) + ")"
+def _stat(name: str, table: str) -> str:
+    return f"(SELECT {name} FROM {table})"
+
+
 _SCALED = ", ".join(
-    f"CASE WHEN coalesce(std_{c}, 0) = 0 THEN 0.0 ELSE (coalesce({c}, m_{c}) - mean_{c}) / std_{c} END" for c in _FEATURES
+    f"CASE WHEN coalesce({_stat('std_' + c, 'mom')}, 0) = 0 THEN 0.0 "
+    f"ELSE (coalesce({c}, {_stat('m_' + c, 'med')}) - {_stat('mean_' + c, 'mom')}) / {_stat('std_' + c, 'mom')} END"
+    for c in _FEATURES
 )
 ML_FEATURE_VECTORS = f"""WITH {_TRAIN_STATS}
-SELECT file_name, line_no, [{_SCALED}] AS features, label FROM ds, med, mom"""
+SELECT file_name, line_no, [{_SCALED}] AS features, label FROM ds"""
 AUC_OF_SCORE = f"""WITH ds AS ({ML_DATASET}),
 g AS (SELECT coalesce(boughtInLastMonth, 0.0) AS score,
              count(*) FILTER (WHERE label = 1.0) AS pos, count(*) FILTER (WHERE label = 0.0) AS neg
