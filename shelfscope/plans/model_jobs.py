@@ -129,7 +129,11 @@ def kept_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> tupl
 
 
 def hold_out_quality(spark: SparkSession, model: PipelineModel, ds: DataFrame, name: str) -> DataFrame:
-    """Split sizes, class balance of the test rows, and AUC, accuracy and weighted F1 on them."""
+    """Split sizes, and AUC, accuracy and weighted F1 on the test rows.
+
+    The test rows' class balance is printed and written beside the metrics in
+    a one-row report table, since the metrics flatter a rare positive class.
+    """
     scored = ml.score(model, _test(ds)).select("label", "probability", "predicted")
     scored = write_and_reload(scored, table_path(spark, "ml", f"hold_out_scores-{name}"))
     counts = ds.groupBy("split").count().collect()
@@ -139,10 +143,13 @@ def hold_out_quality(spark: SparkSession, model: PipelineModel, ds: DataFrame, n
     print(f"test rows: {positives + negatives} (bestsellers {positives}, others {negatives})")
     auc = ml.exact_auc(scored, "probability")
     acc, f1 = ml.accuracy_f1_from(cells)
-    return spark.createDataFrame(
-        [(sizes.get("train", 0), sizes.get("test", 0), auc, acc, f1)],
-        "train_rows bigint, test_rows bigint, auc double, accuracy double, f1 double",
+    report = spark.createDataFrame(
+        [(sizes.get("train", 0), sizes.get("test", 0), positives, negatives, auc, acc, f1)],
+        "train_rows bigint, test_rows bigint, test_positives bigint, test_negatives bigint, "
+        "auc double, accuracy double, f1 double",
     )
+    write_and_reload(report, table_path(spark, "ml", f"report-{name}"))
+    return report.drop("test_positives", "test_negatives")
 
 
 def bestseller_forest(spark: SparkSession, data_dir: str) -> DataFrame:
