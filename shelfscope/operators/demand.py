@@ -16,6 +16,12 @@ from shelfscope.functions.numbers import lenient_double, truncate_to_long
 from shelfscope.functions.text import strip_whitespace
 from shelfscope.sources.export_lines import field, parse_fields
 
+# Plain tab-separated text: no header, no quoting, values written exactly as they are.
+TSV_OPTIONS = {
+    "sep": "\t", "header": "false", "quote": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
 CATEGORY_FIELD = 7
 PURCHASES_FIELD = 9
 
@@ -50,12 +56,12 @@ def write_demand_tsv(totals: DataFrame, path: str, replace: bool = False) -> Non
     An existing ``path`` is an error unless ``replace``.
     """
     mode = "overwrite" if replace else "errorifexists"
-    totals.orderBy("category").write.mode(mode).csv(path, sep="\t", header=False)
+    totals.orderBy("category").write.mode(mode).options(**TSV_OPTIONS).csv(path)
 
 
 def read_demand_tsv(spark, path: str) -> DataFrame:
     """Read back a demand TSV written by ``write_demand_tsv``."""
-    return spark.read.schema("category string, total bigint").csv(path, sep="\t", header=False)
+    return spark.read.schema("category string, total bigint").options(**TSV_OPTIONS).csv(path)
 
 
 def loaded_demand(rows: DataFrame) -> DataFrame:
