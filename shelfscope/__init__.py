@@ -6,4 +6,5 @@ trains and evaluates bestseller classifiers. Every job is a DataFrame / Spark
 SQL / MLlib plan, so it runs unchanged from a laptop to a large cluster.
 """
 
+__version__ = "0.1.0"
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -20,6 +20,11 @@ def catalog_path(spark: SparkSession, data_dir: str) -> str:
     return job_output(spark, data_dir, CATALOG_TABLE)
 
 
+def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest committed version of the catalog table of an input folder."""
+    return snapshots.read_current(spark, catalog_path(spark, data_dir)).drop(snapshots.VERSION)
+
+
 def publish_catalog(spark: SparkSession, data_dir: str, show_profile: bool = True) -> tuple[DataFrame, float | None]:
     """Clean the listings and commit them as the next version of the catalog table."""
     raw = listings(spark, data_dir)
