@@ -7,9 +7,11 @@ counts are 0; category whitespace is collapsed and titles are stripped. Then
 the earliest row (lowest ``row_id``) of each product code is kept, and the
 discount percentage, popularity score and price difference are derived.
 
-Plan shape: one scan, one small global aggregate for the mean, and one
-shuffle on ``asin`` with map-side partial aggregation, so a product code that
-repeats millions of times is reduced before it crosses the network.
+Plan shape: one scan, a scalar subquery for the mean (run only when ratings
+are used downstream), and one shuffle on ``asin`` with a group limit on both
+sides, so a product code that repeats millions of times is reduced to one row
+per task before it crosses the network, and only the columns later steps read
+are shuffled.
 """
 
 from __future__ import annotations
