@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.llm import html_text, language_id, passages, sentence_pieces
+from shelfscope.llm import (
+    byte_repeats,
+    contamination,
+    html_text,
+    language_id,
+    near_duplicates,
+    passages,
+    sentence_pieces,
+    similar_lines,
+)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +38,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled subword segmentation of every document, checked to decode to its text."""
     return sentence_pieces.segment_documents(documents(spark, data_dir))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, each with where and how closely."""
+    return contamination.find_items(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of every document without lines that match an earlier line."""
+    return similar_lines.remove_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: at least 85 percent of all three-word shingles in common."""
+    return near_duplicates.near_duplicate_groups(documents(spark, data_dir), size=3, percent=85)
+
+
+def byte_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that are left without strings that occur elsewhere, too."""
+    return byte_repeats.repeat_digests(documents(spark, data_dir))

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.text_arrays import as_bytes, text_pieces
@@ -156,11 +156,10 @@ def fit_languages(labelled: DataFrame, per_language: int = 600) -> LanguageModel
 
 
 def detect_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (the winner's share of the probability) for every document."""
-    schema = "doc_id long, lang_pred string, score double"
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    """Add ``lang_pred`` and ``score`` (the winner's share of the probability) to every document."""
+    docs = docs.drop("lang_pred", "score", "_letters")
     if model is None:
-        return texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,27 +168,22 @@ def detect_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         for batch in batches:
             for piece in text_pieces(batch):
                 bits = model.code_lengths(piece.column("text"))
-                best = bits.argmin(1)
                 score = 1 / np.exp2(bits.min(1, keepdims=True) - bits).sum(1)
-                letters = piece.column("letters").to_numpy(zero_copy_only=False)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        piece.column("doc_id"),
-                        pa.array(names[np.where(letters, best, len(names) - 1)], pa.string()),
-                        pa.array(np.where(letters, score, 0.0)),
-                    ],
-                    ["doc_id", "lang_pred", "score"],
-                )
+                letters = piece.column("_letters").to_numpy(zero_copy_only=False)
+                predicted = pa.array(names[np.where(letters, bits.argmin(1), len(names) - 1)], pa.string())
+                columns = [*piece.columns[:-1], predicted, pa.array(np.where(letters, score, 0.0))]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return texts.mapInArrow(predict, schema)
+    schema = docs.withColumns({"lang_pred": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}).schema
+    return docs.withColumn("_letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).mapInArrow(predict, schema)
 
 
-def held_out(doc_id: str = "doc_id"):
+def held_out(doc_id: str = "doc_id") -> Column:
     """The third of all documents that training never sees, by a checksum of the id."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def predict_languages(docs: DataFrame) -> DataFrame:
     """Learn from the documents that are not held out, then predict the language of all."""
     model = fit_languages(docs.where(~held_out()))
-    return detect_language(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return detect_language(docs.select("doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -16,7 +16,8 @@ a third of all documents share sends a row per piece of input, not per document.
 Words are runs of anything but ASCII white space. Windows are judged on the given
 texts, not on what is left of them. Defined results for odd rows: a null, empty or
 short text loses nothing (null has no words), of texts that are equal the one with
-the smallest id stays, and an empty table gives no rows. Ids are unique.
+the smallest id stays, rows that repeat an id don't count as earlier than each
+other, rows without an id lose nothing, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -140,7 +141,8 @@ def repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def find_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``repeats``: where windows start that an earlier document has (packed by anchor)."""
-    anchors = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(anchor_rows, _ANCHORS)
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    anchors = texts.mapInArrow(anchor_rows, _ANCHORS)
     return (
         anchors.repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id")
@@ -160,7 +162,8 @@ def _without_repeats(part: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.nda
     row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False))
     which, bit = np.nonzero((packed[:, None] >> np.arange(REACH)) & 1)
     start = np.zeros(n + 1, np.int64)
-    start[words.offsets[row[which]] + (packed[which] >> REACH) - (REACH - 1 - bit) + 1] = 1
+    begin = words.offsets[row[which]] + (packed[which] >> REACH) - (REACH - 1 - bit)
+    start[begin[begin + WINDOW <= words.offsets[row[which] + 1]] + 1] = 1
     seen = np.cumsum(start)
     removed = seen[1:] > seen[np.maximum(np.arange(n) + 1 - WINDOW, 0)]
     kept = np.flatnonzero(~removed)

@@ -155,3 +155,34 @@ def leftmost_minimum(values: np.ndarray, width: int) -> np.ndarray:
         np.copyto(least, values[i : i + n], where=smaller)
         at[smaller] = np.flatnonzero(smaller) + i
     return at
+
+
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], key: str, column: str | None = None, size: int = PIECE_BYTES
+) -> Iterator[pa.Table]:
+    """From batches sorted by ``key``, tables of about ``size`` that never part the rows of one key.
+
+    The size is in bytes of the binary ``column``, or in rows without one.
+    """
+    rest: list[pa.RecordBatch] = []
+    waiting = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rest.append(batch)
+        waiting += batch.column(column).nbytes if column else batch.num_rows
+        if waiting < size:
+            continue
+        table = pa.Table.from_batches(rest)
+        keys = table.column(key).to_numpy()
+        each = pc.binary_length(table.column(column)).to_numpy() if column else np.ones(len(keys), np.int64)
+        total = np.concatenate([[0], np.cumsum(each, dtype=np.int64)])
+        done = 0
+        for end in (np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist():
+            if total[end] - total[done] >= size:
+                yield table.slice(done, end - done)
+                done = end
+        rest = table.slice(done).to_batches()
+        waiting = int(total[-1] - total[done])
+    if rest:
+        yield pa.Table.from_batches(rest)
