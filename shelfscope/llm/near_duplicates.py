@@ -8,10 +8,10 @@ common bucket; at a similarity of 0.8 one pair in ten million meets in none.
 
 Each bucket proposes a star: links from its smallest id to all others, as many as
 it has members. Links are confirmed on the full sets. A star can miss a link
-between two members that are both unlike its centre, so buckets whose members are
-still in different components get a second look. Jaccard distance is a metric, so
-of those members only pairs can be linked whose distances to the centre differ by no
-more than the threshold allows, and only they are compared.
+between two members when its centre is unlike one of them, so stars whose members
+are still in different components get a second look. What each member has unlike the
+centre is known by then, and two members differ exactly in what only one of these
+differences holds. That gives all missing links without comparing texts again.
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased. Defined
 results for odd rows: a text with fewer words than a shingle is one shingle, one
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.components import connected_components
-from shelfscope.llm.text_arrays import as_bytes, mix, split_words, text_pieces, window_hashes
+from shelfscope.llm.text_arrays import as_bytes, mix, split_words, text_pieces, whole_groups, window_hashes
 
 BANDS = 40
 BAND_ROWS = 5
@@ -103,48 +103,83 @@ def describe_sets(texts: DataFrame, size: int) -> DataFrame:
 
 
 def compare_pairs(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Exact numbers of common and of all shingles for pairs of documents ``a``, ``b``."""
+    """For pairs of documents ``a``, ``b``: set sizes, number of common shingles, and the hashes that only one has."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_pieces(batch, "text_a"):
-                (left, from_left), (right, from_right) = (shingle_sets(part.column(x), size) for x in ("text_a", "text_b"))
-                sizes = np.diff(from_left), np.diff(from_right)
+                sides = [shingle_sets(part.column(x), size) for x in ("text_a", "text_b")]
+                sizes = [np.diff(offsets) for _, offsets in sides]
                 row = np.concatenate([np.repeat(np.arange(len(x)), x) for x in sizes])
-                both = np.concatenate([left, right])
+                both = np.concatenate([hashes for hashes, _ in sides])
                 order = np.lexsort((both, row))
                 both, row = both[order], row[order]
-                common = np.bincount(row[1:][(both[1:] == both[:-1]) & (row[1:] == row[:-1])], minlength=part.num_rows)
+                twice = np.zeros(len(both) + 1, bool)
+                twice[1:-1] = (both[1:] == both[:-1]) & (row[1:] == row[:-1])
+                single = ~(twice[1:] | twice[:-1])
+                ends = np.searchsorted(row[single], np.arange(part.num_rows + 1)) * 8
+                differences = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), part.num_rows, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(both[single])]
+                )
+                common = np.bincount(row[twice[:-1]], minlength=part.num_rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("a"), part.column("b"), pa.array(common), pa.array(sizes[0] + sizes[1] - common)],
-                    ["a", "b", "common", "all"],
+                    [part.column("a"), part.column("b"), *map(pa.array, (*sizes, common)), differences.cast(pa.binary())],
+                    ["a", "b", "size_a", "size_b", "common", "differences"],
                 )
 
     left, right = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    return pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long, common long, all long")
+    schema = "a long, b long, size_a long, size_b long, common long, differences binary"
+    return pairs.join(left, "a").join(right, "b").mapInArrow(compare, schema)
+
+
+def _links_across(star: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between members of one star that are in different components, one for each member and component."""
+    component, ids, size = (star.column(c).to_numpy() for c in ("component", "a", "size_a"))
+    data, offsets = as_bytes(star.column("differences").combine_chunks())
+    _, element = np.unique(np.frombuffer(data.tobytes(), np.uint64), return_inverse=True)
+    offsets = offsets // 8
+    far = np.diff(offsets)
+    owner = np.repeat(np.arange(len(ids)), far)
+    values, counts = np.unique(component, return_counts=True)
+    mark = np.zeros(len(element) + 1, bool)
+    found = [], []
+    for i in np.flatnonzero(component != values[counts.argmax()]):
+        own = element[offsets[i] : offsets[i + 1]]
+        mark[own] = True
+        shared = np.bincount(owner[mark[element]], minlength=len(ids))
+        mark[own] = False
+        # Two sets differ in what only one of them has unlike the centre.
+        apart = far + far[i] - 2 * shared
+        common = (size + size[i] - apart) // 2
+        linked = np.flatnonzero((common * 100 >= (common + apart) * percent) & (component != component[i]))
+        _, first = np.unique(component[linked], return_index=True)
+        found[0].append(np.full(len(first), ids[i]))
+        found[1].append(ids[linked[first]])
+    none = [np.zeros(0, np.int64)]
+    return np.concatenate(found[0] or none), np.concatenate(found[1] or none)
+
+
+def missed_links(scored: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Links between members of a star whose centre is unlike one of them."""
+    placed = scored.join(components.withColumnRenamed("node", "a"), "a", "left").withColumn(
+        "component", F.coalesce("component", "a")
+    )
+    stars = placed.groupBy("b").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
 
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "b", size=1000):
+            center = table.column("b").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(center)) + 1).tolist(), len(center)]
+            for start, end in zip(cuts, cuts[1:]):
+                a, b = _links_across(table.slice(start, end - start), percent)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-def missed_pairs(members: DataFrame, scored: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket that may be linked, though its star left them in different components."""
-    reach = 1 - percent / 100 + 1e-9
-    placed = (
-        members.join(scored.select(F.col("a").alias("doc_id"), F.col("b").alias("center"), (1 - F.col("common") / F.col("all")).alias("far")), ["doc_id", "center"], "left")
-        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("bucket", "doc_id", F.coalesce("far", F.lit(0.0)).alias("far"), F.coalesce("component", "doc_id").alias("component"))
-    )
-    # Only the centre is at distance 0 from itself, as equal sets were merged before.
-    center = F.min(F.struct("far", "doc_id", "component"))["component"]
-    buckets = placed.groupBy("bucket").agg(center.alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-    open_members = placed.join(buckets.where("low < high").select("bucket", "main"), "bucket").where("far > 0")
-    nearest = open_members.where("component != main").groupBy("bucket").agg(F.min("far").alias("nearest"))
-    able = open_members.join(nearest, "bucket").where((F.col("component") != F.col("main")) | (F.col("far") >= F.col("nearest") - reach))
-    left, right = (able.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "far", "component"))) for x in "ab")
     return (
-        left.join(right, "bucket")
-        .where((F.col("doc_id_a") > F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")))
-        .where(F.abs(F.col("far_a") - F.col("far_b")) <= reach)
-        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-        .distinct()
+        placed.join(stars.select("b"), "b")
+        .select("b", "a", "component", "size_a", "differences")
+        .repartition("b")
+        .sortWithinPartitions("b")
+        .mapInArrow(link, "a long, b long")
     )
 
 
@@ -161,15 +196,14 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     classes = sets.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("class_id"))
     buckets = sets.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id").select("doc_id", F.explode("bands").alias("bucket"))
     centers = buckets.groupBy("bucket").agg(F.min("doc_id").alias("center"), F.count("*").alias("members")).where("members > 1")
-    members = buckets.join(centers.drop("members"), "bucket").checkpoint()
+    members = buckets.join(centers.drop("members"), "bucket").where("doc_id > center")
+    stars = members.select(F.col("doc_id").alias("a"), F.col("center").alias("b")).distinct().checkpoint()
 
-    involved = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
-    stars = members.where("doc_id > center").select(F.col("doc_id").alias("a"), F.col("center").alias("b")).distinct()
-    scored = compare_pairs(stars, involved, size).checkpoint()
-    linked = F.col("common") * 100 >= F.col("all") * percent
-    links = scored.where(linked).select("a", "b")
+    involved = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    scored = compare_pairs(stars, texts.join(involved, "doc_id", "left_semi"), size).checkpoint()
+    links = scored.where(F.col("common") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("common")) * percent).select("a", "b")
     components = connected_components(links)
-    more = compare_pairs(missed_pairs(members, scored, components, percent), involved, size).where(linked).select("a", "b").checkpoint()
+    more = missed_links(scored, components, percent).checkpoint()
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
 
