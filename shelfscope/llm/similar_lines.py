@@ -9,7 +9,8 @@ all their words. The join finds every such pair without comparing all lines:
 * Of the lines that meet, those are left out whose lengths differ too much (length
   filter), whose shared word comes too late for enough others to follow (positional
   filter), or whose 64-bit word signatures already differ in too many bits.
-* What remains is verified on the words themselves.
+* What remains is verified on the words themselves: first the earliest candidate of
+  each line, then all others of the few lines that this leaves undecided.
 
 Words that occur in one line only can't lead to a match; a bit table of fixed size
 remembers the others. It and the list of the most frequent words speed things up,
@@ -37,7 +38,6 @@ PERCENT = 80
 FREQUENT_WORDS = 1 << 17
 #: Bits of the table of words that occur more than once (Spark's bitmaps hold 32,768 each).
 TABLE_BITS = 1 << 26
-PAIRS_AT_ONCE = 1 << 20
 
 
 def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -147,53 +147,65 @@ def describe_lines(texts: DataFrame, order: WordOrder, percent: int) -> DataFram
     return texts.mapInArrow(describe, schema)
 
 
-def candidate_pairs(meetings: DataFrame, percent: int) -> DataFrame:
-    """Pairs of lines that meet under a word and pass all filters; the later line is ``a``."""
+def candidate_pairs(meetings: DataFrame, percent: int, every: bool = False) -> DataFrame:
+    """Pairs of a line ``a`` and an earlier ``b`` that meet under a word and pass all filters.
+
+    The first such ``b`` for each line and word, or with ``every`` each one for lines marked ``open``.
+    """
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "word", size=1 << 16):
             word, doc, line, size, position = (table.column(c).to_numpy() for c in ("word", "doc_id", "line", "size", "position"))
             signature = table.column("signature").to_numpy().view(np.uint64)
-            # Sorted by word and size: a line's partners follow it, up to the largest size that can match.
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(word))))
-            scale = np.int64(size.max() * 2)
-            last = np.searchsorted(group * scale + size, group * scale + np.minimum(size * 100 // percent, scale - 1), "right")
-            partners = last - np.arange(len(word)) - 1
-            total = np.cumsum(partners)
-            start = 0
-            while start < len(word):
-                end = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + PAIRS_AT_ONCE, "right")))
-                many = partners[start:end]
-                a = np.repeat(np.arange(start, end), many)
-                b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(many) - many, many)
+            b = np.repeat(first, np.diff(np.append(first, len(word))))
+            a = np.flatnonzero(table.column("open").to_numpy()) if every else np.arange(len(word))
+            b = b[a]
+            while len(a):  # each round tries the next earlier line of the same word
+                left = b < a
+                a, b = a[left], b[left]
                 both = size[a] + size[b]
                 needed = -(-both * percent // (100 + percent))
                 reach = np.minimum(position[a], position[b]) + np.minimum(size[a] - position[a], size[b] - position[b])
-                differ = np.bitwise_count(signature[a] ^ signature[b])
-                ok = ((reach >= needed) | (np.maximum(position[a], position[b]) >= 255)) & (differ <= both - 2 * needed)
-                a, b = a[ok], b[ok]
-                later = (doc[a] > doc[b]) | ((doc[a] == doc[b]) & (line[a] > line[b]))
-                a, b = np.where(later, a, b), np.where(later, b, a)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (doc[a], line[a], doc[b], line[b])], ["doc_a", "line_a", "doc_b", "line_b"]
-                )
-                start = end
-
-    return (
+                ok = (reach >= needed) | (np.maximum(position[a], position[b]) >= 255)
+                ok &= np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * percent
+                ok &= np.bitwise_count(signature[a] ^ signature[b]) <= both - 2 * needed
+                if ok.any():
+                    found = (doc[a[ok]], line[a[ok]], doc[b[ok]], line[b[ok]])
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, found)], ["doc_a", "line_a", "doc_b", "line_b"])
+                if not every:
+                    a, b = a[~ok], b[~ok]
+                b = b + 1
+
+    pairs = (
         meetings.repartition("word")
-        .sortWithinPartitions("word", "size")
+        .sortWithinPartitions("word", "doc_id", "line")
         .mapInArrow(pair_up, "doc_a long, line_a long, doc_b long, line_b long")
-        .distinct()
     )
+    if every:
+        return pairs.distinct()
+    earliest = F.min(F.struct("doc_b", "line_b")).alias("b")
+    return pairs.groupBy("doc_a", "line_a").agg(earliest).select("doc_a", "line_a", "b.*")
 
 
-def _word_set(text: Column, line: Column) -> Column:
-    """Distinct words of one line of a text."""
-    lower = F.translate(F.get(F.split(text, "\n"), line.cast("int")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+def _word_set(line: Column) -> Column:
+    """Distinct words of a line."""
+    lower = F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return F.array_distinct(F.filter(F.split(lower, r"[ \t\x0B\f\r]+"), lambda word: word != ""))
 
 
+def verify_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Add ``matches``: whether the two lines share enough of their words."""
+    for side in "ab":
+        text = texts.select(F.col("doc_id").alias(f"doc_{side}"), "text")
+        line = F.get(F.split("text", "\n"), F.col(f"line_{side}").cast("int"))
+        pairs = pairs.join(text, f"doc_{side}").withColumn(f"text_{side}", line).drop("text")
+    words = pairs.select("doc_a", "line_a", _word_set(F.col("text_a")).alias("words_a"), _word_set(F.col("text_b")).alias("words_b"))
+    common = F.size(F.array_intersect("words_a", "words_b"))
+    enough = common * 100 >= (F.size("words_a") + F.size("words_b") - common) * percent
+    return words.select(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line"), enough.alias("matches"))
+
+
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that an earlier one matches."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -217,13 +229,18 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.col("packed").bitwiseAND(F.lit(255)).alias("position"),
         "doc_id", "line", "size", "signature",
     )
-    pairs = candidate_pairs(meetings, percent)
-    for side in "ab":
-        text = texts.select(F.col("doc_id").alias(f"doc_{side}"), "text")
-        pairs = pairs.join(text, f"doc_{side}").withColumn(f"words_{side}", _word_set(F.col("text"), F.col(f"line_{side}"))).drop("text")
-    common = F.size(F.array_intersect("words_a", "words_b"))
-    matches = pairs.where(common * 100 >= (F.size("words_a") + F.size("words_b") - common) * percent)
-    return copies.unionByName(matches.select(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line")))
+    first_look = verify_pairs(candidate_pairs(meetings, percent), texts, percent).checkpoint()
+    matched = first_look.where("matches")
+    # Few lines look like an earlier one and aren't; those are compared with all others they meet.
+    undecided = first_look.where("NOT matches").select("doc_id", "line", F.lit(True).alias("open"))
+    if not undecided.isEmpty():
+        words = meetings.join(undecided, ["doc_id", "line"], "left_semi").select("word").distinct()
+        again = meetings.join(words, "word", "left_semi").join(undecided, ["doc_id", "line"], "left")
+        again = again.withColumn("open", F.coalesce("open", F.lit(False)))
+        matched = matched.unionByName(
+            verify_pairs(candidate_pairs(again, percent, every=True), texts, percent).where("matches").distinct()
+        )
+    return copies.unionByName(matched.select("doc_id", "line"))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
