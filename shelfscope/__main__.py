@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from shelfscope.plans import catalog_jobs, export_jobs, feed_jobs, file_jobs, model_jobs, refresh
 
 MODULES = [catalog_jobs, export_jobs, feed_jobs, file_jobs, model_jobs, refresh]
-NOT_JOBS = {"publish_catalog", "current_catalog", "catalog_path", "merge_feed_into_catalog", "labelled", "fit_and_keep", "kept_model",
+NOT_JOBS = {"publish_catalog", "round_trip_differences", "current_catalog", "catalog_path", "merge_feed_into_catalog", "labelled", "fit_and_keep", "kept_model",
             "hold_out_quality", "run_stages", "stand_in_score"}
 
 

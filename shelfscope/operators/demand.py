@@ -16,12 +16,6 @@ from shelfscope.functions.numbers import lenient_double, truncate_to_long
 from shelfscope.functions.text import strip_whitespace
 from shelfscope.sources.export_lines import field, parse_fields
 
-# Plain tab-separated text: no header, no quoting, values written exactly as they are.
-TSV_OPTIONS = {
-    "sep": "\t", "header": "false", "quote": "",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-}
-
 CATEGORY_FIELD = 7
 PURCHASES_FIELD = 9
 
@@ -56,12 +50,17 @@ def write_demand_tsv(totals: DataFrame, path: str, replace: bool = False) -> Non
     An existing ``path`` is an error unless ``replace``.
     """
     mode = "overwrite" if replace else "errorifexists"
-    totals.orderBy("category").write.mode(mode).options(**TSV_OPTIONS).csv(path)
+    line = F.concat_ws("\t", "category", F.col("total").cast("string")).alias("value")
+    totals.orderBy("category").select(line).write.mode(mode).text(path)
 
 
 def read_demand_tsv(spark, path: str) -> DataFrame:
     """Read back a demand TSV written by ``write_demand_tsv``."""
-    return spark.read.schema("category string, total bigint").options(**TSV_OPTIONS).csv(path)
+    # The last tab separates the total; a category may hold others.
+    pattern = r"(?s)^(.*)\t(-?\d*)$"
+    return spark.read.text(path).select(
+        F.regexp_extract("value", pattern, 1).alias("category"), F.regexp_extract("value", pattern, 2).cast("long").alias("total")
+    )
 
 
 def loaded_demand(rows: DataFrame) -> DataFrame:

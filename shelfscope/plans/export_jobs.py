@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators import demand, quality, selection, words
 from shelfscope.operators.words import total_words
 from shelfscope.plans.inputs import export_lines, loaded_rows
-from shelfscope.workspace import job_output, write_and_reload
+from shelfscope.workspace import job_output, new_run, publish, write_and_reload
 
 
 def tolerant_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +120,10 @@ def catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-by-line demand per category, written as sorted TSV and read back."""
     path = job_output(spark, data_dir, "demand_tsv")
-    demand.write_demand_tsv(demand.demand_from_lines(export_lines(spark, data_dir)), path, replace=True)
-    return demand.read_demand_tsv(spark, path)
+    run = new_run(path)
+    demand.write_demand_tsv(demand.demand_from_lines(export_lines(spark, data_dir)), run)
+    publish(spark, path, run)
+    return demand.read_demand_tsv(spark, run)
 
 
 def demand_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +140,10 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_output(spark, data_dir, "export_line_checks")
     tagged = quality.line_failure_reason(export_lines(spark, data_dir))
     outcome = F.when(F.col("reason").isNull(), F.lit("passed")).otherwise(F.lit("quarantined"))
-    tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    checked = spark.read.parquet(path)
+    run = new_run(path)
+    tagged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(run)
+    publish(spark, path, run)
+    checked = spark.read.schema("file_name string, line_no long, line string, reason string, outcome string").parquet(run)
     return checked.where(F.col("outcome") == "quarantined").select("file_name", "line_no", "reason", "line")
 
 

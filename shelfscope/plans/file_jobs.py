@@ -9,7 +9,7 @@ from shelfscope.plans.inputs import cleaned
 from shelfscope.sources.csv_files import read_csv, read_export_files, write_csv
 from shelfscope.sources.export_lines import RAW_EXPORT_SCHEMA, type_records
 from shelfscope.sources.listings import CATALOG_SCHEMA
-from shelfscope.workspace import job_output, write_and_reload
+from shelfscope.workspace import job_output, new_run, publish, write_and_reload
 
 
 class RoundTripMismatch(RuntimeError):
@@ -32,14 +32,15 @@ def round_trip_differences(written: DataFrame, read_back: DataFrame) -> int:
 def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned catalog as CSV files with a header, read them back with declared types,
     and fail if the round trip lost or shifted any field."""
-    path = job_output(spark, data_dir, "catalog_csv")
+    path = new_run(job_output(spark, data_dir, "catalog_csv"))
     # cleaned once and materialised: the CSV write and both comparison passes read it
     products = write_and_reload(cleaned(spark, data_dir).products, job_output(spark, data_dir, "catalog_csv_source"))
-    write_csv(products, path, replace=True)
+    write_csv(products, path)
     back = read_csv(spark, path, CATALOG_SCHEMA, multi_line=True)
     differing = round_trip_differences(products, back)
     if differing:
         raise RoundTripMismatch(f"{differing} rows differ after the CSV round trip at {path}")
+    publish(spark, job_output(spark, data_dir, "catalog_csv"), path)
     print(f"CSV round trip of the catalog: all rows equal ({path})")
     return back
 

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from shelfscope.functions.csvline import split_csv_line
 from shelfscope.functions.numbers import lenient_double, lenient_flag
 from shelfscope.functions.text import is_blank
-from shelfscope.sources.partitioning import spread_small_input
 
 LINES_SCHEMA = T.StructType(
     [
@@ -52,9 +51,13 @@ LOADED_SCHEMA = T.StructType(
 )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Export lines (Parquet: file_name, line_no, line), spread over the cluster if the input is small."""
-    return spread_small_input(spark.read.schema(LINES_SCHEMA).parquet(path))
+def read_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Export lines (Parquet: file_name, line_no, line).
+
+    ``partitions`` deals the lines out over so many tasks, for input with few row groups.
+    """
+    lines = spark.read.schema(LINES_SCHEMA).parquet(path)
+    return lines.repartition(partitions) if partitions else lines
 
 
 def parse_fields(lines: DataFrame) -> DataFrame:

@@ -12,10 +12,14 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROOT_NAME = "shelfscope"
+_RUNS = "at long, run string"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,15 +58,31 @@ def job_output(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return table_path(spark, *parts, input_key(data_dir))
 
 
-def write_and_reload(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write a result to a job-owned ``path`` (from ``table_path``) and read it back.
+def new_run(path: str) -> str:
+    """A folder of its own for one run of the job that owns ``path``."""
+    return f"{path}/{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, path: str, run: str) -> None:
+    """Make a complete run the current output of ``path``."""
+    record = spark.createDataFrame([(time.time_ns(), run.rpartition("/")[2])], _RUNS)
+    record.coalesce(1).write.mode("append").json(f"{path}/_runs")
+
 
-    The job's earlier output at that location is replaced; pass only
-    locations under the job root, never caller data.
+def published(spark: SparkSession, path: str) -> str:
+    """The folder of the latest complete run."""
+    latest = spark.read.schema(_RUNS).json(f"{path}/_runs").orderBy(F.desc("at")).first()
+    return f"{path}/{latest.run}"
+
+
+def write_and_reload(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write a result to a new folder under ``path``, publish it and read it back.
 
-    Writing cuts the lineage: later stages read the materialised table instead
-    of recomputing the plan, and a lost executor only costs the tasks of the
-    stage that was running.
+    Frames that earlier runs returned stay readable, and a failed write leaves the
+    published output as it was. Writing cuts the lineage: later stages read the
+    materialised table instead of recomputing the plan.
     """
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    run = new_run(path)
+    df.write.format(fmt).save(run)
+    publish(df.sparkSession, path, run)
+    return df.sparkSession.read.format(fmt).load(run)

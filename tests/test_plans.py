@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shelfscope.sources.export_lines import read_lines
 from tests.jobs import job
 
 JVM_ONLY = [
@@ -40,13 +41,8 @@ def test_dedup_limits_before_the_shuffle(spark, small_dir):
     assert text.count("HashAggregate") >= 2  # partial + final for the report
 
 
-def test_spreading_only_touches_small_few_partition_inputs(spark):
-    from shelfscope.sources.partitioning import spread_small_input
-
-    slots = spark.sparkContext.defaultParallelism
-    one = spark.range(1000, numPartitions=1)
-    assert spread_small_input(one).rdd.getNumPartitions() == slots
-    assert spread_small_input(one, max_bytes=1).rdd.getNumPartitions() == 1
-    many = spark.range(1000, numPartitions=slots)
-    assert spread_small_input(many).rdd.getNumPartitions() == slots
-    assert "RoundRobinPartitioning" not in plan_text(spread_small_input(many))
+def test_lines_are_reshuffled_only_when_asked(spark, small_dir):
+    path = f"{small_dir}/listing_lines.parquet"
+    assert "Exchange" not in plan_text(read_lines(spark, path))
+    spread = read_lines(spark, path, partitions=6)
+    assert "RoundRobinPartitioning(6)" in plan_text(spread) and spread.count() == read_lines(spark, path).count()

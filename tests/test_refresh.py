@@ -6,7 +6,7 @@ import pytest
 
 from shelfscope.plans import catalog_jobs
 from shelfscope.plans.refresh import StageFailed, run_stages
-from shelfscope.workspace import job_output
+from shelfscope.workspace import job_output, published
 
 
 def test_failed_stage_stops_the_run(spark, small_dir):
@@ -22,7 +22,7 @@ def test_failed_stage_stops_the_run(spark, small_dir):
     stages = [("price_distribution", catalog_jobs.price_distribution), ("broken", broken), ("later_stage", later_stage)]
     with pytest.raises(StageFailed):
         run_stages(spark, small_dir, stages)
-    assert spark.read.parquet(job_output(spark, small_dir, "refresh", "price_distribution")).count() == 7
+    assert spark.read.parquet(published(spark, job_output(spark, small_dir, "refresh", "price_distribution"))).count() == 7
     assert [r.x for r in spark.read.parquet(later).collect()] == [1]  # not replaced
 
 
@@ -31,4 +31,4 @@ def test_rerun_replaces_artifacts(spark, small_dir):
     first = run_stages(spark, small_dir, stages)
     second = run_stages(spark, small_dir, stages)
     assert first == second
-    assert spark.read.parquet(job_output(spark, small_dir, "refresh", "demand_by_category")).count() == first[0][1]
+    assert spark.read.parquet(published(spark, job_output(spark, small_dir, "refresh", "demand_by_category"))).count() == first[0][1]
