@@ -8,13 +8,13 @@ all their words. The join finds every such pair without comparing all lines:
   filter), so lines meet only under these few, rare words.
 * Of the lines that meet, those are left out whose lengths differ too much (length
   filter), whose shared word comes too late for enough others to follow (positional
-  filter), or whose 64-bit word signatures already differ in too many bits.
-* What remains is verified on the words themselves: first the earliest candidate of
+  filter), or whose 64-bit word parities already differ in too many bits.
+* What remains is verified on the words themselves: first the most alike candidate of
   each line, then all others of the few lines that this leaves undecided.
 
-Words that occur in one line only can't lead to a match; a bit table of fixed size
-remembers the others. It and the list of the most frequent words speed things up,
-but results don't depend on their sizes.
+Bit tables of fixed size tell which words and lines occur more than once and which
+lines a step asks for, so that little else is shuffled. They and the list of the most
+frequent words save work, but results don't depend on their sizes.
 
 A line goes if any line before it, by document id and line number, has the same words
 or matches it; lines are judged on the given texts. Words are runs of anything but
@@ -36,38 +36,81 @@ from shelfscope.llm.text_arrays import as_bytes, mix, split_words, text_pieces,
 
 PERCENT = 80
 FREQUENT_WORDS = 1 << 17
-#: Bits of the table of words that occur more than once (Spark's bitmaps hold 32,768 each).
+#: Bits of a bit table (Spark's bitmaps hold 32,768 each).
 TABLE_BITS = 1 << 26
+#: Bits of a word's hash under which lines meet.
+WORD_KEY = (1 << 40) - 1
 
 
 def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words of all lines as sorted pairs of a line's number and a hash; each line's text and place in it."""
     data, offsets = as_bytes(texts)
     words = split_words(data, offsets, lower=True)
-    breaks = np.concatenate([[0], np.cumsum(data == 0x0A)])
+    breaks = np.flatnonzero(data == 0x0A)
     # Lines are numbered through all texts: one more than line breaks in each.
-    line = breaks[words.starts] + words.rows
-    order = np.lexsort((words.hashes, line))
+    line = np.searchsorted(breaks, words.starts) + words.rows
+    bits = np.uint64(max(int(line[-1]).bit_length(), 1) if len(line) else 1)
+    order = np.argsort((line.astype(np.uint64) << (np.uint64(64) - bits)) | (words.hashes >> bits))
     line, hashes = line[order], words.hashes[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
-    count = np.diff(breaks[offsets]) + 1
-    text = np.repeat(np.arange(len(count)), count)
-    place = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+    text, place, _, _ = line_places(data, offsets)
     return line[new], hashes[new], text, place
 
 
+def line_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each line's text, its place in it, and where its bytes start and end."""
+    breaks = np.flatnonzero(data == 0x0A)
+    count = np.diff(np.searchsorted(breaks, offsets)) + 1
+    text = np.repeat(np.arange(len(count)), count)
+    first = np.cumsum(count) - count
+    place = np.arange(len(text)) - np.repeat(first, count)
+    starts, ends = np.empty(len(text), np.int64), np.empty(len(text), np.int64)
+    starts[place > 0] = breaks + 1
+    starts[first] = offsets[:-1]
+    ends[np.append(place[1:] > 0, False)[: len(text)]] = breaks
+    ends[first + count - 1] = offsets[1:]
+    return text, place, starts, ends
+
+
+def line_digests(line: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each line's words begin, and two digests of its set of words."""
+    first = np.flatnonzero(np.append(True, line[1:] != line[:-1])) if len(line) else np.zeros(0, np.int64)
+    if not len(first):
+        return first, hashes, hashes
+    return first, np.add.reduceat(hashes, first), np.add.reduceat(mix(hashes), first)
+
+
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many lines of a batch each word occurs."""
+    """In how many lines of a batch each word occurs, and how often each line does, by digest."""
     for batch in batches:
-        found = [line_words(part.column("text"))[1] for part in text_pieces(batch)]
+        found = []
+        for part in text_pieces(batch):
+            line, hashes, _, _ = line_words(part.column("text"))
+            found += [hashes, line_digests(line, hashes)[2]]
         if found:
             words, lines = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(lines)], ["word", "lines"])
 
 
+def bit_table(values: DataFrame) -> np.ndarray:
+    """A table of fixed size with the bits of all values (one column of integers) set."""
+    bit = F.col(values.columns[0]).bitwiseAND(F.lit(TABLE_BITS - 1))
+    bitmaps = values.groupBy(F.floor(bit / 32768).alias("part")).agg(F.bitmap_construct_agg(bit % 32768).alias("bits"))
+    table = np.zeros(TABLE_BITS // 8, np.uint8)
+    for row in bitmaps.toLocalIterator():
+        table[row.part * 4096 : row.part * 4096 + 4096] = np.frombuffer(row.bits, np.uint8)
+    return table
+
+
+def in_table(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """False for values that are surely not in a bit table."""
+    bit = values.astype(np.uint64) & np.uint64(TABLE_BITS - 1)
+    return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 class WordOrder:
-    """Global order of words by rarity, and a table of those that occur in several lines."""
+    """Global order of words by rarity, and a table of the words and lines that occur more than once."""
 
     def __init__(self, frequent: np.ndarray, shared: np.ndarray):
         self.rank = np.arange(len(frequent), 0, -1)[np.argsort(frequent)]
@@ -81,82 +124,93 @@ class WordOrder:
         at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
         return np.where(self.frequent[at] == hashes, self.rank[at], 0)
 
-    def occurs_again(self, hashes: np.ndarray) -> np.ndarray:
-        bit = hashes & np.uint64(TABLE_BITS - 1)
-        return (self.shared[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
 
 def word_order(texts: DataFrame) -> WordOrder:
     """Count words over all lines; what reaches the driver has a fixed size."""
     counts = texts.mapInArrow(count_words, "word long, lines long").groupBy("word").agg(F.sum("lines").alias("lines"))
     counts = counts.where("lines > 1").checkpoint()
     top = counts.orderBy(F.desc("lines"), "word").limit(FREQUENT_WORDS).select("word").toArrow()
-    bit = F.col("word").bitwiseAND(F.lit(TABLE_BITS - 1))
-    bitmaps = (
-        counts.groupBy(F.floor(bit / 32768).alias("part"))
-        .agg(F.bitmap_construct_agg((bit % 32768)).alias("bits"))
-        .toLocalIterator()
-    )
-    shared = np.zeros(TABLE_BITS // 8, np.uint8)
-    for row in bitmaps:
-        shared[row.part * 4096 : row.part * 4096 + 4096] = np.frombuffer(row.bits, np.uint8)
-    return WordOrder(top.column("word").to_numpy().view(np.uint64), shared)
+    return WordOrder(top.column("word").to_numpy().view(np.uint64), bit_table(counts.select("word")))
 
 
-def describe_lines(texts: DataFrame, order: WordOrder, percent: int) -> DataFrame:
-    """Each line with words: its place, size, digest, signature, and the words of its prefix that may meet others."""
-    shared = texts.sparkSession.sparkContext.broadcast(order)
+def describe_lines(
+    texts: DataFrame, order: WordOrder, percent: int, repeated: bool | None = None, words: np.ndarray | None = None
+) -> DataFrame:
+    """Each line with words: its place, size, digests, parities, and the words of its prefix that may meet others.
+
+    A text starts with line number ``line`` of its document. ``repeated`` asks for the lines
+    that may have copies or for the others, ``words`` for the prefix words in a bit table.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((order, words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = shared.value
+        order, words = shared.value
         for batch in batches:
             for part in text_pieces(batch):
                 line, hashes, text, place = line_words(part.column("text"))
+                first, digest, digest2 = line_digests(line, hashes)
+                size = np.diff(np.append(first, len(line)))
+                if repeated is not None:
+                    wanted = in_table(order.shared, digest2) == repeated
+                    of_wanted = np.repeat(wanted, size)
+                    line, hashes = line[of_wanted], hashes[of_wanted]
+                    size, digest, digest2 = size[wanted], digest[wanted], digest2[wanted]
+                    first = np.cumsum(size) - size
                 if not len(line):
                     continue
-                rank = order.ranks(hashes)
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), first)
                 # Rows are sorted by line and hash, so sorting by rank within lines keeps hashes in order.
-                sort = np.argsort(line * np.int64(FREQUENT_WORDS * 2) + rank, kind="stable")
-                hashes = hashes[sort]
-                first = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
-                size = np.diff(np.append(first, len(line)))
+                hashes = hashes[np.argsort(line * np.int64(FREQUENT_WORDS * 2) + order.ranks(hashes), kind="stable")]
                 prefix = size - -(-size * percent // 100) + 1
                 position = np.arange(len(line)) - np.repeat(first, size)
-                sent = (position < np.repeat(prefix, size)) & order.occurs_again(hashes)
+                sent = position < np.repeat(prefix, size)
                 # Smaller lines can only match equal ones, which need no join.
                 sent &= np.repeat(size * 100 >= (size + 1) * percent, size)
-                packed = (hashes[sent] & ~np.uint64(255)) | np.minimum(position[sent], 255).astype(np.uint64)
+                sent[sent] = in_table(order.shared, hashes[sent])
+                key = hashes & np.uint64(WORD_KEY)
+                if words is not None:
+                    sent[sent] = in_table(words, key[sent])
+                packed = (key[sent] << np.uint64(8)) | np.minimum(position[sent], 255).astype(np.uint64)
                 ends = np.add.reduceat(sent.astype(np.int32), first)
-                lines = line[first]
+                of, at = text[line[first]], place[line[first]]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(part.column("doc_id").to_numpy()[text[lines]]),
-                        pa.array(place[lines]),
+                        pa.array(part.column("doc_id").to_numpy()[of]),
+                        pa.array(part.column("line").to_numpy()[of] + at),
                         pa.array(size),
-                        pa.array(np.add.reduceat(hashes, first).view(np.int64)),
-                        pa.array(np.add.reduceat(mix(hashes), first).view(np.int64)),
-                        pa.array(np.bitwise_or.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), first).view(np.int64)),
+                        pa.array(digest.view(np.int64)),
+                        pa.array(digest2.view(np.int64)),
+                        pa.array(parity.view(np.int64)),
                         pa.ListArray.from_arrays(
                             pa.array(np.concatenate([[0], np.cumsum(ends)]).astype(np.int32)), pa.array(packed.view(np.int64))
                         ),
                     ],
-                    ["doc_id", "line", "size", "digest", "digest2", "signature", "prefix"],
+                    ["doc_id", "line", "size", "digest", "digest2", "parity", "prefix"],
                 )
 
-    schema = "doc_id long, line long, size long, digest long, digest2 long, signature long, prefix array<long>"
+    schema = "doc_id long, line long, size long, digest long, digest2 long, parity long, prefix array<long>"
     return texts.mapInArrow(describe, schema)
 
 
+def prefix_words(lines: DataFrame, open_lines: bool = False) -> DataFrame:
+    """A row for each prefix word of each line; ``open_lines`` marks lines that look for a match."""
+    return lines.select("doc_id", "line", "size", "parity", F.explode("prefix").alias("packed")).select(
+        F.shiftright("packed", 8).alias("word"),
+        F.col("packed").bitwiseAND(F.lit(255)).alias("position"),
+        "doc_id", "line", "size", "parity", F.lit(open_lines).alias("open"),
+    )
+
+
 def candidate_pairs(meetings: DataFrame, percent: int, every: bool = False) -> DataFrame:
     """Pairs of a line ``a`` and an earlier ``b`` that meet under a word and pass all filters.
 
-    The first such ``b`` for each line and word, or with ``every`` each one for lines marked ``open``.
+    The most alike of the first such ``b`` under each word, or with ``every`` each one for lines marked ``open``.
     """
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "word", size=1 << 16):
             word, doc, line, size, position = (table.column(c).to_numpy() for c in ("word", "doc_id", "line", "size", "position"))
-            signature = table.column("signature").to_numpy().view(np.uint64)
+            parity = table.column("parity").to_numpy().view(np.uint64)
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             b = np.repeat(first, np.diff(np.append(first, len(word))))
             a = np.flatnonzero(table.column("open").to_numpy()) if every else np.arange(len(word))
@@ -169,10 +223,13 @@ def candidate_pairs(meetings: DataFrame, percent: int, every: bool = False) -> D
                 reach = np.minimum(position[a], position[b]) + np.minimum(size[a] - position[a], size[b] - position[b])
                 ok = (reach >= needed) | (np.maximum(position[a], position[b]) >= 255)
                 ok &= np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * percent
-                ok &= np.bitwise_count(signature[a] ^ signature[b]) <= both - 2 * needed
+                # Every word that only one line has flips one bit.
+                differ = np.bitwise_count(parity[a] ^ parity[b])
+                ok &= differ <= both - 2 * needed
+                ok &= (doc[a] != doc[b]) | (line[a] != line[b])
                 if ok.any():
-                    found = (doc[a[ok]], line[a[ok]], doc[b[ok]], line[b[ok]])
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, found)], ["doc_a", "line_a", "doc_b", "line_b"])
+                    found = (doc[a[ok]], line[a[ok]], differ[ok].astype(np.int64), doc[b[ok]], line[b[ok]])
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, found)], ["doc_a", "line_a", "differ", "doc_b", "line_b"])
                 if not every:
                     a, b = a[~ok], b[~ok]
                 b = b + 1
@@ -180,12 +237,33 @@ def candidate_pairs(meetings: DataFrame, percent: int, every: bool = False) -> D
     pairs = (
         meetings.repartition("word")
         .sortWithinPartitions("word", "doc_id", "line")
-        .mapInArrow(pair_up, "doc_a long, line_a long, doc_b long, line_b long")
+        .mapInArrow(pair_up, "doc_a long, line_a long, differ long, doc_b long, line_b long")
     )
     if every:
-        return pairs.distinct()
-    earliest = F.min(F.struct("doc_b", "line_b")).alias("b")
-    return pairs.groupBy("doc_a", "line_a").agg(earliest).select("doc_a", "line_a", "b.*")
+        return pairs.drop("differ").distinct()
+    best = F.min(F.struct("differ", "doc_b", "line_b")).alias("b")
+    return pairs.groupBy("doc_a", "line_a").agg(best).select("doc_a", "line_a", "b.doc_b", "b.line_b")
+
+
+def fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Text of the lines at the given places (``doc_id``, ``line``), and of a few others."""
+    wanted = bit_table(places.select(F.col("doc_id").bitwiseXOR(F.shiftleft("line", 13))))
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_pieces(batch):
+                data, offsets = as_bytes(part.column("text"))
+                text, place, starts, ends = line_places(data, offsets)
+                doc = part.column("doc_id").to_numpy()[text]
+                found = np.flatnonzero(in_table(shared.value, doc ^ (place << 13)))
+                lines = [data[a:b].tobytes() for a, b in zip(starts[found], ends[found])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc[found]), pa.array(place[found]), pa.array(lines, pa.binary()).cast(pa.string())],
+                    ["doc_id", "line", "text"],
+                )
+
+    return texts.mapInArrow(fetch, "doc_id long, line long, text string")
 
 
 def _word_set(line: Column) -> Column:
@@ -196,10 +274,11 @@ def _word_set(line: Column) -> Column:
 
 def verify_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Add ``matches``: whether the two lines share enough of their words."""
+    places = [pairs.select(F.col(f"doc_{side}").alias("doc_id"), F.col(f"line_{side}").alias("line")) for side in "ab"]
+    lines = fetch_lines(texts, places[0].unionByName(places[1]))
     for side in "ab":
-        text = texts.select(F.col("doc_id").alias(f"doc_{side}"), "text")
-        line = F.get(F.split("text", "\n"), F.col(f"line_{side}").cast("int"))
-        pairs = pairs.join(text, f"doc_{side}").withColumn(f"text_{side}", line).drop("text")
+        names = {"doc_id": f"doc_{side}", "line": f"line_{side}", "text": f"text_{side}"}
+        pairs = pairs.join(lines.withColumnsRenamed(names), [f"doc_{side}", f"line_{side}"])
     words = pairs.select("doc_a", "line_a", _word_set(F.col("text_a")).alias("words_a"), _word_set(F.col("text_b")).alias("words_b"))
     common = F.size(F.array_intersect("words_a", "words_b"))
     enough = common * 100 >= (F.size("words_a") + F.size("words_b") - common) * percent
@@ -208,38 +287,35 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that an earlier one matches."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    lines = describe_lines(texts, word_order(texts), percent)
+    texts = docs.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("line"), "text")
+    texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    order = word_order(texts)
     same = ["size", "digest", "digest2"]
-    place = F.struct("doc_id", "line")
+    several = describe_lines(texts, order, percent, repeated=True)
     firsts = (
-        lines.groupBy(same)
-        .agg(F.min(F.struct("doc_id", "line", "signature", "prefix")).alias("first"), F.count("*").alias("copies"))
+        several.groupBy(same)
+        .agg(F.min(F.struct("doc_id", "line", "parity", "prefix")).alias("first"), F.count("*").alias("copies"))
         .select(*same, "first.*", "copies")
         .checkpoint()
     )
     copies = (
-        lines.select("doc_id", "line", *same)
+        several.select("doc_id", "line", *same)
         .join(firsts.where("copies > 1").select(*same, F.struct("doc_id", "line").alias("first")), same)
-        .where(place > F.col("first"))
+        .where(F.struct("doc_id", "line") > F.col("first"))
         .select("doc_id", "line")
     )
-    meetings = firsts.select("doc_id", "line", "size", "signature", F.explode("prefix").alias("packed")).select(
-        F.shiftright("packed", 8).alias("word"),
-        F.col("packed").bitwiseAND(F.lit(255)).alias("position"),
-        "doc_id", "line", "size", "signature",
-    )
-    first_look = verify_pairs(candidate_pairs(meetings, percent), texts, percent).checkpoint()
+    meetings = prefix_words(describe_lines(texts, order, percent, repeated=False)).unionByName(prefix_words(firsts))
+    first_look = verify_pairs(candidate_pairs(meetings, percent).checkpoint(), texts, percent).checkpoint()
     matched = first_look.where("matches")
     # Few lines look like an earlier one and aren't; those are compared with all others they meet.
-    undecided = first_look.where("NOT matches").select("doc_id", "line", F.lit(True).alias("open"))
+    undecided = first_look.where("NOT matches").select("doc_id", "line")
     if not undecided.isEmpty():
-        words = meetings.join(undecided, ["doc_id", "line"], "left_semi").select("word").distinct()
-        again = meetings.join(words, "word", "left_semi").join(undecided, ["doc_id", "line"], "left")
-        again = again.withColumn("open", F.coalesce("open", F.lit(False)))
-        matched = matched.unionByName(
-            verify_pairs(candidate_pairs(again, percent, every=True), texts, percent).where("matches").distinct()
-        )
+        left = fetch_lines(texts, undecided).join(undecided, ["doc_id", "line"], "left_semi")
+        left = prefix_words(describe_lines(left, order, percent), open_lines=True).checkpoint()
+        words = bit_table(left.select("word"))
+        others = prefix_words(describe_lines(texts, order, percent, repeated=False, words=words)).unionByName(prefix_words(firsts))
+        pairs = candidate_pairs(others.unionByName(left), percent, every=True).checkpoint()
+        matched = matched.unionByName(verify_pairs(pairs, texts, percent).where("matches").distinct())
     return copies.unionByName(matched.select("doc_id", "line"))
 
 
