@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators import quality, reports
+from shelfscope.operators import best_value, quality, reports, trends
 from shelfscope.operators.cleaning import clean_listings, mean_rating
-from shelfscope.plans.inputs import cleaned, listings
+from shelfscope.plans.inputs import cleaned, listings, scrapes
 from shelfscope.sources import snapshots
 from shelfscope.functions.text import collapse_whitespace
 from shelfscope.workspace import job_output, write_and_reload
@@ -141,6 +141,18 @@ def approx_price_quartiles_by_category(spark: SparkSession, data_dir: str, accur
     )
 
 
+def best_value_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return best_value.best_value_products(_products(spark, data_dir))
+
+
+def bestseller_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.bestseller_trends(scrapes(spark, data_dir))
+
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.price_history(scrapes(spark, data_dir))
+
+
 def violations_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw listing rows break each data-quality rule, and what share of rows that is."""
     raw = listings(spark, data_dir)

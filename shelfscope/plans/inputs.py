@@ -8,6 +8,7 @@ from shelfscope.operators.cleaning import CleanedCatalog, clean_listings
 from shelfscope.sources.change_feed import read_change_feed
 from shelfscope.sources.export_lines import load_export_lines, read_lines
 from shelfscope.sources.listings import read_listings
+from shelfscope.sources.scrapes import read_scrapes
 
 
 def table_file(data_dir: str, name: str) -> str:
@@ -26,6 +27,10 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_change_feed(spark, table_file(data_dir, "listing_updates"))
 
 
+def scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_scrapes(spark, table_file(data_dir, "listing_scrapes"))
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> CleanedCatalog:
     """The cleaned catalog of the folder's listings (lazy apart from the mean rating)."""
     return clean_listings(listings(spark, data_dir))

@@ -301,23 +301,84 @@ SELECT e.update_id, e.asin, e.changed_at, e.received_at,
 FROM ev e WHERE EXISTS (SELECT 1 FROM ev f WHERE f.asin = e.asin AND f.received_at < e.received_at
                         AND f.changed_at > e.changed_at)"""
 
-_UPSERT = f"""{CLEANED}, {_VALID_EVENTS},
-win AS (SELECT * FROM ev QUALIFY row_number() OVER (PARTITION BY asin ORDER BY changed_at DESC, update_id DESC) = 1),
-up AS (
-  SELECT asin, {_strip('title')} AS title, coalesce({_nan_null('stars')}, (SELECT m FROM mean_stars)) AS stars,
+_PAYLOAD = f"""asin, {_strip('title')} AS title, coalesce({_nan_null('stars')}, (SELECT m FROM mean_stars)) AS stars,
          coalesce(reviews, 0)::BIGINT AS reviews, {_nan_null('price')} AS price,
          coalesce(CASE WHEN {_nan_null('listPrice')} = 0 THEN NULL ELSE {_nan_null('listPrice')} END, {_nan_null('price')}) AS listPrice,
          {_collapse('categoryName')} AS categoryName, isBestSeller::INT AS isBestSeller,
-         boughtInLastMonth::BIGINT AS boughtInLastMonth
+         boughtInLastMonth::BIGINT AS boughtInLastMonth"""
+_MEASURES = """CASE WHEN listPrice <> 0 THEN (listPrice - price) / listPrice * 100 END AS discount_percent,
+         reviews * stars AS popularity_score, listPrice - price AS price_diff"""
+_UPSERT = f"""{CLEANED}, {_VALID_EVENTS},
+win AS (SELECT * FROM ev QUALIFY row_number() OVER (PARTITION BY asin ORDER BY changed_at DESC, update_id DESC) = 1),
+up AS (
+  SELECT {_PAYLOAD}
   FROM win WHERE op = 'upsert'),
 upc AS (
-  SELECT *, CASE WHEN listPrice <> 0 THEN (listPrice - price) / listPrice * 100 END AS discount_percent,
-         reviews * stars AS popularity_score, listPrice - price AS price_diff FROM up),
+  SELECT *, {_MEASURES} FROM up),
 merged AS (
   SELECT * FROM cleaned WHERE asin IS NULL OR asin NOT IN (SELECT asin FROM win)
   UNION ALL SELECT * FROM upc)"""
 CATALOG_UPSERT = f"WITH {_UPSERT} SELECT * FROM merged"
 
+CATALOG_HISTORY = f"""WITH {_UPSERT},
+steps AS (
+  SELECT * FROM ev QUALIFY row_number() OVER (PARTITION BY asin, changed_at ORDER BY update_id DESC) = 1),
+states AS (
+  SELECT *, NULL::TIMESTAMPTZ AS valid_from, true AS lives FROM cleaned
+  UNION ALL
+  SELECT * EXCLUDE (changed_at, op), {_MEASURES}, changed_at, op = 'upsert' FROM (SELECT {_PAYLOAD}, changed_at, op FROM steps)),
+ended AS (SELECT *, lead(valid_from) OVER (PARTITION BY asin ORDER BY valid_from NULLS FIRST) AS valid_to FROM states)
+SELECT * EXCLUDE (lives), valid_to IS NULL AS is_current FROM ended WHERE lives"""
+_TEXTS = ["title", "categoryName"]
+_NUMBERS = [
+    "stars", "reviews", "price", "listPrice", "isBestSeller", "boughtInLastMonth",
+    "discount_percent", "popularity_score", "price_diff",
+]
+CATALOG_VERSION_DIFF = f"""WITH {_UPSERT},
+pairs AS (SELECT coalesce(o.asin, n.asin) AS asin, o, n,
+  CASE WHEN o.asin IS NULL THEN 'inserted' WHEN n.asin IS NULL THEN 'deleted' ELSE 'updated' END AS change
+  FROM (SELECT * FROM cleaned WHERE asin IS NOT NULL) o FULL JOIN (SELECT * FROM merged WHERE asin IS NOT NULL) n ON o.asin = n.asin)
+""" + " UNION ALL ".join(
+    [
+        f"SELECT asin, '{c}' AS \"column\", change, o.{c} AS old_text, n.{c} AS new_text, NULL::DOUBLE AS old_number, "
+        f"NULL::DOUBLE AS new_number FROM pairs WHERE o.{c} IS DISTINCT FROM n.{c}"
+        for c in _TEXTS
+    ]
+    + [
+        f"SELECT asin, '{c}', change, NULL, NULL, o.{c}::DOUBLE, n.{c}::DOUBLE FROM pairs WHERE o.{c} IS DISTINCT FROM n.{c} "
+        f"AND coalesce(abs(o.{c} - n.{c}) > 1e-9 * greatest(abs(o.{c}), abs(n.{c})), true)"
+        for c in _NUMBERS
+    ]
+)
+STALE_LISTINGS = f"""WITH {_UPSERT}
+SELECT asin, last_changed_at FROM (
+  SELECT m.asin, (SELECT max(changed_at) FROM ev WHERE ev.asin = m.asin) AS last_changed_at FROM merged m WHERE m.asin IS NOT NULL)
+WHERE last_changed_at IS NULL OR last_changed_at < TIMESTAMPTZ '2026-03-15 00:00:00+00'"""
+
+BEST_VALUE_PRODUCTS = f"""WITH {CLEANED}, priced AS (SELECT * FROM cleaned WHERE price > 0)
+SELECT asin, categoryName, title, price, stars, reviews FROM priced a WHERE NOT EXISTS (
+  SELECT 1 FROM priced b WHERE a.categoryName IS NOT DISTINCT FROM b.categoryName
+  AND b.price <= a.price AND b.stars >= a.stars AND b.reviews >= a.reviews
+  AND (b.price < a.price OR b.stars > a.stars OR b.reviews > a.reviews))"""
+BESTSELLER_TRENDS = f"""WITH latest AS (
+  SELECT *, date_trunc('month', scraped_at)::DATE AS month FROM listing_scrapes WHERE asin IS NOT NULL AND scraped_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY asin, date_trunc('month', scraped_at) ORDER BY scraped_at DESC, scrape_id DESC) = 1),
+counts AS (
+  SELECT month, {_collapse('categoryName')} AS categoryName, count(*) AS product_count,
+         count(*) FILTER (WHERE isBestSeller) AS bestseller_count, avg(isBestSeller::INT) AS bestseller_rate
+  FROM latest GROUP BY ALL)
+SELECT c.*, c.bestseller_count - b.bestseller_count AS change FROM counts c
+LEFT JOIN counts b ON b.month = (c.month - INTERVAL 1 MONTH)::DATE AND b.categoryName IS NOT DISTINCT FROM c.categoryName"""
+PRICE_HISTORY = """WITH seen AS (
+  SELECT * FROM listing_scrapes WHERE asin IS NOT NULL AND scraped_at IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+  QUALIFY row_number() OVER (PARTITION BY asin, scraped_at ORDER BY scrape_id DESC) = 1),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY asin ORDER BY scraped_at) - row_number() OVER (PARTITION BY asin, price ORDER BY scraped_at) AS run
+  FROM seen),
+runs AS (
+  SELECT asin, min(scraped_at) AS first_seen, max(scraped_at) AS last_seen, price, count(*) AS scrapes FROM placed GROUP BY asin, price, run)
+SELECT *, price - lag(price) OVER (PARTITION BY asin ORDER BY first_seen) AS change FROM runs"""
+
 ML_DATASET = f"""WITH {LOADED}
 SELECT file_name, line_no, asin, stars, reviews, price, listPrice, boughtInLastMonth,
        CASE WHEN listPrice > 0 THEN (listPrice - price) / listPrice * 100 ELSE 0.0 END AS discount_percent,
@@ -461,4 +522,10 @@ REFERENCE_SQL = {
     "price_band_share_by_category": PRICE_BAND_SHARE_BY_CATEGORY,
     "export_file_health": EXPORT_FILE_HEALTH,
     "demand_concentration": DEMAND_CONCENTRATION,
+    "catalog_history": CATALOG_HISTORY,
+    "catalog_version_diff": CATALOG_VERSION_DIFF,
+    "stale_listings": STALE_LISTINGS,
+    "best_value_products": BEST_VALUE_PRODUCTS,
+    "bestseller_trends": BESTSELLER_TRENDS,
+    "price_history": PRICE_HISTORY,
 }

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["listings", "listing_lines", "listing_updates"]
+TABLES = ["listings", "listing_lines", "listing_updates", "listing_scrapes"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
