@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.operators.cleaning import clean_listings
 from shelfscope.plans.inputs import cleaned
 from shelfscope.sources.csv_files import read_csv, read_export_files, write_csv
 from shelfscope.sources.export_lines import RAW_EXPORT_SCHEMA, type_records
-from shelfscope.sources.listings import CATALOG_SCHEMA
+from shelfscope.sources.listings import CATALOG_SCHEMA, read_listings_csv
 from shelfscope.workspace import job_output, new_run, publish, write_and_reload
 
 
@@ -49,3 +50,9 @@ def scan_export_files(spark: SparkSession, files_dir: str) -> DataFrame:
     """Typed rows of whole export CSV files: a title broken by a line break stays one record."""
     raw = read_export_files(spark, files_dir, RAW_EXPORT_SCHEMA)
     return type_records(raw, keys=("file_name",))
+
+
+def clean_listings_files(spark: SparkSession, files_dir: str) -> DataFrame:
+    """The cleaned catalog of raw scraped CSV files, written as a table; of repeated products the first in file order stays."""
+    products = clean_listings(read_listings_csv(spark, files_dir)).products
+    return write_and_reload(products, job_output(spark, files_dir, "catalog_from_csv"))

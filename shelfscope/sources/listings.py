@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfscope.functions.numbers import lenient_double, lenient_flag, truncate_to_long
+
 LISTINGS_SCHEMA = T.StructType(
     [
         T.StructField("row_id", T.LongType()),
@@ -44,7 +46,11 @@ CATALOG_COLUMNS = CATALOG_SCHEMA.fieldNames()
 
 
 # The scraped product CSV: the listings columns without the row position.
-RAW_CSV_SCHEMA = T.StructType([f for f in LISTINGS_SCHEMA if f.name != "row_id"])
+# Whole numbers and flags are read as text, as exports write them in several ways (120.0, 1, True).
+LOOSE_COLUMNS = {"reviews", "isBestSeller", "boughtInLastMonth"}
+RAW_CSV_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.StringType()) if f.name in LOOSE_COLUMNS else f for f in LISTINGS_SCHEMA if f.name != "row_id"]
+)
 
 
 def read_listings_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
@@ -74,6 +80,13 @@ def read_listings_csv(spark: SparkSession, path: str, infer_schema: bool = False
     ordered = df.join(files, "_file").withColumn(
         "row_id", F.col("_file_rank") * F.lit(1 << 33) + F.col("_pos")
     )
+    ordered = ordered.withColumns(
+        {
+            "reviews": truncate_to_long(lenient_double(F.col("reviews").cast("string"))),
+            "boughtInLastMonth": truncate_to_long(lenient_double(F.col("boughtInLastMonth").cast("string"))),
+            "isBestSeller": lenient_flag(F.col("isBestSeller").cast("string")),
+        }
+    )
     return ordered.select("row_id", *[c for c in df.columns if not c.startswith("_")])
 
 
