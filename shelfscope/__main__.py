@@ -19,18 +19,20 @@ from pyspark.sql import SparkSession
 from shelfscope.plans import catalog_jobs, export_jobs, feed_jobs, file_jobs, model_jobs, refresh
 
 MODULES = [catalog_jobs, export_jobs, feed_jobs, file_jobs, model_jobs, refresh]
-NOT_JOBS = {"publish_catalog", "round_trip_differences", "current_catalog", "catalog_path", "merge_feed_into_catalog", "labelled", "fit_and_keep", "kept_model",
-            "hold_out_quality", "run_stages", "stand_in_score"}
+HELPERS = {"current_catalog", "labelled"}
 
 
 def jobs() -> dict:
-    """Every public job taking (spark, data_dir), by name."""
+    """Every public function that turns a session and a folder into a DataFrame, by name."""
     out = {}
     for m in MODULES:
         for name in dir(m):
             fn = getattr(m, name)
-            if (inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == m.__name__
-                    and name not in NOT_JOBS):
+            if not inspect.isfunction(fn) or name.startswith("_") or name in HELPERS or fn.__module__ != m.__name__:
+                continue
+            signature = inspect.signature(fn)
+            needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
+            if needed in (["spark", "data_dir"], ["spark", "files_dir"]) and signature.return_annotation == "DataFrame":
                 out[name] = fn
     return out
 

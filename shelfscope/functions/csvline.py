@@ -62,9 +62,14 @@ def _unquote(f: Column) -> Column:
 
 def split_csv_line(line: Column) -> Column:
     """Field values of one CSV line (array<string>); an empty line gives one empty field."""
-    return F.transform(raw_fields(line), _unquote)
+    return field_values(raw_fields(line))
 
 
-def has_open_quote(line: Column) -> Column:
-    """True when some quoted field of the line is not closed before the line ends."""
-    return F.exists(raw_fields(line), _is_open)
+def field_values(raw: Column) -> Column:
+    """Values of a line's raw fields."""
+    return F.transform(raw, _unquote)
+
+
+def has_open_quote(raw: Column) -> Column:
+    """True when one of a line's raw fields is quoted and not closed before the line ends."""
+    return F.exists(raw, _is_open)

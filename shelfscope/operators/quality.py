@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.csvline import has_open_quote
 from shelfscope.functions.numbers import DECIMAL_NUMBER, nan_to_null
 from shelfscope.functions.text import collapse_whitespace, is_blank, strip_whitespace
 from shelfscope.sources.export_lines import EXPORT_HEADER, field, parse_fields
@@ -57,12 +56,9 @@ def validate_listings(raw: DataFrame) -> DataFrame:
     )
     row_rules = raw.select("row_id", F.explode(broken).alias("rule"))
     keyed = raw.where(F.col("asin").isNotNull()).select("row_id", "asin")
-    firsts = keyed.groupBy("asin").agg(F.min("row_id").alias("_first_row"))
-    duplicates = (
-        keyed.join(firsts, "asin")
-        .where(F.col("row_id") > F.col("_first_row"))
-        .select("row_id", F.lit("duplicate_asin").alias("rule"))
-    )
+    # Joined on the unique row_id, so a code that fills a third of the rows stays spread out.
+    firsts = keyed.groupBy("asin").agg(F.min("row_id").alias("row_id")).select("row_id")
+    duplicates = keyed.join(firsts, "row_id", "left_anti").select("row_id", F.lit("duplicate_asin").alias("rule"))
     return row_rules.unionByName(duplicates)
 
 
@@ -73,7 +69,7 @@ FLAG_WORDS = ["", "0", "1", "true", "false"]
 
 def line_failure_reason(lines: DataFrame) -> DataFrame:
     """Add ``reason``: the first rule an export line breaks, or null for a clean record."""
-    parsed = parse_fields(lines)
+    parsed = parse_fields(lines, open_quote=True)
     idx = {n: i + 1 for i, n in enumerate(EXPORT_HEADER)}
 
     def bad_number(name):
@@ -85,20 +81,12 @@ def line_failure_reason(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(is_blank(F.col("line")), F.lit("empty"))
         .when(field(1) == "asin", F.lit("header"))
-        .when(has_open_quote(F.col("line")), F.lit("open_quote"))
+        .when(F.col("open_quote"), F.lit("open_quote"))
         .when(F.array_size("fields") != len(EXPORT_HEADER), F.lit("field_count"))
         .when(F.exists(F.array(*[bad_number(n) for n in CHECKED_NUMBERS]), lambda b: b), F.lit("bad_number"))
         .when(~flag.isin(FLAG_WORDS), F.lit("bad_flag"))
     )
-    return parsed.withColumn("reason", reason).drop("fields")
-
-
-def quarantine_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split export lines into (failing lines with their reason, clean lines)."""
-    tagged = line_failure_reason(lines)
-    bad = tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-    good = tagged.where(F.col("reason").isNull()).drop("reason")
-    return bad, good
+    return parsed.withColumn("reason", reason).drop("fields", "open_quote")
 
 
 VALUE_COLUMNS = [

@@ -53,10 +53,9 @@ def discount_amount(rows: DataFrame) -> DataFrame:
 
 def price_tiers(rows: DataFrame, budget_below: float = 20.0, luxury_above: float = 200.0) -> DataFrame:
     """Budget and luxury rows, tagged, as a bag union (repeated products stay)."""
-    cols = [*ROW_KEY, "asin", "price"]
-    budget = rows.where(F.col("price") < budget_below).select(*cols, F.lit("budget").alias("tier"))
-    luxury = rows.where(F.col("price") > luxury_above).select(*cols, F.lit("luxury").alias("tier"))
-    return budget.unionByName(luxury)
+    budget = F.when(F.col("price") < budget_below, F.lit("budget"))
+    luxury = F.when(F.col("price") > luxury_above, F.lit("luxury"))
+    return rows.select(*ROW_KEY, "asin", "price", F.explode(F.array_compact(F.array(budget, luxury))).alias("tier"))
 
 
 def preview(rows: DataFrame, n: int = 5) -> DataFrame:
@@ -134,21 +133,18 @@ def prices_by_category(rows: DataFrame) -> DataFrame:
 def lowest_prices_by_category(rows: DataFrame, n: int = 5) -> DataFrame:
     """The n lowest prices of each named category and whether it has more than n.
 
-    ``row_number() <= n`` over a per-category window plans as a group limit on
-    both sides of the shuffle, so at most n rows per category and partition
-    are moved, whatever the category's size.
+    ``row_number() <= n + 1`` over a per-category window plans as a group limit on
+    both sides of the shuffle, so few rows per category and partition are moved,
+    whatever the category's size; the last one only tells that there are more.
     """
     prices = _category_prices(rows)
     w = Window.partitionBy("categoryName").orderBy("price")
-    lowest = (
+    return (
         prices.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") <= n)
+        .where(F.col("_rn") <= n + 1)
         .groupBy("categoryName")
-        .agg(F.sort_array(F.collect_list("price")).alias("lowest"))
-    )
-    sizes = prices.groupBy("categoryName").agg(F.count(F.lit(1)).alias("_size"))
-    return lowest.join(sizes, "categoryName").select(
-        "categoryName", "lowest", (F.col("_size") > n).alias("has_more")
+        .agg(F.sort_array(F.collect_list("price")).alias("_prices"))
+        .select("categoryName", F.slice("_prices", 1, n).alias("lowest"), (F.size("_prices") > n).alias("has_more"))
     )
 
 

@@ -8,14 +8,15 @@ parse to run again.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import ml
-from shelfscope.plans.inputs import loaded_rows
-from shelfscope.workspace import input_key, job_output, table_path, write_and_reload
+from shelfscope.plans.inputs import export_lines, loaded_rows
+from shelfscope.workspace import input_key, job_output, new_run, publish, published, table_path, write_and_reload
 
 STAND_IN_THRESHOLD = 1000
 
@@ -107,7 +108,10 @@ MODEL_KINDS = {
 
 
 def _model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    return job_output(spark, data_dir, "models", kind)
+    """Where a model is kept; a change to the files it learns from leads to another folder."""
+    files = export_lines(spark, data_dir).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    state = files.distinct().agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0]
+    return job_output(spark, data_dir, "models", kind, f"{(state or 0) & (1 << 64) - 1:016x}")
 
 
 def fit_and_keep(spark: SparkSession, data_dir: str, kind: str) -> tuple[PipelineModel, DataFrame]:
@@ -115,17 +119,22 @@ def fit_and_keep(spark: SparkSession, data_dir: str, kind: str) -> tuple[Pipelin
     ds = labelled(spark, data_dir)
     make, with_category = MODEL_KINDS[kind]
     model, _ = ml.fit_model(_train(ds), make(), with_category)
-    model.write().overwrite().save(_model_path(spark, data_dir, kind))
+    path = _model_path(spark, data_dir, kind)
+    run = new_run(path)
+    model.save(run)
+    publish(spark, path, run)
     return model, ds
 
 
-def kept_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> tuple[PipelineModel, DataFrame]:
-    """The saved model of this input, fitted first if none was kept yet."""
-    path = _model_path(spark, data_dir, kind)
+def kept_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> PipelineModel:
+    """The saved model of this input as it is now, fitted first if there is none."""
     try:
-        return PipelineModel.load(path), labelled(spark, data_dir)
-    except Exception:
-        return fit_and_keep(spark, data_dir, kind)
+        run = published(spark, _model_path(spark, data_dir, kind))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return fit_and_keep(spark, data_dir, kind)[0]
+    return PipelineModel.load(run)
 
 
 def hold_out_quality(spark: SparkSession, model: PipelineModel, ds: DataFrame, name: str) -> DataFrame:
@@ -168,16 +177,15 @@ def bestseller_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _ = kept_model(spark, data_dir)
+    model = kept_model(spark, data_dir)
     imp = model.stages[-1].featureImportances.toArray()
     rows = sorted(zip(ml.FEATURES, (float(x) for x in imp)), key=lambda r: -r[1])
     return spark.createDataFrame(rows, "feature string, importance double")
 
 
 def forest_prediction_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    model, ds = kept_model(spark, data_dir)
-    scored = ml.score(model, _test(ds))
-    return scored.orderBy("file_name", "line_no").limit(n).select(
+    shown = _test(labelled(spark, data_dir)).orderBy("file_name", "line_no").limit(n)
+    return ml.score(kept_model(spark, data_dir), shown).orderBy("file_name", "line_no").select(
         "file_name", "line_no",
         F.round("stars", 1).alias("stars"),
         F.round("price", 2).alias("price"),
@@ -189,12 +197,12 @@ def forest_prediction_report(spark: SparkSession, data_dir: str, n: int = 10) ->
 
 def bestseller_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability and predicted class of every labelled row, written as the scores table."""
-    model, ds = kept_model(spark, data_dir)
+    model, ds = kept_model(spark, data_dir), labelled(spark, data_dir)
     scored = ml.score(model, ds).select("file_name", "line_no", "asin", "split", "probability", "predicted")
     return write_and_reload(scored, job_output(spark, data_dir, "bestseller_scores"))
 
 
 def bestseller_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest probability deciles on test rows beside the observed bestseller rate in each."""
-    model, ds = kept_model(spark, data_dir)
+    model, ds = kept_model(spark, data_dir), labelled(spark, data_dir)
     return ml.calibration(ml.score(model, _test(ds)))

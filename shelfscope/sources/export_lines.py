@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.functions.csvline import split_csv_line
+from shelfscope.functions.csvline import field_values, has_open_quote, raw_fields, split_csv_line
 from shelfscope.functions.numbers import lenient_double, lenient_flag
 from shelfscope.functions.text import is_blank
 
@@ -60,14 +60,19 @@ def read_lines(spark: SparkSession, path: str, partitions: int | None = None) ->
     return lines.repartition(partitions) if partitions else lines
 
 
-def parse_fields(lines: DataFrame) -> DataFrame:
+def parse_fields(lines: DataFrame, open_quote: bool = False) -> DataFrame:
     """Add ``fields``: the line's field values as an array of text, computed once per line.
 
     The split is produced through a one-element ``inline`` (a Generate node).
     Filters on ``fields`` then stay above it; with a plain projection the
     optimizer would copy the whole regex split into every pushed-down filter
     (and below any repartition), parsing each line two or more times.
+    ``open_quote`` adds whether a quoted field runs past the line's end, from the same split.
     """
+    if open_quote:
+        split = lines.select("*", F.inline(F.array(F.struct(raw_fields(F.col("line")).alias("_raw")))))
+        both = F.struct(field_values(F.col("_raw")).alias("fields"), has_open_quote(F.col("_raw")).alias("open_quote"))
+        return split.select(*lines.columns, F.inline(F.array(both)))
     once = F.inline(F.array(F.struct(split_csv_line(F.col("line")).alias("fields"))))
     return lines.select("*", once)
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfscope.functions.csvline import has_open_quote, split_csv_line
+from shelfscope.functions.csvline import has_open_quote, raw_fields, split_csv_line
 
 
 def state_machine(line: str) -> tuple[list[str], bool]:
@@ -68,7 +68,7 @@ CASES = [
 
 def _run(spark, lines):
     df = spark.createDataFrame([(s,) for s in lines], "line string")
-    return df.select("line", split_csv_line(F.col("line")).alias("f"), has_open_quote(F.col("line")).alias("o")).collect()
+    return df.select("line", split_csv_line(F.col("line")).alias("f"), has_open_quote(raw_fields(F.col("line"))).alias("o")).collect()
 
 
 def test_corner_cases(spark):

@@ -67,3 +67,12 @@ def test_calibration_covers_test_rows(spark, odd_dir, forest):
         assert 0 <= r["band"] <= 9
         assert 0.0 <= r["mean_probability"] <= 1.0 and 0.0 <= r["observed_rate"] <= 1.0
         assert r["band"] / 10 <= r["mean_probability"] <= (r["band"] + 1) / 10
+
+
+def test_changed_input_leads_to_a_new_model(spark, odd_dir, tmp_path):
+    lines = spark.read.parquet(f"{odd_dir}/listing_lines.parquet")
+    lines.write.parquet(f"{tmp_path}/listing_lines.parquet")
+    before = model_jobs.forest_feature_importance(spark, str(tmp_path)).collect()
+    assert model_jobs.forest_feature_importance(spark, str(tmp_path)).collect() == before
+    lines.where("line_no % 2 = 0").write.mode("append").parquet(f"{tmp_path}/listing_lines.parquet")
+    assert model_jobs.forest_feature_importance(spark, str(tmp_path)).collect() != before

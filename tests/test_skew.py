@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.changes import compact_feed, late_events
 from shelfscope.operators.cleaning import clean_listings
+from shelfscope.operators.quality import validate_listings
 from shelfscope.operators.reports import demand_by_category
 from shelfscope.sources.change_feed import FEED_SCHEMA
 from shelfscope.sources.listings import LISTINGS_SCHEMA
@@ -72,3 +73,12 @@ def test_compaction_and_late_events_with_a_hot_product(spark):
         newest_before = group_max if newest_before is None else max(newest_before, group_max)
         i = j
     assert late == expected and late
+
+
+def test_repeated_codes_with_a_hot_code(spark):
+    raw = _listings(spark)
+    repeated = {r["row_id"] for r in validate_listings(raw).where("rule = 'duplicate_asin'").collect()}
+    seen, expected = set(), set()
+    for r in sorted(raw.select("row_id", "asin").collect()):
+        (expected if r["asin"] in seen else seen).add(r["row_id"] if r["asin"] in seen else r["asin"])
+    assert repeated == expected and len(expected) > N // 3
