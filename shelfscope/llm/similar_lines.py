@@ -8,7 +8,7 @@ all their words. The join finds every such pair without comparing all lines:
   filter), so lines meet only under these few, rare words.
 * Of the lines that meet, those are left out whose lengths differ too much (length
   filter), whose shared word comes too late for enough others to follow (positional
-  filter), or whose 64-bit word parities already differ in too many bits.
+  filter), or whose 128-bit word parities already differ in too many bits.
 * What remains is verified on the words themselves: first the most alike candidate of
   each line, then all others of the few lines that this leaves undecided.
 
@@ -158,7 +158,8 @@ def describe_lines(
                     first = np.cumsum(size) - size
                 if not len(line):
                     continue
-                parity = np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), first)
+                bit, half = np.uint64(1) << (hashes >> np.uint64(58)), (hashes >> np.uint64(57)) & np.uint64(1)
+                parity, parity2 = (np.bitwise_xor.reduceat(bit * x, first) for x in (half, half ^ np.uint64(1)))
                 # Rows are sorted by line and hash, so sorting by rank within lines keeps hashes in order.
                 hashes = hashes[np.argsort(line * np.int64(FREQUENT_WORDS * 2) + order.ranks(hashes), kind="stable")]
                 prefix = size - -(-size * percent // 100) + 1
@@ -181,23 +182,24 @@ def describe_lines(
                         pa.array(digest.view(np.int64)),
                         pa.array(digest2.view(np.int64)),
                         pa.array(parity.view(np.int64)),
+                        pa.array(parity2.view(np.int64)),
                         pa.ListArray.from_arrays(
                             pa.array(np.concatenate([[0], np.cumsum(ends)]).astype(np.int32)), pa.array(packed.view(np.int64))
                         ),
                     ],
-                    ["doc_id", "line", "size", "digest", "digest2", "parity", "prefix"],
+                    ["doc_id", "line", "size", "digest", "digest2", "parity", "parity2", "prefix"],
                 )
 
-    schema = "doc_id long, line long, size long, digest long, digest2 long, parity long, prefix array<long>"
+    schema = "doc_id long, line long, size long, digest long, digest2 long, parity long, parity2 long, prefix array<long>"
     return texts.mapInArrow(describe, schema)
 
 
 def prefix_words(lines: DataFrame, open_lines: bool = False) -> DataFrame:
     """A row for each prefix word of each line; ``open_lines`` marks lines that look for a match."""
-    return lines.select("doc_id", "line", "size", "parity", F.explode("prefix").alias("packed")).select(
+    return lines.select("doc_id", "line", "size", "parity", "parity2", F.explode("prefix").alias("packed")).select(
         F.shiftright("packed", 8).alias("word"),
         F.col("packed").bitwiseAND(F.lit(255)).alias("position"),
-        "doc_id", "line", "size", "parity", F.lit(open_lines).alias("open"),
+        "doc_id", "line", "size", "parity", "parity2", F.lit(open_lines).alias("open"),
     )
 
 
@@ -210,7 +212,7 @@ def candidate_pairs(meetings: DataFrame, percent: int, every: bool = False) -> D
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "word", size=1 << 16):
             word, doc, line, size, position = (table.column(c).to_numpy() for c in ("word", "doc_id", "line", "size", "position"))
-            parity = table.column("parity").to_numpy().view(np.uint64)
+            parity, parity2 = (table.column(c).to_numpy().view(np.uint64) for c in ("parity", "parity2"))
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             b = np.repeat(first, np.diff(np.append(first, len(word))))
             a = np.flatnonzero(table.column("open").to_numpy()) if every else np.arange(len(word))
@@ -224,7 +226,7 @@ def candidate_pairs(meetings: DataFrame, percent: int, every: bool = False) -> D
                 ok = (reach >= needed) | (np.maximum(position[a], position[b]) >= 255)
                 ok &= np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * percent
                 # Every word that only one line has flips one bit.
-                differ = np.bitwise_count(parity[a] ^ parity[b])
+                differ = np.bitwise_count(parity[a] ^ parity[b]) + np.bitwise_count(parity2[a] ^ parity2[b])
                 ok &= differ <= both - 2 * needed
                 ok &= (doc[a] != doc[b]) | (line[a] != line[b])
                 if ok.any():
@@ -294,7 +296,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     several = describe_lines(texts, order, percent, repeated=True)
     firsts = (
         several.groupBy(same)
-        .agg(F.min(F.struct("doc_id", "line", "parity", "prefix")).alias("first"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct("doc_id", "line", "parity", "parity2", "prefix")).alias("first"), F.count("*").alias("copies"))
         .select(*same, "first.*", "copies")
         .checkpoint()
     )
