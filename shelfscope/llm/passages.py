@@ -46,7 +46,8 @@ GRAM = 5
 REACH = WINDOW - GRAM + 1
 PIECE_BYTES = 4 << 20
 
-_ANCHORS = "anchor long, doc_id long, place long, windows binary"
+#: Full window hashes tell windows apart; the anchor only brings equal ones together, so half its hash is enough.
+_ANCHORS = "anchor int, doc_id long, place long, windows binary"
 _REPEATS = "doc_id long, place long"
 
 
@@ -92,13 +93,13 @@ def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asked = _bits(group[~known], bit[~known], count)
             place = (anchor - words.offsets[row])[first]
             sent = np.bincount(group[~known], minlength=count)
-            hashes = (windows[at[~known]] >> np.uint64(32)).astype(np.uint32)
-            offsets = np.concatenate([[0], np.cumsum(sent) * 4]).astype(np.int32)
+            hashes = windows[at[~known]]
+            offsets = np.concatenate([[0], np.cumsum(sent) * 8]).astype(np.int32)
             # Anchors with nothing to ask only pass through, so they go anywhere.
             keys = np.where(sent > 0, grams[anchor[first]], mix(grams[anchor[first]] + ids[row[first]].astype(np.uint64)))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(keys.view(np.int64)),
+                    pa.array((keys >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                     pa.array(ids[row[first]]),
                     pa.array((place << 2 * REACH) + (repeats << REACH) + asked),
                     pa.BinaryArray.from_buffers(pa.binary(), count, [None, pa.py_buffer(offsets), pa.py_buffer(hashes)]),
@@ -116,13 +117,12 @@ def repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchor = batch.column("anchor").to_numpy().view(np.uint64)
+        anchor = batch.column("anchor").to_numpy()
         ids = batch.column("doc_id").to_numpy()
         place = batch.column("place").to_numpy()
         data, offsets = as_bytes(batch.column("windows"))
-        hashes = np.frombuffer(data.tobytes(), np.uint32).astype(np.uint64)
-        row = np.repeat(np.arange(len(ids)), np.diff(offsets) // 4)
-        keys = mix(anchor[row] + mix(hashes + np.uint64(1)))
+        keys = np.frombuffer(data.tobytes(), np.uint64)
+        row = np.repeat(np.arange(len(ids)), np.diff(offsets) // 8)
         asked = (place[:, None] >> np.arange(REACH)) & 1
         bit = np.nonzero(asked)[1]
         all_keys = np.concatenate([carried_key, keys])

@@ -73,6 +73,13 @@ def test_passages_match_brute_force(docs, rows):
     assert {r[0]: tuple(r)[1:] for r in passages.passage_digests(docs).collect()} == expected
 
 
+def test_passages_with_half_equal_hashes_stay(spark):
+    # Made-up passages: they start with the same five words, and their window hashes agree in the upper 32 bits.
+    texts = ["685 941 862 691 207 657 155 925 113 104 367 344 929", "685 941 862 691 207 558 819 782 900 5 742 153 239"]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[1]])), "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in passages.passage_digests(docs).collect()} == {0: 0, 1: 0, 2: 13}
+
+
 def test_byte_repeats_match_brute_force(docs, rows):
     counts: dict[bytes, int] = {}
     texts = {doc_id: (text or "").encode() for doc_id, text, *_ in rows}
