@@ -30,8 +30,10 @@ BLOCKS = SPACED | frozenset(
     "html body address article aside details dialog dd div dt fieldset figcaption footer form header hgroup hr li "
     "main menu nav section summary legend center option tr td th caption thead tbody tfoot".split()
 )
-HIDDEN = frozenset("head script style template noscript iframe object svg datalist".split())
+HIDDEN = frozenset("head title script style template noscript iframe object svg datalist".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: What may stand in a head. Anything else ends it, as authors may leave out both its end and the body's start.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 RAW = frozenset("script style textarea title iframe".split())
 #: An element's start ends open elements of these kinds, up to the nearest one that holds them.
 ENDS = {
@@ -98,6 +100,8 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
         return depth
 
     for kind, tag, rest in tokens(html):
+        if open_tags[-1:] == ["head"] and (kind == "text" and unescape(tag).strip(" \t\n\r\f") or kind == "start" and tag not in IN_HEAD):
+            yield from close(1)
         if kind == "text":
             yield kind, tag, rest
         elif kind == "start":

@@ -230,6 +230,19 @@ def test_pages_are_laid_out():
     assert html_text.visible_text("<div>" * 3000 + "deep<p>x") == "deep\n\nx" and html_text.visible_text("") == ""
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<head><title>T</title><p>Hello", "Hello"),
+        ("<html><head>\n<meta charset=utf-8><title>T</title>\n<style>a</style> Hello <b>you</b>", "Hello you"),
+        ("<head><noscript><img src=x></noscript><title>T</title></head><body>Hello", "Hello"),
+        ("<head><main>Hello</main><title>T</title></head><body>you", "Hello\nyou"),
+    ],
+)
+def test_heads_end_where_content_begins(page, text):
+    assert html_text.visible_text(page) == text
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (
