@@ -55,9 +55,11 @@ SCOPES = frozenset("table td th caption html".split())
 WIDEST_PADDING = 40
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-_HIDING = re.compile(
-    r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*[\"']?[^\"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)|type\s*=\s*[\"']?hidden", re.I
+_ATTRIBUTE = re.compile(
+    r"([^ \t\n\r\f/>][^ \t\n\r\f/>=]*)(?:[ \t\n\r\f]*=[ \t\n\r\f]*(?:\"([^\"]*)\"|'([^']*)'|([^ \t\n\r\f>]*)))?"
 )
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -127,6 +129,22 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
     yield from close(len(open_tags))
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element's attributes or inline style hide it."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    # Of declarations for one property the last counts, but important ones come before all others.
+    declarations = _COMMENT.sub("", unescape(values.get("style", ""))).lower().split(";")
+    style = {}
+    for declaration in sorted(declarations, key=lambda x: "!" in x):
+        name, _, value = declaration.partition(":")
+        style[name.strip()] = value.partition("!")[0].strip()
+    return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 class Flow:
     """Text of one block container: white space collapses, breaks come between blocks only."""
 
@@ -192,7 +210,7 @@ def visible_text(html: str) -> str:
             continue
         flow = flows[-1]
         if kind == "start":
-            hiding.append(tag in HIDDEN or bool(rest) and bool(_HIDING.search(rest)))
+            hiding.append(tag in HIDDEN or hides(rest))
             hidden += hiding[-1]
             if hidden:
                 continue

@@ -243,6 +243,18 @@ def test_heads_end_where_content_begins(page, text):
     assert html_text.visible_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("attributes", "hidden"),
+    [
+        (' title="a hidden gem here"', False), (' class="nav hidden md:flex"', False), (" data-x='style=display:none'", False),
+        (' data-style="display:none"', False), (' style="display:none; display: block"', False), (" hidden", True), (' a="b"HIDDEN=""', True),
+        (" style='color:red; Display : none'", True), (" style=visibility:hidden", True), (' style="display:none!important;display:block"', True),
+    ],
+)
+def test_only_hiding_attributes_hide(attributes, hidden):
+    assert html_text.visible_text(f"<a{attributes}>text</a>") == ("" if hidden else "text")
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (
