@@ -15,6 +15,12 @@ suffixes that are smaller than their successors are sorted directly, one scan ov
 the buckets of first bytes puts all others in place, and common prefixes of
 neighbours show the repeated windows.
 
+An anchor in a widely shared passage has a context for every text around it, too many
+for one task. Such groups are split first: windows whose anchor lies at a similar
+offset form a cell and have a core of bytes in common. Equal windows have equal cells
+and cores, so these take the anchor's place, with smaller cells in each round. A cell
+of one window is its own core, so every group gets small enough in the end.
+
 Texts are UTF-8 bytes. Windows never cross documents and are judged on the given
 texts. Defined results for odd rows: a null text is empty, texts under 400 bytes stay
 as they are, equal texts of 400 bytes or more lose everything (no copy is spared),
@@ -25,6 +31,7 @@ rows that repeat one share what is found in any of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +45,14 @@ WINDOW = 400
 GRAM = 32
 STEP = 1 << 20
 SORTED_BYTES = 1 << 18
+#: Contexts that one suffix array may hold for a single anchor, each under 800 bytes.
+GROUP_CONTEXTS = 1000
+#: Windows in a cell, for each round of splitting larger groups.
+CELLS = (64, 8, 1)
 
 _PLACE_BITS = np.uint64((1 << 21) - 1)
 _CONTEXTS = "anchor long, context long, doc_id long, start long, windows long"
+_CELLS = f"{_CONTEXTS}, origin long"
 _SPANS = "doc_id long, start long, windows long"
 
 
@@ -61,6 +73,15 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(edge[:size]) > 0
 
 
+def _anchors(data: np.ndarray, up: np.ndarray, down: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Running sums for hashes of byte ranges, the hash of every gram, and the anchor's place for every window."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * up[: len(data)])])
+    grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[: len(data) - GRAM + 1])
+    place = np.arange(len(grams), dtype=np.uint64)
+    least = _sliding_minimum((grams & ~_PLACE_BITS) | place, WINDOW - GRAM + 1)
+    return sums, grams, (least & _PLACE_BITS).astype(np.int64)
+
+
 def context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of every anchor and its context, the context's start in its document and its number of windows."""
     up = powers(_BASE, STEP + WINDOW)
@@ -77,11 +98,8 @@ def context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at = np.flatnonzero(_covered(first, last, max(size, 0)))
                 if not len(at):
                     continue
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * up[: len(data)])])
-                grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[: len(data) - GRAM + 1])
-                place = np.arange(len(grams), dtype=np.uint64)
-                least = _sliding_minimum((grams & ~_PLACE_BITS) | place, WINDOW - GRAM + 1)
-                anchor = (least[at] & _PLACE_BITS).astype(np.int64)
+                sums, grams, anchors = _anchors(data, up, down)
+                anchor = anchors[at]
                 new = np.ones(len(at), bool)
                 new[1:] = (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1)
                 begin = at[new]
@@ -100,6 +118,43 @@ def context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def cell_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Cut contexts into cells of up to ``width`` windows, as contexts whose anchor is the cell's core."""
+    up = powers(_BASE, STEP + 2 * WINDOW)
+    down = powers(_BASE_INVERSE, STEP + 2 * WINDOW)
+    for batch in batches:
+        for part in text_pieces(batch, "body", STEP):
+            data, offsets = as_bytes(part.column("body"))
+            sums, _, anchors = _anchors(data, up, down)
+            begin = offsets[:-1]
+            lead = anchors[begin] - begin
+            windows = np.minimum(np.diff(offsets) - WINDOW, lead) + 1
+            lowest = (lead - windows + 1) // width
+            many = lead // width - lowest + 1
+            row = np.repeat(np.arange(len(begin)), many)
+            cell = lowest[row] + np.arange(len(row)) - (np.cumsum(many) - many)[row]
+            # Offsets of the anchor in the cell's first and last window.
+            first = np.minimum(lead[row], cell * width + width - 1)
+            last = np.maximum((lead - windows + 1)[row], cell * width)
+            start, count = lead[row] - first, first - last + 1
+            core = begin[row] + lead[row] - cell * width
+            cores = (sums[core + WINDOW - width + 1] - sums[core]) * down[core]
+            a = begin[row] + start
+            bodies = (sums[a + count + WINDOW - 1] - sums[a]) * down[a]
+            group = part.column("anchor").to_numpy().view(np.uint64)[row]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(mix(cores + mix(group + cell.astype(np.uint64))).view(np.int64)),
+                    pa.array(mix(bodies + count.astype(np.uint64)).view(np.int64)),
+                    pa.array(part.column("doc_id").to_numpy()[row]),
+                    pa.array(part.column("start").to_numpy()[row] + start),
+                    pa.array(count),
+                    pa.array(part.column("start").to_numpy()[row]),
+                ],
+                ["anchor", "context", "doc_id", "start", "windows", "origin"],
+            )
+
+
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     """All positions of ``data`` in the order of their next ``depth`` bytes, by two-stage sorting."""
     n = len(data)
@@ -191,26 +246,45 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``windows``: runs of windows that occur elsewhere, too."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     contexts = texts.mapInArrow(context_rows, _CONTEXTS)
-    counted = (
-        contexts.groupBy("anchor", "context")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("one"))
-        .withColumn("kinds", F.count("*").over(Window.partitionBy("anchor")))
-        .where("copies > 1 OR kinds > 1")
-        .checkpoint()
-    )
-    whole = contexts.join(counted.where("copies > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
     length = F.col("windows").cast("int") + F.lit(WINDOW - 1)
-    found = (
-        counted.where("kinds > 1")
-        .select("anchor", "copies", "one.*")
-        .join(texts, "doc_id")
-        .withColumn("body", F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, length))
-        .select("anchor", "copies", "doc_id", "start", "body")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(compare_rows, _SPANS)
-    )
-    return whole.select("doc_id", "start", "windows").unionByName(found)
+    # Cells are cut from the contexts fetched before, so whole texts are shuffled only once.
+    sources, key, begin = texts, ["doc_id"], F.col("start")
+    found = []
+    for width in (*CELLS, 0):
+        counted = (
+            contexts.groupBy("anchor", "context")
+            .agg(F.count("*").alias("copies"), F.min(F.struct(*contexts.columns[2:])).alias("one"))
+            .withColumn("kinds", F.count("*").over(Window.partitionBy("anchor")))
+            .where("copies > 1 OR kinds > 1")
+            .checkpoint()
+        )
+        whole = contexts.join(counted.where("copies > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
+        bodies = (
+            counted.where("kinds > 1")
+            .select("anchor", "copies", "kinds", "one.*")
+            .join(sources, key)
+            .withColumn("body", F.substring(F.col("text").cast("binary"), begin.cast("int") + 1, length))
+            .select("anchor", "copies", "kinds", "doc_id", "start", "body")
+        )
+        large = F.col("kinds") > GROUP_CONTEXTS if width else F.lit(False)
+        split = not counted.where(large).isEmpty()
+        if split:
+            bodies = bodies.checkpoint()
+        compared = (
+            bodies.where(~large)
+            .drop("kinds")
+            .repartition("anchor")
+            .sortWithinPartitions("anchor")
+            .mapInArrow(compare_rows, _SPANS)
+        )
+        found += [whole.select("doc_id", "start", "windows"), compared]
+        if not split:
+            break
+        bodies = bodies.where(large & (F.length("body") >= WINDOW))
+        contexts = bodies.mapInArrow(partial(cell_rows, width=width), _CELLS).checkpoint()
+        sources = bodies.select("doc_id", F.col("start").alias("origin"), F.col("body").alias("text"))
+        key, begin = ["doc_id", "origin"], F.col("start") - F.col("origin")
+    return reduce(DataFrame.unionByName, found)
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:

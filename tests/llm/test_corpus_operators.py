@@ -80,7 +80,7 @@ def test_passages_with_half_equal_hashes_stay(spark):
     assert {r.doc_id: r.n_removed for r in passages.passage_digests(docs).collect()} == {0: 0, 1: 0, 2: 13}
 
 
-def test_byte_repeats_match_brute_force(docs, rows):
+def byte_repeats_by_brute_force(rows: list[tuple]) -> dict[int, tuple]:
     counts: dict[bytes, int] = {}
     texts = {doc_id: (text or "").encode() for doc_id, text, *_ in rows}
     for text in texts.values():
@@ -95,10 +95,41 @@ def test_byte_repeats_match_brute_force(docs, rows):
         spans = int(np.sum(gone[:-1] & ~np.append(False, gone[:-2]))) if text else 0
         kept = bytes(x for x, y in zip(text, gone) if not y)
         expected[doc_id] = (len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
+    return expected
+
+
+@pytest.mark.parametrize("group_contexts", [1000, 1])
+def test_byte_repeats_match_brute_force(docs, rows, monkeypatch, group_contexts):
+    monkeypatch.setattr(byte_repeats, "GROUP_CONTEXTS", group_contexts)
+    expected = byte_repeats_by_brute_force(rows)
     assert sum(x[1] for x in expected.values()) > 2000
     assert {r[0]: tuple(r)[1:] for r in byte_repeats.repeat_digests(docs).collect()} == expected
 
 
+def test_byte_repeats_of_a_common_passage_are_compared_in_small_groups(spark, monkeypatch):
+    # Made-up texts around one passage. Some share a few more bytes of it, so that whole windows repeat.
+    rng = random.Random(6)
+    passage = "".join(rng.choices("abcdefgh ", k=460))
+    rows = []
+    for i in range(1300):
+        before, after = ("".join(rng.choices("abcdefgh ", k=200)) for _ in range(2))
+        rows.append((i, before + passage[: 460 if i % 9 == 0 else rng.randint(300, 420)] + after))
+    compare = byte_repeats.compare_rows
+
+    def compare_small(batches):
+        sizes: dict[int, int] = {}
+        for batch in (batches := list(batches)):
+            for anchor in batch.column("anchor").to_pylist():
+                sizes[anchor] = sizes.get(anchor, 0) + 1
+        assert max(sizes.values(), default=0) <= 1000
+        yield from compare(iter(batches))
+
+    monkeypatch.setattr(byte_repeats, "compare_rows", compare_small)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    expected = byte_repeats_by_brute_force(rows)
+    assert {r[0]: tuple(r)[1:] for r in byte_repeats.repeat_digests(docs).collect()} == expected
+
+
 def test_suffix_order_is_sorted():
     rng = random.Random(1)
     for _ in range(40):
