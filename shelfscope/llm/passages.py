@@ -31,8 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.text_arrays import (
-    IS_SPACE,
     as_bytes,
+    join_words,
     leftmost_minimum,
     mix,
     split_words,
@@ -166,22 +166,8 @@ def _without_repeats(part: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.nda
     start[begin[begin + WINDOW <= words.offsets[row[which] + 1]] + 1] = 1
     seen = np.cumsum(start)
     removed = seen[1:] > seen[np.maximum(np.arange(n) + 1 - WINDOW, 0)]
-    kept = np.flatnonzero(~removed)
-    kept_row = words.rows[kept]
-    last = np.ones(len(kept), bool)
-    last[:-1] = kept_row[1:] != kept_row[:-1]
-    # A kept word takes the white space behind it along as one space, unless it is the last.
-    edge = np.zeros(len(data) + 1, np.int8)
-    edge[words.starts[kept]] += 1
-    edge[words.ends[kept] + ~last] -= 1
-    inside = np.cumsum(edge[:-1], dtype=np.int8) > 0
-    out = np.where(IS_SPACE[data], np.uint8(0x20), data)[inside]
-    bounds = np.concatenate([[0], np.cumsum(inside)])[offsets]
-    texts = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(lists), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(out)]
-    )
     lost = np.concatenate([[0], np.cumsum(removed)])[words.offsets]
-    return texts.cast(pa.string()), words.counts, np.diff(lost)
+    return join_words(data, offsets, words, ~removed), words.counts, np.diff(lost)
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -135,6 +135,23 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> W
     )
 
 
+def join_words(data: np.ndarray, offsets: np.ndarray, words: Words, kept: np.ndarray) -> pa.Array:
+    """Each text's words for which ``kept`` is true, joined by single spaces."""
+    kept = np.flatnonzero(kept)
+    row = words.rows[kept]
+    last = np.ones(len(kept), bool)
+    last[:-1] = row[1:] != row[:-1]
+    # A kept word takes the white space behind it along as one space, unless it is the last.
+    edge = np.zeros(len(data) + 1, np.int8)
+    edge[words.starts[kept]] += 1
+    edge[words.ends[kept] + ~last] -= 1
+    inside = np.cumsum(edge[:-1], dtype=np.int8) > 0
+    out = np.where(IS_SPACE[data], np.uint8(0x20), data)[inside]
+    bounds = np.concatenate([[0], np.cumsum(inside)])[offsets].astype(np.int64)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(out)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.string())
+
+
 def window_hashes(hashes: np.ndarray, length: int, seed: int = 1) -> np.ndarray:
     """Hash of ``length`` consecutive entries from each entry on; the last ``length - 1`` have no window."""
     n = max(len(hashes) - length + 1, 0)
