@@ -13,6 +13,8 @@ from shelfscope.llm import (
     passages,
     sentence_pieces,
     similar_lines,
+    vector_search,
+    whitening,
 )
 
 
@@ -58,3 +60,13 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document that are left without strings that occur elsewhere, too."""
     return byte_repeats.repeat_digests(documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the sixteen directions of largest variance, each scaled to variance one."""
+    return whitening.whitened_components(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest other embeddings of every twentieth one."""
+    return vector_search.neighbours_of_sample(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
