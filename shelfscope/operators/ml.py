@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.hashing import md5_bucket
+from shelfscope.functions.numbers import nan_to_null
 from shelfscope.operators.cumulative import running_total
 from shelfscope.workspace import checkpoint_root
 
@@ -79,82 +80,87 @@ def class_balance(dataset: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- statistics
 
 
-def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols])
-    return df.select(F.inline(pairs)).where(F.col("v").isNotNull() & ~F.isnan("v"))
+def _values(columns: list[str]) -> dict[str, Column]:
+    """The columns as doubles, with NaN as null."""
+    return {c: nan_to_null(F.col(c).cast("double")) for c in columns}
 
 
-def exact_lower_quantiles(df: DataFrame, cols: list[str], q: float = 0.5, buckets: int = 1024) -> dict:
+@dataclass(frozen=True)
+class _Range:
+    """Where a sought value lies, how many values lie below that, and its rank; at first only its share is known."""
+
+    low: float = -math.inf
+    high: float = math.inf
+    below: int = 0
+    rank: int | None = None
+    share: float = 0.5
+
+
+def _brackets(df: DataFrame, ranges: dict[str, _Range], sketch_size: int) -> dict[str, tuple]:
+    """Per column, two values that very likely enclose the sought one, and how many its range holds.
+
+    One pass builds a KLL sketch of every column's values inside its range.
+    """
+    values, error = _values(list(ranges)), 4 / sketch_size**0.9
+    sketches, found = [], []
+    for c, at in ranges.items():
+        inside = F.when(values[c].between(at.low, at.high), values[c])
+        sketches += [F.count(inside).alias(f"n_{c}"), F.kll_sketch_agg_double(inside, sketch_size).alias(f"s_{c}")]
+        sides = (max(at.share - error, 0.0), min(at.share + error, 1.0))
+        ends = [F.when(F.col(f"n_{c}") > 0, F.kll_sketch_get_quantile_double(f"s_{c}", F.lit(side))) for side in sides]
+        found.append(F.struct(*ends, f"n_{c}").alias(c))
+    row = df.agg(*sketches).select(*found).first()
+    return {c: tuple(row[c]) for c in ranges}
+
+
+def exact_lower_quantiles(df: DataFrame, cols: list[str], q: float = 0.5, sketch_size: int = 4096, settled: int = 100_000) -> dict:
     """Per column, the smallest value v with at least ``q`` of the non-null values <= v.
 
-    No interpolation (1, 2, 3, 10 gives 2 for the median). Found by histogram
-    refinement: each round is one distributed aggregate into at most
-    ``buckets`` value ranges per column; the driver keeps only the range that
-    holds the target rank and the next round splits it again. Rounds stop
-    when the range holds a single distinct value, typically after two or
-    three passes. Memory is bounded by ``buckets``, never by the data.
+    No interpolation (1, 2, 3, 10 gives 2 for the median). A first pass brackets the
+    value by sketches, a second one counts the values below the bracket and each value
+    in it, which settles the rank exactly. Brackets that may hold more than ``settled``
+    values are narrowed by further sketches first, so the driver's share stays bounded.
     """
-    values = _long_values(df, cols)
-    summary = {r["feature"]: r for r in values.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
-    result: dict = {c: None for c in cols}
-    state = {}
-    for c in cols:
-        s = summary.get(c)
-        if s is None or s["n"] == 0:
-            continue
-        rank = max(1, math.ceil(q * s["n"] - 1e-9))
-        state[c] = {"rank": rank, "below": 0, "lo": s["lo"], "hi": s["hi"]}
-    while state:
-        for c in [c for c, st in state.items() if st["lo"] == st["hi"]]:
-            result[c] = state.pop(c)["lo"]
-        if not state:
+    result: dict = dict.fromkeys(cols)
+    ranges = {c: _Range(share=q) for c in cols}
+    while ranges:
+        brackets = {c: b for c, b in _brackets(df, ranges, sketch_size).items() if b[2]}
+        if not brackets:
             break
-        in_range = None
-        bucket = None
-        for c, st in state.items():
-            cond = (F.col("feature") == c) & F.col("v").between(st["lo"], st["hi"])
-            width = (st["hi"] - st["lo"]) / buckets
-            scaled = F.try_divide(F.col("v") - F.lit(st["lo"]), F.lit(width))
-            b = F.floor(F.least(F.coalesce(scaled, F.lit(0.0)), F.lit(float(buckets - 1))))
-            in_range = cond if in_range is None else in_range | cond
-            bucket = F.when(F.col("feature") == c, b) if bucket is None else bucket.when(F.col("feature") == c, b)
-        hist = (
-            values.where(in_range)
-            .groupBy("feature", bucket.alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .collect()
-        )
-        per = {}
-        for r in hist:
-            per.setdefault(r["feature"], []).append(r)
-        for c, st in list(state.items()):
-            seen, before = st["below"], (st["lo"], st["hi"])
-            for r in sorted(per.get(c, []), key=lambda r: r["b"]):
-                if seen + r["n"] >= st["rank"]:
-                    st.update(below=seen, lo=r["lo"], hi=r["hi"])
+        values = _values(list(brackets))
+        wide = {c for c, (_, _, n) in brackets.items() if 8 / sketch_size**0.9 * n > settled}
+        places = []
+        for c, (low, high, _) in brackets.items():
+            v, no_value = values[c], F.lit(None).cast("double")
+            side = F.when(v < low, -2).when(v == low, -1).when(v == high, 1).when(v > high, 2).when(v.isNotNull(), 0)
+            inside = F.when(side == 0, no_value if c in wide else v)
+            places.append(F.struct(F.lit(c).alias("c"), side.alias("side"), inside.alias("v")))
+        counted = df.select(F.inline(F.array(*places))).where("side IS NOT NULL").groupBy("c", "side", "v").count().collect()
+        still_open = {}
+        for c, (low, high, _) in brackets.items():
+            counts = sorted((r.side, r.v or 0.0, r["count"]) for r in counted if r.c == c)
+            rank = ranges[c].rank or max(1, math.ceil(q * sum(n for *_, n in counts) - 1e-9))
+            below = 0
+            for side, value, n in counts:
+                if below + n >= rank:
                     break
-                seen += r["n"]
-            if (st["lo"], st["hi"]) == before and st["lo"] != st["hi"]:
-                result[c] = _rank_in_range(values, c, state.pop(c))
+                below += n
+            if abs(side) == 1 or side == 0 and c not in wide:
+                result[c] = {-1: low, 0: value, 1: high}[side]
+                continue
+            after, before = math.nextafter(low, math.inf), math.nextafter(low, -math.inf)
+            narrower = {
+                -2: (ranges[c].low, before),
+                0: (after, math.nextafter(high, -math.inf)),
+                2: (math.nextafter(high, math.inf), ranges[c].high),
+            }[side]
+            if side == -2:
+                below, n = ranges[c].below, n - ranges[c].below
+            still_open[c] = _Range(*narrower, below, rank, min((rank - below) / n, 1.0))
+        ranges = still_open
     return result
 
 
-def _rank_in_range(values: DataFrame, feature: str, st: dict) -> float:
-    """Exact value at the target rank by per-value counts inside a range that
-    bucketing cannot split further (a range so narrow it holds few distinct doubles)."""
-    counts = (
-        values.where((F.col("feature") == feature) & F.col("v").between(st["lo"], st["hi"]))
-        .groupBy("v").count().orderBy("v").collect()
-    )
-    seen = st["below"]
-    for r in counts:
-        seen += r["count"]
-        if seen >= st["rank"]:
-            return r["v"]
-    return st["hi"]
-
-
 @dataclass(frozen=True)
 class FeatureStats:
     """Training statistics of the five model features."""
@@ -236,10 +242,16 @@ def logistic_regression() -> LogisticRegression:
     return LogisticRegression(labelCol="label", featuresCol="features")
 
 
+def fit_prepared(train: DataFrame, stats: FeatureStats, classifier, with_category: bool = False) -> PipelineModel:
+    """Fit the pipeline with given statistics. The model knows both classes even if the rows lack one."""
+    classes = {"ml_attr": {"name": "label", "type": "nominal", "vals": ["0.0", "1.0"]}}
+    return build_pipeline(stats, classifier, with_category).fit(train.withMetadata("label", classes))
+
+
 def fit_model(train: DataFrame, classifier, with_category: bool = False) -> tuple[PipelineModel, FeatureStats]:
     """Fit statistics and the pipeline on training rows only."""
     stats = fit_feature_stats(train)
-    return build_pipeline(stats, classifier, with_category).fit(train), stats
+    return fit_prepared(train, stats, classifier, with_category), stats
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -8,15 +8,17 @@ parse to run again.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators import ml
-from shelfscope.plans.inputs import export_lines, loaded_rows
-from shelfscope.workspace import input_key, job_output, new_run, publish, published, table_path, write_and_reload
+from shelfscope.operators import ml, tuning
+from shelfscope.plans.inputs import loaded_rows
+from shelfscope.plans.model_store import keep_model, load_model, model_path
+from shelfscope.workspace import input_key, job_output, table_path, write_and_reload
 
 STAND_IN_THRESHOLD = 1000
 
@@ -27,8 +29,12 @@ def stand_in_score():
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ml_dataset rows with their split, materialised under the job root."""
-    ds = ml.with_split(ml.ml_dataset(loaded_rows(spark, data_dir), extra=("categoryName",)))
+    """ml_dataset rows with their split, materialised under the job root.
+
+    The rows are narrow but costly to parse, so export files of any layout are dealt
+    out evenly before they are written: every later pass runs on as many tasks.
+    """
+    ds = ml.with_split(ml.ml_dataset(loaded_rows(spark, data_dir), extra=("categoryName",))).repartition(*ml.ROW_KEY)
     return write_and_reload(ds, job_output(spark, data_dir, "ml", "dataset"))
 
 
@@ -105,13 +111,8 @@ MODEL_KINDS = {
     "forest_with_category": (ml.random_forest, True),
     "logistic": (ml.logistic_regression, False),
 }
-
-
-def _model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """Where a model is kept; a change to the files it learns from leads to another folder."""
-    files = export_lines(spark, data_dir).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    state = files.distinct().agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0]
-    return job_output(spark, data_dir, "models", kind, f"{(state or 0) & (1 << 64) - 1:016x}")
+#: The forest whose depth was chosen by cross-validation.
+TUNED = "tuned_forest"
 
 
 def fit_and_keep(spark: SparkSession, data_dir: str, kind: str) -> tuple[PipelineModel, DataFrame]:
@@ -119,22 +120,35 @@ def fit_and_keep(spark: SparkSession, data_dir: str, kind: str) -> tuple[Pipelin
     ds = labelled(spark, data_dir)
     make, with_category = MODEL_KINDS[kind]
     model, _ = ml.fit_model(_train(ds), make(), with_category)
-    path = _model_path(spark, data_dir, kind)
-    run = new_run(path)
-    model.save(run)
-    publish(spark, path, run)
+    keep_model(spark, model_path(spark, data_dir, "listing_lines", kind), model)
     return model, ds
 
 
 def kept_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> PipelineModel:
     """The saved model of this input as it is now, fitted first if there is none."""
-    try:
-        run = published(spark, _model_path(spark, data_dir, kind))
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return fit_and_keep(spark, data_dir, kind)[0]
-    return PipelineModel.load(run)
+    model = load_model(spark, model_path(spark, data_dir, "listing_lines", kind))
+    if model is None and kind == TUNED:
+        model = tune_and_keep(spark, data_dir)[0]
+    return model or fit_and_keep(spark, data_dir, kind)[0]
+
+
+def tune_and_keep(spark: SparkSession, data_dir: str, depths: Sequence[int] = (3, 6, 9)) -> tuple[PipelineModel | None, DataFrame]:
+    """Choose the forest's depth on training rows, refit and save the chosen one, and report on all depths."""
+    ds = labelled(spark, data_dir)
+    areas = tuning.cross_validate(_train(ds), {depth: ml.random_forest(depth=depth) for depth in depths})
+    chosen = max(sorted(depths), key=lambda depth: -1.0 if areas[depth] is None else areas[depth])
+    model, test_auc = None, None
+    if not _train(ds).isEmpty():
+        model, _ = ml.fit_model(_train(ds), ml.random_forest(depth=chosen))
+        keep_model(spark, model_path(spark, data_dir, "listing_lines", TUNED), model)
+        test_auc = ml.exact_auc(ml.score(model, _test(ds)), "probability")
+    rows = [(depth, areas[depth], depth == chosen, test_auc if depth == chosen else None) for depth in depths]
+    return model, spark.createDataFrame(rows, "max_depth int, cv_auc double, chosen boolean, test_auc double")
+
+
+def bestseller_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated quality of each forest depth, and the chosen one's on unseen rows."""
+    return tune_and_keep(spark, data_dir)[1]
 
 
 def hold_out_quality(spark: SparkSession, model: PipelineModel, ds: DataFrame, name: str) -> DataFrame:
@@ -195,9 +209,9 @@ def forest_prediction_report(spark: SparkSession, data_dir: str, n: int = 10) ->
     )
 
 
-def bestseller_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability and predicted class of every labelled row, written as the scores table."""
-    model, ds = kept_model(spark, data_dir), labelled(spark, data_dir)
+def bestseller_scores(spark: SparkSession, data_dir: str, kind: str = "forest") -> DataFrame:
+    """Probability and predicted class of every labelled row by a kept model, written as the scores table."""
+    model, ds = kept_model(spark, data_dir, kind), labelled(spark, data_dir)
     scored = ml.score(model, ds).select("file_name", "line_no", "asin", "split", "probability", "predicted")
     return write_and_reload(scored, job_output(spark, data_dir, "bestseller_scores"))
 

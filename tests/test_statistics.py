@@ -31,7 +31,8 @@ def test_auc_needs_both_classes(spark):
     assert exact_auc(df, "score") is None
 
 
-def test_exact_lower_median(spark):
+@pytest.mark.parametrize("settled", [100_000, 20])
+def test_exact_lower_median(spark, settled):
     rnd = random.Random(7)
     data = {
         "a": [1.0, 2.0, 3.0, 10.0],
@@ -39,13 +40,14 @@ def test_exact_lower_median(spark):
         "c": [rnd.gauss(0, 1e6) for _ in range(2001)],
     }
     n = max(len(v) for v in data.values())
-    rows = [tuple(data[k][i] if i < len(data[k]) else None for k in "abc") for i in range(n)]
-    df = spark.createDataFrame(rows, "a double, b double, c double")
-    got = exact_lower_quantiles(df, ["a", "b", "c"], 0.5, buckets=8)
+    rows = [(*(data[k][i] if i < len(data[k]) else None for k in "abc"), None) for i in range(n)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(3)
+    got = exact_lower_quantiles(df, ["a", "b", "c", "d"], 0.5, sketch_size=64, settled=settled)
     for k, vals in data.items():
         s = sorted(vals)
         assert got[k] == s[math.ceil(len(s) / 2) - 1]
-    q = exact_lower_quantiles(df, ["c"], 0.25, buckets=8)["c"]
+    assert got["d"] is None
+    q = exact_lower_quantiles(df, ["c"], 0.25, sketch_size=64, settled=settled)["c"]
     assert q == sorted(data["c"])[math.ceil(0.25 * 2001) - 1]
 
 
