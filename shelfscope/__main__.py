@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from shelfscope.plans import catalog_jobs, export_jobs, feed_jobs, file_jobs, model_jobs, refresh
+from shelfscope.plans import catalog_jobs, export_jobs, feed_jobs, file_jobs, market_jobs, model_jobs, refresh
 
-MODULES = [catalog_jobs, export_jobs, feed_jobs, file_jobs, model_jobs, refresh]
-HELPERS = {"current_catalog", "labelled"}
+MODULES = [catalog_jobs, export_jobs, feed_jobs, file_jobs, market_jobs, model_jobs, refresh]
+HELPERS = {"current_catalog", "labelled", "merged_catalog"}
 
 
 def jobs() -> dict:

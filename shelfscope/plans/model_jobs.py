@@ -15,7 +15,8 @@ from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators import ml, tuning
+from shelfscope.operators import drift, ml, tuning
+from shelfscope.plans.feed_jobs import merged_catalog
 from shelfscope.plans.inputs import loaded_rows
 from shelfscope.plans.model_store import keep_model, load_model, model_path
 from shelfscope.workspace import input_key, job_output, table_path, write_and_reload
@@ -220,3 +221,9 @@ def bestseller_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest probability deciles on test rows beside the observed bestseller rate in each."""
     model, ds = kept_model(spark, data_dir), labelled(spark, data_dir)
     return ml.calibration(ml.score(model, _test(ds)))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the current catalog's features have moved from those that the bestseller models learn from."""
+    train = _train(ml.with_split(ml.ml_dataset(loaded_rows(spark, data_dir))))
+    return drift.feature_drift(train, merged_catalog(spark, data_dir), ml.FEATURES, ("training", "catalog"))

@@ -379,6 +379,50 @@ runs AS (
   SELECT asin, min(scraped_at) AS first_seen, max(scraped_at) AS last_seen, price, count(*) AS scrapes FROM placed GROUP BY asin, price, run)
 SELECT *, price - lag(price) OVER (PARTITION BY asin ORDER BY first_seen) AS change FROM runs"""
 
+_STATES = """states AS (
+  SELECT *, date_trunc('month', scraped_at)::DATE AS month FROM listing_scrapes WHERE asin IS NOT NULL AND scraped_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY asin, date_trunc('month', scraped_at) ORDER BY scraped_at DESC, scrape_id DESC) = 1)"""
+_MONTH_PAIRS = "states b JOIN states a ON a.asin = b.asin AND a.month = (b.month - INTERVAL 1 MONTH)::DATE"
+CATEGORY_PRICE_INDEX = f"""WITH {_STATES},
+priced AS (SELECT month, {_collapse('categoryName')} AS categoryName FROM states WHERE price > 0 AND NOT isnan(price) GROUP BY ALL),
+changes AS (
+  SELECT b.month, {_collapse('b.categoryName')} AS categoryName, count(*) AS matched, exp(avg(ln(b.price / a.price))) AS change
+  FROM {_MONTH_PAIRS} WHERE a.price > 0 AND b.price > 0 AND NOT isnan(a.price) AND NOT isnan(b.price) GROUP BY ALL)
+SELECT p.month, p.categoryName, coalesce(c.matched, 0) AS matched, c.change,
+       100 * (SELECT coalesce(product(d.change), 1) FROM changes d WHERE d.categoryName IS NOT DISTINCT FROM p.categoryName AND d.month <= p.month) AS price_index
+FROM priced p LEFT JOIN changes c ON c.month = p.month AND c.categoryName IS NOT DISTINCT FROM p.categoryName"""
+PRICE_ELASTICITY = f"""WITH {_STATES},
+pairs AS (
+  SELECT {_collapse('b.categoryName')} AS categoryName, ln(b.price / a.price) AS x, ln(b.boughtInLastMonth / a.boughtInLastMonth) AS y
+  FROM {_MONTH_PAIRS} WHERE a.price > 0 AND b.price > 0 AND NOT isnan(a.price) AND NOT isnan(b.price)
+  AND a.boughtInLastMonth > 0 AND b.boughtInLastMonth > 0)
+SELECT categoryName, count(*) AS pairs, CASE WHEN min(x) < max(x) THEN round(regr_slope(y, x), 6) END AS elasticity FROM pairs GROUP BY ALL"""
+DISCOUNT_CHECK = f"""WITH {CLEANED},
+seen AS (
+  SELECT * FROM listing_scrapes WHERE asin IS NOT NULL AND scraped_at IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+  QUALIFY row_number() OVER (PARTITION BY asin, scraped_at ORDER BY scrape_id DESC) = 1)
+SELECT asin, price, listPrice, discount_percent,
+       (SELECT max(s.price) FROM seen s WHERE s.asin = c.asin) AS highest_price,
+       (SELECT max(scraped_at) FROM seen s WHERE s.asin = c.asin AND s.price >= c.listPrice) AS last_charged
+FROM cleaned c WHERE asin IS NOT NULL AND discount_percent > 0"""
+_OBSERVED = ["title", "categoryName", "stars", "reviews", "price", "listPrice", "isBestSeller", "boughtInLastMonth"]
+PRODUCT_MASTER = f"""WITH observed AS (
+  SELECT asin, NULL AS op, 0 AS source, scraped_at AS seen_at, scrape_id AS id, NULL AS title, NULL::DOUBLE AS listPrice,
+         categoryName, stars, reviews, price, isBestSeller, boughtInLastMonth FROM listing_scrapes WHERE scraped_at IS NOT NULL
+  UNION ALL BY NAME
+  SELECT asin, 1 AS source, row_id AS id, title, listPrice, categoryName, stars, reviews, price, isBestSeller, boughtInLastMonth FROM listings
+  UNION ALL BY NAME
+  SELECT asin, op, 2 AS source, changed_at AS seen_at, update_id AS id, title, listPrice, categoryName, stars, reviews, price,
+         isBestSeller, boughtInLastMonth FROM listing_updates WHERE changed_at IS NOT NULL),
+known AS (
+  SELECT asin, op, row_number() OVER (PARTITION BY asin ORDER BY source, seen_at, id) AS place, nullif({_strip('title')}, '') AS title,
+         nullif({_collapse('categoryName')}, '') AS categoryName, {_nan_null('stars')} AS stars, reviews,
+         nullif({_nan_null('price')}, 0) AS price, {_nan_null('listPrice')} AS listPrice, isBestSeller, boughtInLastMonth
+  FROM observed WHERE asin IS NOT NULL)
+SELECT asin, {', '.join(f'arg_max({c}, place) FILTER ({c} IS NOT NULL) AS {c}' for c in _OBSERVED)}
+FROM known GROUP BY asin HAVING arg_max(op, place) FILTER (op IS NOT NULL) IS DISTINCT FROM 'delete'"""
+
+
 ML_DATASET = f"""WITH {LOADED}
 SELECT file_name, line_no, asin, stars, reviews, price, listPrice, boughtInLastMonth,
        CASE WHEN listPrice > 0 THEN (listPrice - price) / listPrice * 100 ELSE 0.0 END AS discount_percent,
@@ -462,6 +506,23 @@ SELECT row_number() OVER w::INT AS rank, categoryName, total_units,
 FROM t
 WINDOW w AS (ORDER BY total_units DESC, categoryName ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+_DRIFT_FEATURES = ["stars", "reviews", "price", "boughtInLastMonth", "discount_percent"]
+_DRIFT_SIDES = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, {f}::DOUBLE AS v, side FROM both_sides WHERE {f} IS NOT NULL" for f in _DRIFT_FEATURES
+)
+FEATURE_DRIFT = f"""WITH both_sides AS (
+  SELECT {', '.join(_DRIFT_FEATURES)}, 0 AS side FROM ({ML_DATASET}) WHERE {_SPLIT} = 'train'
+  UNION ALL SELECT {', '.join(_DRIFT_FEATURES)}, 1 FROM ({CATALOG_UPSERT})),
+vals AS ({_DRIFT_SIDES}),
+n AS (
+  SELECT feature, count(*) FILTER (side = 0) AS n0, count(*) FILTER (side = 1) AS n1, avg(v) FILTER (side = 0) AS m0,
+         avg(v) FILTER (side = 1) AS m1 FROM vals GROUP BY feature),
+shares AS (
+  SELECT feature, count(*) FILTER (side = 0) OVER w / n0 - count(*) FILTER (side = 1) OVER w / n1 AS gap
+  FROM vals JOIN n USING (feature) WINDOW w AS (PARTITION BY feature ORDER BY v))
+SELECT feature, n0 AS training_values, n1 AS catalog_values, m0 AS training_mean, m1 AS catalog_mean, max(abs(gap)) AS drift
+FROM shares JOIN n USING (feature) GROUP BY ALL"""
+
 REFERENCE_SQL = {
     "clean_products": CLEAN_PRODUCTS,
     "avg_rating_by_category": AVG_RATING_BY_CATEGORY,
@@ -528,4 +589,9 @@ REFERENCE_SQL = {
     "best_value_products": BEST_VALUE_PRODUCTS,
     "bestseller_trends": BESTSELLER_TRENDS,
     "price_history": PRICE_HISTORY,
+    "category_price_index": CATEGORY_PRICE_INDEX,
+    "price_elasticity": PRICE_ELASTICITY,
+    "discount_check": DISCOUNT_CHECK,
+    "product_master": PRODUCT_MASTER,
+    "feature_drift": FEATURE_DRIFT,
 }
