@@ -8,7 +8,7 @@ no per-row Python runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import DECIMAL_NUMBER, nan_to_null
@@ -137,8 +137,8 @@ def category_spelling_variants(raw: DataFrame) -> DataFrame:
     )
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    """Per column: Spark type name, table row count, non-null count and NaN count (doubles only)."""
+def profile_counts(df: DataFrame) -> list[Column]:
+    """Aggregates for a profile: all rows, and non-null and NaN values of each column."""
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in df.schema:
         aggs.append(F.count(F.col(f.name)).alias(f"nn__{f.name}"))
@@ -146,7 +146,12 @@ def profile_columns(df: DataFrame) -> DataFrame:
             aggs.append(F.count_if(F.isnan(F.col(f.name))).alias(f"nan__{f.name}"))
         else:
             aggs.append(F.lit(0).cast("long").alias(f"nan__{f.name}"))
-    one = df.agg(*aggs)
+    return aggs
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Per column: Spark type name, table row count, non-null count and NaN count (doubles only)."""
+    one = df.agg(*profile_counts(df))
     rows = F.array(
         *[
             F.struct(

@@ -105,9 +105,12 @@ def top_reviewed_products(products: DataFrame, k: int = 10) -> DataFrame:
     return top_k(products, order, k, ["asin", "title", "reviews"])
 
 
-def category_summary(products: DataFrame) -> DataFrame:
-    """Dashboard table: product count, mean rating, bestseller count and units per category."""
-    return products.groupBy("categoryName").agg(
+def dashboard_summary(products: DataFrame) -> DataFrame:
+    """Both dashboard tables from one scan: a row per category (``of = 'category'``) and per price band (``'price'``)."""
+    banded = products.select("categoryName", price_segment(F.col("price")).alias("price_segment"), "stars", "isBestSeller", "boughtInLastMonth")
+    by_either = banded.groupingSets([["categoryName"], ["price_segment"]], "categoryName", "price_segment")
+    return by_either.agg(
+        F.when(F.grouping("price_segment") == 1, "category").otherwise("price").alias("of"),
         F.count(F.lit(1)).alias("product_count"),
         F.avg("stars").alias("avg_rating"),
         F.count_if(F.col("isBestSeller") == 1).alias("bestseller_count"),

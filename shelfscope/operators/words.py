@@ -1,4 +1,4 @@
-"""Title words: tokens, exact frequencies, and a bounded-memory approximate top-k."""
+"""Title words: tokens, exact frequencies, and frequent words from mergeable sketches."""
 
 from __future__ import annotations
 
@@ -32,44 +32,29 @@ def total_words(rows: DataFrame):
     return F.coalesce(F.array_size(lower_words(F.col("title"))), F.lit(0))
 
 
-def misra_gries_summary(counters: int):
-    """Per-partition function for ``mapInPandas``: a Misra-Gries summary of the ``word`` column.
+#: Items that a sketch tracks; counts are off by at most 3.5 in 10,000 words then.
+SKETCH_ITEMS = 10_000
 
-    Self-contained (only pandas), so executors need nothing but pandas to run it.
-    Whenever more than 4x ``counters`` words are tracked, the (counters+1)-th
-    largest count is subtracted from all and non-positive entries are dropped;
-    each word then undercounts by at most (partition words) / (counters + 1).
-    """
 
-    def summarise(batches):
-        import pandas as pd
+def word_sketches(rows: DataFrame, items: int = SKETCH_ITEMS) -> DataFrame:
+    """A sketch of the frequent title words for each export file (``file_name``, ``sketch``).
 
-        def shrink(counts):
-            if len(counts) <= counters:
-                return counts
-            cut = int(counts.nlargest(counters + 1).iloc[-1])
-            return (counts[counts > cut] - cut).astype("int64")
+    A sketch has a bounded size whatever the vocabulary. Sketches can be kept as a table,
+    so that a new export file adds its own and no other file is read again.
+    """
+    words = rows.select("file_name", F.explode(lower_words(F.col("title"))).alias("word"))
+    return words.groupBy("file_name").agg(F.expr(f"approx_top_k_accumulate(word, {items})").alias("sketch"))
 
-        acc = pd.Series(dtype="int64")
-        for b in batches:
-            acc = acc.add(b["word"].value_counts(sort=False), fill_value=0).astype("int64")
-            if len(acc) > 4 * counters:
-                acc = shrink(acc)
-        acc = shrink(acc)
-        yield pd.DataFrame({"word": acc.index.astype(str), "approx_count": acc.to_numpy(dtype="int64")})
 
-    return summarise
+def top_words_from(sketches: DataFrame, k: int = 10, items: int = SKETCH_ITEMS) -> DataFrame:
+    """The k most frequent words of all files together, with estimated counts.
 
+    Words too rare to be told from the sketch's error are left out, so there can be fewer.
+    """
+    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {items})").alias("sketch"))
+    return merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {k}))")).toDF("word", "approx_count")
 
-def approx_top_title_words(rows: DataFrame, k: int = 10, counters: int = 4096) -> DataFrame:
-    """Approximate k most frequent words with estimated counts, in bounded memory.
 
-    Each partition keeps a Misra-Gries summary of ``counters`` words (memory
-    bounded by ``counters``, not by the vocabulary); summaries are merged by
-    summing per word. Each estimate undercounts by at most N / (counters + 1)
-    for N words in total, so frequent words are found and ranked reliably.
-    """
-    words = rows.select(F.explode(lower_words(F.col("title"))).alias("word"))
-    summaries = words.mapInPandas(misra_gries_summary(counters), schema="word string, approx_count bigint")
-    merged = summaries.groupBy("word").agg(F.sum("approx_count").alias("approx_count"))
-    return merged.orderBy(F.desc("approx_count"), "word").limit(k)
+def approx_top_title_words(rows: DataFrame, k: int = 10) -> DataFrame:
+    """Approximate k most frequent words with estimated counts, in bounded memory."""
+    return top_words_from(word_sketches(rows), k)

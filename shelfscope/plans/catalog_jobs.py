@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import best_value, quality, reports, trends
@@ -29,15 +29,15 @@ def publish_catalog(spark: SparkSession, data_dir: str, show_profile: bool = Tru
     """Clean the listings and commit them as the next version of the catalog table."""
     raw = listings(spark, data_dir)
     cat = clean_listings(raw, mean_rating(raw))
-    _, table = snapshots.append_version(
-        cat.products, catalog_path(spark, data_dir), {"mean_stars": cat.mean_stars}
-    )
-    table = table.drop(snapshots.VERSION)
+    # The profile is counted while the rows are written, so it costs no second read.
+    counts = Observation("catalog profile")
+    profiled = cat.products.observe(counts, *quality.profile_counts(cat.products))
+    _, table = snapshots.append_version(profiled, catalog_path(spark, data_dir), {"mean_stars": cat.mean_stars})
     if show_profile:
         print("cleaned catalog profile:")
-        for r in quality.profile_columns(table).collect():
-            print(f"  {r['column']:<20} {r['type']:<8} rows={r['rows']} non_null={r['non_null']}")
-    return table, cat.mean_stars
+        for name, kind in cat.products.dtypes:
+            print(f"  {name:<20} {kind:<8} rows={counts.get['__rows']} non_null={counts.get[f'nn__{name}']}")
+    return table.drop(snapshots.VERSION), cat.mean_stars
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +95,16 @@ def discount_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's category table and price distribution; return the category table."""
-    products = _products(spark, data_dir)
-    write_and_reload(reports.price_distribution(products), job_output(spark, data_dir, "dashboard", "price_distribution"))
-    return write_and_reload(reports.category_summary(products), job_output(spark, data_dir, "dashboard", "categories"))
+    return write_dashboard(spark, data_dir, _products(spark, data_dir))
+
+
+def write_dashboard(spark: SparkSession, data_dir: str, products: DataFrame) -> DataFrame:
+    """Both dashboard tables of a catalog, which is read once."""
+    summary = write_and_reload(reports.dashboard_summary(products), job_output(spark, data_dir, "dashboard", "summary"))
+    prices = summary.where("of = 'price'").select("price_segment", "product_count")
+    write_and_reload(prices, job_output(spark, data_dir, "dashboard", "price_distribution"))
+    categories = summary.where("of = 'category'").drop("of", "price_segment")
+    return write_and_reload(categories, job_output(spark, data_dir, "dashboard", "categories"))
 
 
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The catalog refresh run: clean, report, total demand and train, in order.
 
 Each stage's output is written under ``refresh/<stage>`` (replacing the
-previous run's), and the run stops at the first failing stage, so no later
+previous run's), reports read the catalog just committed, and the run stops at the first failing stage, so no later
 artifact is replaced by a run that did not get that far. The returned table
 says how many rows each stage produced.
 """
@@ -12,20 +12,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.operators import reports
 from shelfscope.plans import catalog_jobs, export_jobs, model_jobs
 from shelfscope.workspace import job_output, write_and_reload
 
 Stage = tuple[str, Callable[[SparkSession, str], DataFrame]]
 
+
+def _of_catalog(report: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A report over the catalog that the run's first stage has committed."""
+    return lambda spark, data_dir: report(catalog_jobs.current_catalog(spark, data_dir))
+
+
+def _dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_jobs.write_dashboard(spark, data_dir, catalog_jobs.current_catalog(spark, data_dir))
+
+
 STAGES: list[Stage] = [
     ("clean_products", catalog_jobs.clean_products),
-    ("avg_rating_by_category", catalog_jobs.avg_rating_by_category),
-    ("price_distribution", catalog_jobs.price_distribution),
-    ("bestsellers_by_category", catalog_jobs.bestsellers_by_category),
-    ("demand_by_category", catalog_jobs.demand_by_category),
-    ("popularity_vs_price_diff", catalog_jobs.popularity_vs_price_diff),
+    ("avg_rating_by_category", _of_catalog(reports.avg_rating_by_category)),
+    ("price_distribution", _of_catalog(reports.price_distribution)),
+    ("bestsellers_by_category", _of_catalog(reports.bestsellers_by_category)),
+    ("demand_by_category", _of_catalog(reports.demand_by_category)),
+    ("popularity_vs_price_diff", _of_catalog(reports.popularity_vs_price_diff)),
     ("demand_from_lines", export_jobs.demand_from_lines),
-    ("dashboard_tables", catalog_jobs.dashboard_tables),
+    ("dashboard_tables", _dashboard),
     ("bestseller_forest", model_jobs.bestseller_forest),
 ]
 

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import collapse_whitespace
-from shelfscope.operators.words import approx_top_title_words, word_frequency
+from shelfscope.operators.words import approx_top_title_words, top_words_from, word_frequency, word_sketches
 from shelfscope.plans import catalog_jobs, model_jobs
 from shelfscope.plans.inputs import cleaned, listings, loaded_rows
 
@@ -58,17 +58,17 @@ def test_approx_top_words_bounds(spark, odd_dir):
             assert w in got
 
 
-def test_misra_gries_summary_undercounts_within_bound(spark):
-    # Made-up Zipf-like titles so that summaries must shrink.
-    titles = [" ".join(f"w{(i * 7 + j) % (1 + i % 300)}" for j in range(12)) for i in range(4000)]
-    rows = spark.createDataFrame([(t,) for t in titles], "title string").repartition(4)
-    exact = Counter(w for t in titles for w in t.split())
-    n = sum(exact.values())
-    counters = 64
-    got = {r[0]: r[1] for r in approx_top_title_words(rows, k=10, counters=counters).collect()}
-    for w, c in got.items():
-        assert c <= exact[w] and exact[w] - c <= n / (counters + 1)
-    assert max(exact, key=exact.get) in got
+def test_sketches_of_new_files_merge_with_kept_ones(spark):
+    # Made-up titles with a long tail of words, in files that arrive one after the other.
+    titles = [(f"f{i % 3}", " ".join(f"w{(i * 7 + j) % (1 + i % 300)}" for j in range(12))) for i in range(4000)]
+    rows = spark.createDataFrame(titles, "file_name string, title string").repartition(4)
+    exact = Counter(word for _, title in titles for word in title.split())
+    kept, new = (word_sketches(rows.where(files), items=96) for files in ("file_name < 'f2'", "file_name = 'f2'"))
+    found = {r.word: r.approx_count for r in top_words_from(kept.unionByName(new), items=96).collect()}
+    error = 3.5 / 128 * sum(exact.values())
+    assert {word for word, count in exact.most_common(10) if count > 2 * error} <= set(found)
+    assert found and all(abs(count - exact[word]) <= error for word, count in found.items())
+
 
 
 def test_approx_median_impute_rank_error(spark, odd_dir):
