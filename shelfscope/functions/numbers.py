@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfscope.functions.text import strip_whitespace
+from shelfscope.functions.text import WS, strip_whitespace
 
 # A plain decimal number, optionally signed, with an optional exponent (1e2 is 100).
 # Spark's own string-to-double cast also accepts suffixes like "1.5d" and hex
 # floats, which an export never means as numbers.
-DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+DECIMAL_NUMBER = rf"\A{_NUMBER}\z"
+PADDED_NUMBER = rf"\A{WS}*+{_NUMBER}{WS}*+\z"
 
 
 def finite_or_null(c: Column) -> Column:
@@ -24,8 +26,11 @@ def lenient_double(text: Column) -> Column:
     Empty text, the tokens inf, infinity, nan, null and none in any case and
     sign, junk, and values that overflow to infinity all become null.
     """
-    t = strip_whitespace(text)
-    return finite_or_null(F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double")))
+    # Nearly all numbers come without padding, and then one pattern is all that is tried.
+    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double")).when(
+        text.rlike(PADDED_NUMBER), strip_whitespace(text).try_cast("double")
+    )
+    return finite_or_null(number)
 
 
 def lenient_flag(text: Column) -> Column:
@@ -33,7 +38,9 @@ def lenient_flag(text: Column) -> Column:
     d = lenient_double(text)
     word = F.lower(strip_whitespace(text))
     return (
-        F.when(d.isNotNull(), d != 0)
+        F.when(text == "0", F.lit(False))
+        .when(text == "1", F.lit(True))
+        .when(d.isNotNull(), d != 0)
         .when(word == "true", F.lit(True))
         .when(word == "false", F.lit(False))
     )

@@ -33,9 +33,11 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """ml_dataset rows with their split, materialised under the job root.
 
     The rows are narrow but costly to parse, so export files of any layout are dealt
-    out evenly before they are written: every later pass runs on as many tasks.
+    out over the session's shuffle partitions before they are written: every later pass
+    runs on as many tasks.
     """
-    ds = ml.with_split(ml.ml_dataset(loaded_rows(spark, data_dir), extra=("categoryName",))).repartition(*ml.ROW_KEY)
+    ds = ml.with_split(ml.ml_dataset(loaded_rows(spark, data_dir), extra=("categoryName",)))
+    ds = ds.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *ml.ROW_KEY)
     return write_and_reload(ds, job_output(spark, data_dir, "ml", "dataset"))
 
 
