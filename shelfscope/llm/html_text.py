@@ -4,7 +4,7 @@ Markup is read into a stream of element starts, ends and text. Tags that HTML le
 authors leave out are added (a paragraph ends where the next block begins, a table
 row where the next one does), stray end tags are ignored, and open elements are
 closed at the end. What a browser does not show is skipped: head, scripts, styles,
-templates, and elements that are hidden by attribute or inline style.
+templates, closed dialogs, and elements that are hidden by attribute or inline style.
 
 Blocks start on lines of their own, paragraphs and headings are set off by an empty
 line, list items are marked and indented, and table cells are padded to line up.
@@ -18,6 +18,7 @@ read whole, without recursion.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -51,10 +52,20 @@ ENDS = {
 }
 #: Elements that an end tag inside them cannot close from within.
 SCOPES = frozenset("table td th caption html".split())
-#: Cells are padded up to this width; longer ones push the rest of their line to the right.
-WIDEST_PADDING = 40
-
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: Padding a table's column takes at most so many times the table's text; longer cells push the rest of their line to the right.
+MOST_PADDING = 20
+#: More columns than a cell in a readable table takes.
+MOST_COLUMNS = 100
+
+#: Every alternative takes what it can, also up to the page's end, so that no text is looked at twice. A quote opens a
+#: value only after an equals sign.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(/?)([a-zA-Z][^\s/>]*+)
+      ((?:[^>=]++ | =\s*+(?:"[^"]*+(?:"|\Z) | '[^']*+(?:'|\Z) | [^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)
+    | <[!?/][^>]*+(?:>|\Z)""",
+    re.S | re.X,
+)
 _ATTRIBUTE = re.compile(
     r"([^ \t\n\r\f/>][^ \t\n\r\f/>=]*)(?:[ \t\n\r\f]*=[ \t\n\r\f]*(?:\"([^\"]*)\"|'([^']*)'|([^ \t\n\r\f>]*)))?"
 )
@@ -75,7 +86,7 @@ def tokens(html: str) -> Iterator[tuple[str, str, str]]:
         tag = found[2].lower()
         yield ("end" if found[1] else "start"), tag, found[3]
         if not found[1] and tag in RAW:
-            close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+            close = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(html, at)
             stop = close.start() if close else len(html)
             yield "text", html[at:stop], ""
             at = stop
@@ -86,13 +97,17 @@ def tokens(html: str) -> Iterator[tuple[str, str, str]]:
 def elements(html: str) -> Iterator[tuple[str, str, str]]:
     """Tokens with left-out tags filled in and every start matched by an end."""
     open_tags: list[str] = []
+    open_counts: Counter[str] = Counter()
 
     def close(count: int) -> Iterator[tuple[str, str, str]]:
         for _ in range(count):
+            open_counts[open_tags[-1]] -= 1
             yield "end", open_tags.pop(), ""
 
     def depth_of(tags: set[str] | frozenset[str], until: set[str] | frozenset[str]) -> int:
         """How many elements to close so that the outermost of ``tags`` goes, looking no further than ``until``."""
+        if not any(open_counts[tag] for tag in tags):
+            return 0
         depth = 0
         for i, tag in enumerate(reversed(open_tags), 1):
             if tag in until:
@@ -111,15 +126,17 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
                 yield from close(depth_of({"p"}, SCOPES))
             if tag in ENDS:
                 yield from close(depth_of(*ENDS[tag]))
-            if tag in ("td", "th") and "table" in open_tags and depth_of({"tr"}, {"table"}) == 0:
+            if tag in ("td", "th") and open_counts["table"] and depth_of({"tr"}, {"table"}) == 0:
                 open_tags.append("tr")
+                open_counts["tr"] += 1
                 yield "start", "tr", ""
             yield kind, tag, rest
             if tag in VOID:
                 yield "end", tag, ""
             else:
                 open_tags.append(tag)
-        elif tag not in VOID:
+                open_counts[tag] += 1
+        elif open_counts[tag]:
             for i, other in enumerate(reversed(open_tags), 1):
                 if other == tag:
                     yield from close(i)
@@ -129,20 +146,42 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
     yield from close(len(open_tags))
 
 
-def hides(attributes: str) -> bool:
-    """Whether an element's attributes or inline style hide it."""
-    if not _MAY_HIDE.search(attributes):
-        return False
+def attributes_of(text: str) -> dict[str, str]:
+    """Names and values of a tag's attributes; of repeated ones the first counts."""
     values: dict[str, str] = {}
-    for name, *value in _ATTRIBUTE.findall(attributes):
+    for name, *value in _ATTRIBUTE.findall(text):
         values.setdefault(name.lower(), "".join(value))
+    return values
+
+
+def shown(tag: str, attributes: str) -> tuple[bool, bool | None]:
+    """Whether an element is laid out, and whether its text is visible (None: as around it).
+
+    Elements inside can be visible again, but not where nothing is laid out.
+    """
+    if tag in HIDDEN:
+        return False, None
+    if tag != "dialog" and not _MAY_HIDE.search(attributes):
+        return True, None
+    values = attributes_of(attributes)
     # Of declarations for one property the last counts, but important ones come before all others.
     declarations = _COMMENT.sub("", unescape(values.get("style", ""))).lower().split(";")
     style = {}
     for declaration in sorted(declarations, key=lambda x: "!" in x):
         name, _, value = declaration.partition(":")
         style[name.strip()] = value.partition("!")[0].strip()
-    return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
+    laid_out = "hidden" not in values and style.get("display") != "none" and (tag != "dialog" or "open" in values)
+    return laid_out, {"hidden": False, "collapse": False, "visible": True}.get(style.get("visibility", ""))
+
+
+def _span(attributes: dict[str, str], name: str, most: int) -> int:
+    """How many columns or rows a cell takes."""
+    value = attributes.get(name, "").strip()
+    return min(max(int(value[:9]), 1), most) if value.isascii() and value.isdigit() else 1
+
+
+#: Text, and how many columns and rows it takes.
+Cell = tuple[str, int, int]
 
 
 class Flow:
@@ -150,7 +189,8 @@ class Flow:
 
     def __init__(self, tag: str = ""):
         self.tag, self.parts, self.breaks, self.space, self.items = tag, [], 0, False, 0
-        self.rows: list[list[str]] = []
+        self.rows: list[list[Cell]] = []
+        self.columns, self.lines = 1, 1
 
     def text(self, text: str, keep_space: bool = False) -> None:
         if not keep_space:
@@ -184,18 +224,49 @@ class Flow:
         return "".join(self.parts).strip("\n")
 
 
-def _table(rows: list[list[str]]) -> str:
-    cells = [[cell.split("\n") for cell in row] for row in rows if any(row)]
-    widths: list[int] = []
-    for row in cells:
-        widths += [0] * (len(row) - len(widths))
-        for i, lines in enumerate(row):
-            widths[i] = max(widths[i], min(WIDEST_PADDING, max(map(len, lines))))
+def _placed(rows: list[list[Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """Each row's cells with their first column, the column after the last, and their lines."""
+    taken: dict[int, int] = {}  # columns that a cell from above still takes, and for how many rows
     out = []
-    for row in cells:
-        for k in range(max(map(len, row))):
-            line = "  ".join((lines[k] if k < len(lines) else "").ljust(widths[i]) for i, lines in enumerate(row))
-            out.append(line.rstrip())
+    for row in rows:
+        column, placed, new = 0, [], {}
+        for text, columns, lines in row:
+            while taken.get(column, 0):
+                column += 1
+            placed.append((column, column + columns, text.split("\n")))
+            if lines > 1:
+                new |= dict.fromkeys(range(column, column + columns), lines)
+            column += columns
+        taken = {c: n - 1 for c, n in (taken | new).items() if n > 1}
+        out.append(placed)
+    return out
+
+
+def _table(rows: list[list[Cell]]) -> str:
+    """Cells padded to line up. A cell over several columns widens none of them."""
+    placed = [row for row in _placed(rows) if any(any(lines) for *_, lines in row)]
+    room = MOST_PADDING * (1000 + sum(len(line) for row in placed for *_, lines in row for line in lines))
+    sizes: dict[int, list[int]] = {}
+    for row in placed:
+        for first, after, lines in row:
+            sizes.setdefault(first, []).append(max(map(len, lines)) if after == first + 1 else 0)
+    # Padding every row to one very long cell could take far more room than the page.
+    widths = {column: max((n for n in some if n * len(some) <= room), default=0) for column, some in sizes.items()}
+    begins, at = {}, 0
+    for column in sorted(widths):
+        begins[column] = at
+        at += widths[column] + 2
+    out = []
+    for row in placed:
+        for k in range(max(len(lines) for *_, lines in row)):
+            line, end = [], 0
+            for first, _, lines in row:
+                text = lines[k] if k < len(lines) else ""
+                if text:
+                    gap = max(begins[first] - end, 2 if end else 0)
+                    line.append(" " * gap + text)
+                    end += gap + len(text)
+            out.append("".join(line).rstrip())
     return "\n".join(out)
 
 
@@ -203,14 +274,17 @@ def visible_text(html: str) -> str:
     """Render one page."""
     flows, hidden, pre = [Flow()], 0, 0
     hiding: list[bool] = []
+    visible = [True]
     for kind, tag, rest in elements(html):
         if kind == "text":
-            if not hidden:
+            if not hidden and visible[-1]:
                 flows[-1].text(unescape(tag), pre > 0)
             continue
         flow = flows[-1]
         if kind == "start":
-            hiding.append(tag in HIDDEN or hides(rest))
+            laid_out, seen = shown(tag, rest)
+            hiding.append(not laid_out)
+            visible.append(visible[-1] if seen is None else seen)
             hidden += hiding[-1]
             if hidden:
                 continue
@@ -219,6 +293,9 @@ def visible_text(html: str) -> str:
                 flow.breaks += 1
             elif tag in ("li", "td", "th", "table"):
                 flows.append(Flow(tag))
+                if tag in ("td", "th") and "span" in rest.lower():
+                    spans = attributes_of(rest)
+                    flows[-1].columns, flows[-1].lines = _span(spans, "colspan", MOST_COLUMNS), _span(spans, "rowspan", 65534)
             elif tag == "tr" and flow.tag == "table":
                 flow.rows.append([])
             elif tag in BLOCKS:
@@ -227,6 +304,7 @@ def visible_text(html: str) -> str:
             continue
         was_hidden = hidden > 0
         hidden -= hiding.pop()
+        visible.pop()
         if was_hidden:
             continue
         pre -= tag in ("pre", "textarea")
@@ -242,7 +320,7 @@ def visible_text(html: str) -> str:
                 if text:
                     flow.add(mark + text.replace("\n", "\n" + " " * len(mark)))
             elif flow.tag == "table" and flow.rows:
-                flow.rows[-1].append(text)
+                flow.rows[-1].append((text, done.columns, done.lines))
             else:
                 flow.add(text)
         elif tag in BLOCKS and tag != "tr":
