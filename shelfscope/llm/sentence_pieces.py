@@ -11,8 +11,8 @@ row gets the same pieces in every run and partitioning.
 
 Bytes without a piece of their own use the vocabulary's 256 byte pieces, white
 space is kept as it is and nothing is normalised, so joining the pieces gives the
-text back exactly. Words start at a run of spaces and where letters meet other characters; pieces do
-not reach across.
+text back exactly. Words start at a run of spaces and where letters meet other
+characters, and long ones are cut every 64 bytes; pieces do not reach across.
 
 Defined results for odd rows: a null text has null pieces and an empty text has
 none; repeated rows of one key get the same pieces; an empty table gives no rows.
@@ -29,12 +29,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.text_arrays import _BASE, _BASE_INVERSE, _BYTE_VALUES, as_bytes, mix, powers, text_pieces
+from shelfscope.llm.text_arrays import _BASE, _BASE_INVERSE, _BYTE_VALUES, PIECE_BYTES, as_bytes, mix, powers, text_pieces
 
 #: The hash index of pieces has 2**20 slots, numbered by a hash's top bits. Most strings that are no piece fall into an empty one.
 SLOT_BITS = 20
 SLOT_SHIFT = np.uint64(64 - SLOT_BITS)
 
+#: Words of more bytes are cut after so many, as in scripts without spaces a whole text can be one word.
+LONGEST_WORD = 64
+
 #: Spaces, letters (with all bytes of other scripts) and the rest.
 _KIND = np.full(256, 2, np.uint8)
 _KIND[0x20] = 0
@@ -106,11 +109,16 @@ def _hash(piece: bytes) -> np.uint64:
 
 
 def _units(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where words begin: at texts, at runs of spaces, and between letters and other characters."""
+    """Where words begin: at texts, at runs of spaces, and between letters and other characters; long words are cut."""
     kind = _KIND[data]
     first = np.ones(len(data), bool)
     first[1:] = (kind[1:] != kind[:-1]) & (kind[:-1] != _KIND[0x20])
     first[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(first)
+    size = np.diff(np.append(starts, len(data)))
+    for start, length in zip(starts[size > LONGEST_WORD].tolist(), size[size > LONGEST_WORD].tolist()):
+        characters = np.flatnonzero(data[start : start + length] & 0xC0 != 0x80)
+        first[start + characters[1:][np.diff(characters // LONGEST_WORD) > 0]] = True
     return np.flatnonzero(first)
 
 
@@ -120,6 +128,18 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary) ->
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
     starts = _units(data, offsets)
+    text_of = np.searchsorted(offsets, starts, "right") - 1
+    seeds = mix(keys.astype(np.uint64)[text_of] + mix((starts - offsets[text_of]).astype(np.uint64)))
+    # Long texts are taken in blocks of whole words, as the lattice takes far more room than the text.
+    cuts = np.unique(np.searchsorted(starts, np.append(np.arange(0, len(data), PIECE_BYTES), len(data))))
+    ends = np.append(starts, len(data))
+    parts = [_sample_words(data[ends[a] : ends[b]], starts[a:b] - starts[a], seeds[a:b], vocabulary) for a, b in zip(cuts, cuts[1:])]
+    pieces = np.concatenate([[0], np.cumsum(np.concatenate([counts for _, counts in parts]))])
+    return np.concatenate([ids for ids, _ in parts]), pieces[np.searchsorted(starts, offsets)]
+
+
+def _sample_words(data: np.ndarray, starts: np.ndarray, seed: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all words back to back, and how many each word has."""
     bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
     words = pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(starts), [None, bounds, pa.py_buffer(np.ascontiguousarray(data))]
@@ -158,8 +178,6 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary) ->
     # Backward: whole numbers as shares of an edge keep the draws free of rounding by neighbours.
     shares = np.concatenate([[0], np.cumsum(np.rint(chance * (1 << 24)).astype(np.int64))])
     word_of = words.indices.to_numpy(zero_copy_only=False)
-    text_of = np.searchsorted(offsets, starts, "right") - 1
-    seed = mix(keys.astype(np.uint64)[text_of] + mix((starts - offsets[text_of]).astype(np.uint64)))
     active = np.arange(len(starts))
     node = first_node[word_of] + size[word_of]
     drawn = []
@@ -183,7 +201,13 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary) ->
     out = np.empty(pieces[-1], np.int32)
     for back, (words_left, piece) in enumerate(drawn, 1):
         out[pieces[words_left + 1] - back] = piece
-    return out, pieces[np.searchsorted(starts, offsets)]
+    return out, np.diff(pieces)
+
+
+def _encode(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary) -> pa.Array:
+    """Lists of piece ids; null for null."""
+    ids, offsets = sample_pieces(texts, seeds, vocabulary)
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids), mask=texts.is_null())
 
 
 def encode_pieces(docs: DataFrame, model_file: str | None = None, alpha: float = 1.5, key: str = "doc_id") -> DataFrame:
@@ -198,10 +222,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, alpha: float =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_pieces(batch, "text"):
-                ids, offsets = sample_pieces(part.column("text"), part.column("_seed").to_numpy(), vocabulary.value)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(offsets.astype(np.int32)), pa.array(ids), mask=part.column("text").is_null()
-                )
+                lists = _encode(part.column("text"), part.column("_seed").to_numpy(), vocabulary.value)
                 columns = [part.column(i) for i in range(part.num_columns - 1)]
                 yield pa.RecordBatch.from_arrays([*columns, lists], [*part.schema.names[:-1], "pieces"])
 
@@ -214,6 +235,24 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def join_pieces(lists: pa.Array, table: pa.Array) -> pa.Array:
+    """The texts that lists of piece ids stand for; ``table`` has each piece's bytes."""
+    counts = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+    data, offsets = as_bytes(table.take(lists.flatten()))
+    bounds = offsets[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+    texts = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(counts), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]
+    )
+    return pc.if_else(lists.is_null(), None, texts).cast(pa.string())
+
+
+def _slices(batch: pa.RecordBatch, ids: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about so many piece ids each."""
+    total = np.cumsum(pc.list_value_length(batch.column("pieces")).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(total // ids)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add ``decoded``, the text that the ids in ``pieces`` stand for."""
     pieces = encoded.sparkSession.sparkContext.broadcast(Vocabulary(model_file or default_model()).bytes_of)
@@ -221,24 +260,30 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFram
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(pieces.value, pa.large_binary())
         for batch in batches:
-            lists = batch.column("pieces")
-            ids = lists.flatten()
-            counts = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
-            data, offsets = as_bytes(table.take(ids))
-            bounds = offsets[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
-            texts = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(counts), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]
-            )
-            texts = pc.if_else(lists.is_null(), None, texts).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+            for part in _slices(batch):
+                texts = join_pieces(part.column("pieces"), table)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
 
     encoded = encoded.drop("decoded")
     return encoded.mapInArrow(decode, encoded.withColumn("decoded", F.lit(None).cast("string")).schema)
 
 
-def segment_documents(docs: DataFrame) -> DataFrame:
-    """Sampled pieces of every document, with a check that they decode to its text."""
-    pieces = encode_pieces(docs.select("doc_id", "text"))
-    return decode_pieces(pieces).select(
-        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
-    )
+def segment_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Sampled pieces of every document, with a check that they decode to its text.
+
+    Both are done in one pass, so the texts go to Python once and nothing of them comes back.
+    """
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file or default_model()))
+
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.array(vocabulary.value.bytes_of, pa.large_binary())
+        for batch in batches:
+            for part in text_pieces(batch):
+                texts = part.column("text")
+                lists = _encode(texts, part.column("seed").to_numpy(), vocabulary.value)
+                lossless = pc.if_else(texts.is_null(), lists.is_null(), pc.equal(join_pieces(lists, table), texts))
+                counts = pc.list_value_length(lists)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), counts, lists, lossless], ["doc_id", "n_pieces", "pieces", "lossless"])
+
+    seeded = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id").alias("seed"))
+    return seeded.mapInArrow(segment, "doc_id long, n_pieces int, pieces array<int>, lossless boolean")
