@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.text_arrays import as_bytes, mix, split_words, text_pieces, whole_groups
+from shelfscope.llm.touched_rows import TOUCHED, mark_touched
 
 PERCENT = 80
 FREQUENT_WORDS = 1 << 17
@@ -322,14 +323,19 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The documents without those lines, and ``lines_removed``; ``n_chars`` is brought up to date if there is one."""
-    removed = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line").alias("_removed"))
-    gone = F.coalesce("_removed", F.array().cast("array<long>"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone, i.cast("long")))
-    out = (
-        docs.drop("lines_removed", "_removed")
-        .join(removed, "doc_id", "left")
-        .withColumns({"text": F.when(F.size(gone) > 0, F.array_join(kept, "\n")).otherwise(F.col("text")), "lines_removed": F.size(gone)})
-        .drop("_removed")
+    """The documents without those lines, and ``lines_removed``; ``n_chars`` is brought up to date if there is one.
+
+    Only texts that lose lines are shuffled. A column ``lines_removed`` of the input is replaced.
+    """
+    removed = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line").alias("_removed")).checkpoint()
+    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed", i.cast("long")))
+    marked = mark_touched(docs.drop("lines_removed", "_removed"), removed)
+    changed = marked.where(TOUCHED).join(removed, "doc_id", "left").withColumns(
+        {
+            "text": F.when(F.col("_removed").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text")),
+            "lines_removed": F.coalesce(F.size("_removed"), F.lit(0)),
+        }
     )
+    same = marked.where(f"NOT {TOUCHED}").withColumn("lines_removed", F.lit(0))
+    out = same.unionByName(changed.drop("_removed")).drop(TOUCHED)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
