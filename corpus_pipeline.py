@@ -18,6 +18,7 @@ from shelfscope.llm.language_id import UNKNOWN, detect_language, fit_languages
 from shelfscope.llm.near_duplicates import near_duplicate_groups
 from shelfscope.llm.sentence_pieces import encode_pieces
 from shelfscope.llm.similar_lines import remove_repeated_lines
+from shelfscope.llm.touched_rows import without
 from shelfscope.workspace import table_path
 
 
@@ -34,8 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 percent of its five-word shingles."""
-    dropped = near_duplicate_groups(docs, size=5, percent=80).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, near_duplicate_groups(docs, size=5, percent=80).where("NOT kept").select("doc_id").checkpoint())
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
