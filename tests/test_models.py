@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
+from shelfscope.operators import ml
 from shelfscope.plans import model_jobs
 
 
@@ -76,3 +79,14 @@ def test_changed_input_leads_to_a_new_model(spark, odd_dir, tmp_path):
     assert model_jobs.forest_feature_importance(spark, str(tmp_path)).collect() == before
     lines.where("line_no % 2 = 0").write.mode("append").parquet(f"{tmp_path}/listing_lines.parquet")
     assert model_jobs.forest_feature_importance(spark, str(tmp_path)).collect() != before
+
+
+@pytest.mark.parametrize("make", [ml.random_forest, ml.logistic_regression])
+def test_fitted_models_score_after_observed_metrics(spark, make):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count("*").alias("n")).collect()
+    assert counted.get == {"n": 3}
+    values = [f"CAST(id % {7 + i} AS DOUBLE) AS {c}" for i, c in enumerate(ml.FEATURES)]
+    rows = spark.range(60).selectExpr(*values, "CAST(id % 7 > 3 AS DOUBLE) AS label")
+    model, _ = ml.fit_model(rows, make())
+    assert ml.score(model, rows).where("predicted = label").count() > 50
