@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import nan_to_null
+from shelfscope.operators.ml import without_summary
 from shelfscope.operators.trends import monthly_states
 
 DEMAND_FEATURES = ["last_units", "usual_units"]
@@ -112,7 +113,7 @@ def fit_bestsellers(examples: DataFrame) -> PipelineModel | float:
         VectorAssembler(inputCols=features, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", probabilityCol="both", regParam=1e-4),
     ]
-    return Pipeline(stages=stages).fit(train)
+    return without_summary(train.sparkSession, Pipeline(stages=stages).fit(train))
 
 
 def bestseller_probabilities(model: PipelineModel | float, examples: DataFrame) -> DataFrame:
