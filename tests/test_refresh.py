@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfscope.plans import catalog_jobs
+from shelfscope.plans import catalog_jobs, model_jobs
 from shelfscope.plans.refresh import StageFailed, run_stages
 from shelfscope.workspace import job_output, published
 
@@ -32,3 +32,8 @@ def test_rerun_replaces_artifacts(spark, small_dir):
     second = run_stages(spark, small_dir, stages)
     assert first == second
     assert spark.read.parquet(published(spark, job_output(spark, small_dir, "refresh", "demand_by_category"))).count() == first[0][1]
+
+
+def test_forest_is_trained_after_the_catalog_is_profiled(spark, small_dir):
+    stages = [("clean_products", catalog_jobs.clean_products), ("bestseller_forest", model_jobs.bestseller_forest)]
+    assert [name for name, _ in run_stages(spark, small_dir, stages)] == ["clean_products", "bestseller_forest"]
