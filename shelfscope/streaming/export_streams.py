@@ -18,11 +18,15 @@ from shelfscope.sources import snapshots
 from shelfscope.sources.export_lines import LINES_SCHEMA, load_export_lines
 
 
-def arriving_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 8) -> DataFrame:
+#: How much a batch reads. A limit by files would make a batch of every few small ones.
+BYTES_PER_BATCH = 256 << 20
+
+
+def arriving_lines(spark: SparkSession, landing_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Lines of export files as they land in ``landing_dir`` (oldest files first)."""
     return (
         spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(landing_dir)
     )
 
@@ -33,10 +37,10 @@ def _trigger(writer, available_now: bool):
 
 def start_lenient_load(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-    files_per_batch: int = 8, available_now: bool = False,
+    bytes_per_batch: int = BYTES_PER_BATCH, available_now: bool = False,
 ) -> StreamingQuery:
     """Append typed rows of every arriving export line to ``table_dir`` (exactly once)."""
-    rows = load_export_lines(arriving_lines(spark, landing_dir, files_per_batch))
+    rows = load_export_lines(arriving_lines(spark, landing_dir, bytes_per_batch))
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")
@@ -48,10 +52,10 @@ def start_lenient_load(
 
 def start_demand_totals(
     spark: SparkSession, landing_dir: str, totals_dir: str, checkpoint_dir: str,
-    files_per_batch: int = 8, available_now: bool = False,
+    bytes_per_batch: int = BYTES_PER_BATCH, available_now: bool = False,
 ) -> StreamingQuery:
     """Keep demand totals per category current; commit them after every batch."""
-    totals = demand_from_lines(arriving_lines(spark, landing_dir, files_per_batch))
+    totals = demand_from_lines(arriving_lines(spark, landing_dir, bytes_per_batch))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         snapshots.write_version(batch, totals_dir, batch_id, {"batch": batch_id})

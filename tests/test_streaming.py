@@ -33,6 +33,16 @@ def test_streams_survive_a_restart(spark, small_dir):
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, demand_from_lines(lines).collect()))
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    lines = spark.range(0, 40, 1, 4).selectExpr("CONCAT('f', id) AS file_name", "0L AS line_no", "'a,b,1,1,1,1,toys,True,5' AS line")
+    lines.write.parquet(f"{tmp_path}/landing")
+    for size, batches in ((1 << 20, 1), (1, 4)):
+        out = f"{tmp_path}/{size}"
+        start_demand_totals(spark, f"{tmp_path}/landing", out, f"{out}-ck", size, available_now=True).awaitTermination()
+        assert snapshots.current_version(spark, out) == batches - 1
+        assert [tuple(r) for r in snapshots.read_current(spark, out).collect()] == [("toys", 200)]
+
+
 def test_catalog_stream_merges_on_read(spark, odd_dir):
     from shelfscope.plans import feed_jobs
     from shelfscope.plans.catalog_jobs import catalog_path, publish_catalog
