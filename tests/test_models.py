@@ -90,3 +90,15 @@ def test_fitted_models_score_after_observed_metrics(spark, make):
     rows = spark.range(60).selectExpr(*values, "CAST(id % 7 > 3 AS DOUBLE) AS label")
     model, _ = ml.fit_model(rows, make())
     assert ml.score(model, rows).where("predicted = label").count() > 50
+
+
+def test_rows_are_dealt_out_for_fitting(spark):
+    rows = spark.range(0, 1000, 1, 2).selectExpr("id % 300 AS x")
+    dealt = ml.dealt_for_fitting(rows, rows_per_task=100)
+    sizes = dealt.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 10 and max(r["count"] for r in sizes) <= 110
+    assert sorted(dealt.collect()) == sorted(rows.collect())
+    assert ml.dealt_for_fitting(rows, rows_per_task=500) is rows
+    # One partition with all rows among many empty ones.
+    uneven = spark.range(0, 1000, 1, 20).where("id < 50").union(spark.range(0, 1000, 1, 1))
+    assert ml.dealt_for_fitting(uneven, rows_per_task=500).rdd.getNumPartitions() == 3
