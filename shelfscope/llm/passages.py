@@ -12,6 +12,7 @@ Seed and extend, without comparing documents pair by pair:
 
 Repeats inside one piece of input are settled before the shuffle, so a passage that
 a third of all documents share sends a row per piece of input, not per document.
+Texts without repeats are never shuffled.
 
 Words are runs of anything but ASCII white space. Windows are judged on the given
 texts, not on what is left of them. Defined results for odd rows: a null, empty or
@@ -39,6 +40,7 @@ from shelfscope.llm.text_arrays import (
     text_pieces,
     window_hashes,
 )
+from shelfscope.llm.touched_rows import TOUCHED, mark_touched
 
 WINDOW = 13
 GRAM = 5
@@ -183,8 +185,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                     ["doc_id", "kept", "n_words", "n_removed"],
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.join(find_repeats(docs), "doc_id", "left").mapInArrow(remove, schema)
+    repeats = find_repeats(docs).checkpoint()
+    texts = mark_touched(docs.select(F.col("doc_id").cast("long"), "text"), repeats)
+    touched = texts.where(TOUCHED).drop(TOUCHED).join(repeats, "doc_id", "left")
+    whole = texts.where(f"NOT {TOUCHED}").drop(TOUCHED).withColumn("repeats", F.lit(None).cast("array<bigint>"))
+    return touched.unionByName(whole).mapInArrow(remove, schema)
 
 
 def passage_digests(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfscope.llm import (
     byte_repeats,
@@ -80,6 +81,22 @@ def test_passages_with_half_equal_hashes_stay(spark):
     assert {r.doc_id: r.n_removed for r in passages.passage_digests(docs).collect()} == {0: 0, 1: 0, 2: 13}
 
 
+def test_only_texts_with_repeated_passages_are_shuffled(spark):
+    text = "array_join(transform(sequence(1, 20), i -> concat(id, 'w', i)), ' ') AS text"
+    docs = spark.range(0, 40, 1, 4).selectExpr("id AS doc_id", text)
+    docs = docs.unionByName(docs.where("doc_id = 7").withColumn("doc_id", F.lit(50).cast("long")))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = passages.passage_digests(docs).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.doc_id: r.n_removed for r in found} == {i: 0 for i in range(40)} | {50: 20}
+    # The others still lie beside those that they were read with.
+    together = {(r.doc_id // 10, r.part) for r in found if r.doc_id != 50}
+    assert len(together) == len({part for _, part in together}) == 4
+
+
 def byte_repeats_by_brute_force(rows: list[tuple]) -> dict[int, tuple]:
     counts: dict[bytes, int] = {}
     texts = {doc_id: (text or "").encode() for doc_id, text, *_ in rows}
