@@ -92,6 +92,28 @@ def test_fitted_models_score_after_observed_metrics(spark, make):
     assert ml.score(model, rows).where("predicted = label").count() > 50
 
 
+def test_forests_remember_the_place_of_rows(spark):
+    assert ml.random_forest(depth=9).getCacheNodeIds()
+    values = [f"CAST(id * {7 + i} % 101 AS DOUBLE) AS {c}" for i, c in enumerate(ml.FEATURES)]
+    rows = spark.range(0, 400, 1, 2).selectExpr(*values, "CAST(id % 7 > 3 AS DOUBLE) AS label")
+    forests = [ml.random_forest(trees=5, depth=5).setCacheNodeIds(cached) for cached in (True, False)]
+    trees = [ml.fit_model(rows, forest)[0].stages[-1].toDebugString.partition("\n")[2] for forest in forests]
+    assert trees[0] == trees[1]
+
+
+def test_scores_are_computed_once_for_the_area(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def model_score(x):
+        calls.add(1)
+        return None if x == 0 else x / 10
+
+    rows = spark.range(0, 10, 1, 1).selectExpr("CAST(id AS DOUBLE) AS x", "CAST(id > 4 AS DOUBLE) AS label")
+    assert ml.exact_auc(rows.withColumn("s", model_score("x")), "s") == 1.0
+    assert calls.value == 10
+
+
 def test_rows_are_dealt_out_for_fitting(spark):
     rows = spark.range(0, 1000, 1, 2).selectExpr("id % 300 AS x")
     dealt = ml.dealt_for_fitting(rows, rows_per_task=100)

@@ -58,6 +58,11 @@ def test_areas(spark):
     assert tuning.cross_validate(spark.createDataFrame(lone, COLUMNS), forests) == {1: 0.5, 4: 0.5}
 
 
+def test_large_fits_run_one_at_a_time():
+    rows = ml.ROWS_PER_FIT_TASK
+    assert [tuning.fits_at_once(n, 3, 12) for n in (1, 4 * rows, 5 * rows, 12 * rows, 100 * rows)] == [3, 3, 2, 1, 1]
+
+
 def test_job_keeps_the_chosen_forest(spark, odd_dir):
     rows = model_jobs.bestseller_tuning(spark, odd_dir).orderBy("max_depth").collect()
     assert [r.max_depth for r in rows] == [3, 6, 9]
