@@ -9,7 +9,7 @@ all their words. The join finds every such pair without comparing all lines:
 * Of the lines that meet, those are left out whose lengths differ too much (length
   filter), whose shared word comes too late for enough others to follow (positional
   filter), or whose 128-bit word parities already differ in too many bits.
-* What remains is verified on the words themselves: first the most alike candidate of
+* What remains is verified on the words themselves: first the most alike candidates of
   each line, then all others of the few lines that this leaves undecided.
 
 Bit tables of fixed size tell which words and lines occur more than once and which
@@ -41,6 +41,11 @@ FREQUENT_WORDS = 1 << 17
 TABLE_BITS = 1 << 26
 #: Bits of a word's hash under which lines meet.
 WORD_KEY = (1 << 40) - 1
+#: Earlier lines that are compared with a line before it is compared with all that it meets.
+CANDIDATES = 3
+#: Mark of lines that look for all their matches.
+OPEN = 1 << 8
+PAIR = ["doc_a", "line_a", "differ", "doc_b", "line_b", "more"]
 
 
 def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -134,31 +139,77 @@ def word_order(texts: DataFrame) -> WordOrder:
     return WordOrder(top.column("word").to_numpy().view(np.uint64), bit_table(counts.select("word")))
 
 
-def describe_lines(
-    texts: DataFrame, order: WordOrder, percent: int, repeated: bool | None = None, words: np.ndarray | None = None
+def line_sets(texts: DataFrame, order: WordOrder) -> DataFrame:
+    """Place, size and digests of each line that may have copies, and of a few others."""
+    shared = texts.sparkSession.sparkContext.broadcast(order.shared)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_pieces(batch):
+                line, hashes, text, place = line_words(part.column("text"))
+                first, digest, digest2 = line_digests(line, hashes)
+                size = np.diff(np.append(first, len(line)))
+                found = in_table(shared.value, digest2)
+                at = line[first[found]]
+                columns = [
+                    part.column("doc_id").to_numpy()[text[at]],
+                    part.column("line").to_numpy()[text[at]] + place[at],
+                    size[found],
+                    digest[found].view(np.int64),
+                    digest2[found].view(np.int64),
+                ]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "line", "size", "digest", "digest2"])
+
+    return texts.mapInArrow(describe, "doc_id long, line long, size long, digest long, digest2 long")
+
+
+def place_key(doc_id: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """What lines are looked up by in a bit table of places."""
+    return mix(mix(doc_id.astype(np.uint64)) + line.astype(np.uint64))
+
+
+def place_table(places: DataFrame) -> np.ndarray:
+    """Bit table of the lines at ``doc_id`` and ``line``."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = place_key(*(batch.column(c).to_numpy() for c in ("doc_id", "line")))
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64))], ["place"])
+
+    return bit_table(places.select("doc_id", "line").mapInArrow(keys, "place long"))
+
+
+def prefix_words(
+    texts: DataFrame, order: WordOrder, percent: int, firsts: np.ndarray | None = None, words: np.ndarray | None = None
 ) -> DataFrame:
-    """Each line with words: its place, size, digests, parities, and the words of its prefix that may meet others.
+    """A row for each word of each line's prefix that may meet others, with the line's place, size and parities.
 
-    A text starts with line number ``line`` of its document. ``repeated`` asks for the lines
-    that may have copies or for the others, ``words`` for the prefix words in a bit table.
+    A text starts with line number ``line`` of its document. With ``firsts``, a bit table of places, copies of a
+    line are left out except for the first (and a few others, which do no harm); ``words`` asks for the words in a
+    bit table. Without either, the lines are marked as ``open``: they look for all their matches.
+    ``spot`` holds the line number, that mark and the word's position in the prefix.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((order, words))
+    shared = texts.sparkSession.sparkContext.broadcast((order, firsts, words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, words = shared.value
+        order, firsts, words = shared.value
         for batch in batches:
             for part in text_pieces(batch):
                 line, hashes, text, place = line_words(part.column("text"))
-                first, digest, digest2 = line_digests(line, hashes)
+                first, _, digest2 = line_digests(line, hashes)
                 size = np.diff(np.append(first, len(line)))
-                if repeated is not None:
-                    wanted = in_table(order.shared, digest2) == repeated
-                    of_wanted = np.repeat(wanted, size)
-                    line, hashes = line[of_wanted], hashes[of_wanted]
-                    size, digest, digest2 = size[wanted], digest[wanted], digest2[wanted]
-                    first = np.cumsum(size) - size
+                of = text[line[first]]
+                doc, number = part.column("doc_id").to_numpy()[of], part.column("line").to_numpy()[of] + place[line[first]]
+                # Smaller lines can only match equal ones, which need no join.
+                wanted = size * 100 >= (size + 1) * percent
+                if firsts is not None:
+                    wanted &= ~in_table(order.shared, digest2) | in_table(firsts, place_key(doc, number))
+                of_wanted = np.repeat(wanted, size)
+                line, hashes = line[of_wanted], hashes[of_wanted]
+                size, doc, number = size[wanted], doc[wanted], number[wanted]
                 if not len(line):
                     continue
+                first = np.cumsum(size) - size
                 bit, half = np.uint64(1) << (hashes >> np.uint64(58)), (hashes >> np.uint64(57)) & np.uint64(1)
                 parity, parity2 = (np.bitwise_xor.reduceat(bit * x, first) for x in (half, half ^ np.uint64(1)))
                 # Rows are sorted by line and hash, so sorting by rank within lines keeps hashes in order.
@@ -166,92 +217,90 @@ def describe_lines(
                 prefix = size - -(-size * percent // 100) + 1
                 position = np.arange(len(line)) - np.repeat(first, size)
                 sent = position < np.repeat(prefix, size)
-                # Smaller lines can only match equal ones, which need no join.
-                sent &= np.repeat(size * 100 >= (size + 1) * percent, size)
                 sent[sent] = in_table(order.shared, hashes[sent])
                 key = hashes & np.uint64(WORD_KEY)
                 if words is not None:
                     sent[sent] = in_table(words, key[sent])
                 packed = (key[sent] << np.uint64(8)) | np.minimum(position[sent], 255).astype(np.uint64)
-                ends = np.add.reduceat(sent.astype(np.int32), first)
-                of, at = text[line[first]], place[line[first]]
+                ends = np.concatenate([[0], np.cumsum(np.add.reduceat(sent.astype(np.int32), first))]).astype(np.int32)
+                columns = [doc, number, size, parity.view(np.int64), parity2.view(np.int64)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(part.column("doc_id").to_numpy()[of]),
-                        pa.array(part.column("line").to_numpy()[of] + at),
-                        pa.array(size),
-                        pa.array(digest.view(np.int64)),
-                        pa.array(digest2.view(np.int64)),
-                        pa.array(parity.view(np.int64)),
-                        pa.array(parity2.view(np.int64)),
-                        pa.ListArray.from_arrays(
-                            pa.array(np.concatenate([[0], np.cumsum(ends)]).astype(np.int32)), pa.array(packed.view(np.int64))
-                        ),
-                    ],
-                    ["doc_id", "line", "size", "digest", "digest2", "parity", "parity2", "prefix"],
+                    [*map(pa.array, columns), pa.ListArray.from_arrays(pa.array(ends), pa.array(packed.view(np.int64)))],
+                    ["doc_id", "line", "size", "parity", "parity2", "prefix"],
                 )
 
-    schema = "doc_id long, line long, size long, digest long, digest2 long, parity long, parity2 long, prefix array<long>"
-    return texts.mapInArrow(describe, schema)
-
-
-def prefix_words(lines: DataFrame, open_lines: bool = False) -> DataFrame:
-    """A row for each prefix word of each line; ``open_lines`` marks lines that look for a match."""
+    lines = texts.mapInArrow(describe, "doc_id long, line long, size long, parity long, parity2 long, prefix array<long>")
+    mark = F.lit(OPEN if firsts is None and words is None else 0)
+    position = F.col("packed").bitwiseAND(F.lit(255))
     return lines.select("doc_id", "line", "size", "parity", "parity2", F.explode("prefix").alias("packed")).select(
         F.shiftright("packed", 8).alias("word"),
-        F.col("packed").bitwiseAND(F.lit(255)).alias("position"),
-        "doc_id", "line", "size", "parity", "parity2", F.lit(open_lines).alias("open"),
+        "doc_id",
+        F.shiftleft("line", 9).bitwiseOR(mark).bitwiseOR(position).alias("spot"),
+        "size", "parity", "parity2",
     )
 
 
 def candidate_pairs(meetings: DataFrame, percent: int, every: bool = False) -> DataFrame:
     """Pairs of a line ``a`` and an earlier ``b`` that meet under a word and pass all filters.
 
-    The most alike of the first such ``b`` under each word, or with ``every`` each one for lines marked ``open``.
+    Up to ``CANDIDATES`` such ``b`` under each word, the last of them with ``more``, as there may be others;
+    or with ``every`` each one, for lines marked ``OPEN``. ``differ`` is small for lines that are much alike.
     """
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "word", size=1 << 16):
-            word, doc, line, size, position = (table.column(c).to_numpy() for c in ("word", "doc_id", "line", "size", "position"))
-            parity, parity2 = (table.column(c).to_numpy().view(np.uint64) for c in ("parity", "parity2"))
+            word, doc, spot, size, parity, parity2 = (
+                table.column(c).to_numpy() for c in ("word", "doc_id", "spot", "size", "parity", "parity2")
+            )
+            order = np.lexsort((spot, doc, word))
+            word, doc, spot, size, parity, parity2 = (x[order] for x in (word, doc, spot, size, parity, parity2))
+            parity, parity2 = parity.view(np.uint64), parity2.view(np.uint64)
+            line, position = spot >> 9, spot & 255
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             b = np.repeat(first, np.diff(np.append(first, len(word))))
-            a = np.flatnonzero(table.column("open").to_numpy()) if every else np.arange(len(word))
-            b = b[a]
+            a = np.flatnonzero(spot & OPEN) if every else np.arange(len(word))
+            b, found = b[a], np.zeros(len(a), np.int64)
             while len(a):  # each round tries the next earlier line of the same word
                 left = b < a
-                a, b = a[left], b[left]
+                a, b, found = a[left], b[left], found[left]
                 both = size[a] + size[b]
                 needed = -(-both * percent // (100 + percent))
                 reach = np.minimum(position[a], position[b]) + np.minimum(size[a] - position[a], size[b] - position[b])
                 ok = (reach >= needed) | (np.maximum(position[a], position[b]) >= 255)
                 ok &= np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * percent
                 # Every word that only one line has flips one bit.
-                differ = np.bitwise_count(parity[a] ^ parity[b]) + np.bitwise_count(parity2[a] ^ parity2[b])
+                differ = np.bitwise_count(parity[a] ^ parity[b]).astype(np.int64) + np.bitwise_count(parity2[a] ^ parity2[b])
                 ok &= differ <= both - 2 * needed
                 ok &= (doc[a] != doc[b]) | (line[a] != line[b])
+                found += ok
                 if ok.any():
-                    found = (doc[a[ok]], line[a[ok]], differ[ok].astype(np.int64), doc[b[ok]], line[b[ok]])
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, found)], ["doc_a", "line_a", "differ", "doc_b", "line_b"])
+                    x, y = a[ok], b[ok]
+                    columns = (doc[x], line[x], differ[ok], doc[y], line[y], found[ok] >= CANDIDATES)
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], PAIR)
                 if not every:
-                    a, b = a[~ok], b[~ok]
+                    left = found < CANDIDATES
+                    a, b, found = a[left], b[left], found[left]
                 b = b + 1
 
-    pairs = (
+    return (
         meetings.repartition("word")
-        .sortWithinPartitions("word", "doc_id", "line")
-        .mapInArrow(pair_up, "doc_a long, line_a long, differ long, doc_b long, line_b long")
+        .sortWithinPartitions("word")
+        .mapInArrow(pair_up, "doc_a long, line_a long, differ long, doc_b long, line_b long, more boolean")
+    )
+
+
+def best_candidates(pairs: DataFrame) -> DataFrame:
+    """The most alike ``CANDIDATES`` of each line as an array ``found``; ``more`` if the line may have others."""
+    found = F.array_sort(F.collect_set(F.struct("differ", "doc_b", "line_b")))
+    lines = pairs.groupBy("doc_a", "line_a").agg(found.alias("found"), F.max("more").alias("more"))
+    return lines.select(
+        "doc_a", "line_a", F.slice("found", 1, CANDIDATES).alias("found"), (F.col("more") | (F.size("found") > CANDIDATES)).alias("more")
     )
-    if every:
-        return pairs.drop("differ").distinct()
-    best = F.min(F.struct("differ", "doc_b", "line_b")).alias("b")
-    return pairs.groupBy("doc_a", "line_a").agg(best).select("doc_a", "line_a", "b.doc_b", "b.line_b")
 
 
 def fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Text of the lines at the given places (``doc_id``, ``line``), and of a few others."""
-    wanted = bit_table(places.select(F.col("doc_id").bitwiseXOR(F.shiftleft("line", 13))))
-    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+    shared = texts.sparkSession.sparkContext.broadcast(place_table(places))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,7 +308,7 @@ def fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
                 data, offsets = as_bytes(part.column("text"))
                 text, place, starts, ends = line_places(data, offsets)
                 doc = part.column("doc_id").to_numpy()[text]
-                found = np.flatnonzero(in_table(shared.value, doc ^ (place << 13)))
+                found = np.flatnonzero(in_table(shared.value, place_key(doc, place)))
                 lines = [data[a:b].tobytes() for a, b in zip(starts[found], ends[found])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc[found]), pa.array(place[found]), pa.array(lines, pa.binary()).cast(pa.string())],
@@ -276,16 +325,21 @@ def _word_set(line: Column) -> Column:
 
 
 def verify_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Add ``matches``: whether the two lines share enough of their words."""
-    places = [pairs.select(F.col(f"doc_{side}").alias("doc_id"), F.col(f"line_{side}").alias("line")) for side in "ab"]
-    lines = fetch_lines(texts, places[0].unionByName(places[1]))
-    for side in "ab":
-        names = {"doc_id": f"doc_{side}", "line": f"line_{side}", "text": f"text_{side}"}
-        pairs = pairs.join(lines.withColumnsRenamed(names), [f"doc_{side}", f"line_{side}"])
-    words = pairs.select("doc_a", "line_a", _word_set(F.col("text_a")).alias("words_a"), _word_set(F.col("text_b")).alias("words_b"))
-    common = F.size(F.array_intersect("words_a", "words_b"))
-    enough = common * 100 >= (F.size("words_a") + F.size("words_b") - common) * percent
-    return words.select(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line"), enough.alias("matches"))
+    """``doc_id`` and ``line`` of each line ``a`` that shares enough of its words with a ``b``."""
+    pair = ["doc_a", "line_a", "doc_b", "line_b"]
+    sides = [F.struct(F.col(f"doc_{x}").alias("doc_id"), F.col(f"line_{x}").alias("line"), F.lit(x).alias("side")) for x in "ab"]
+    places = pairs.select(*pair, F.inline(F.array(*sides)))
+    lines = fetch_lines(texts, places)
+    words = [F.collect_list(F.when(F.col("side") == x, _word_set(F.col("text")))).alias(x) for x in "ab"]
+
+    def alike(a: Column, b: Column) -> Column:
+        common = F.size(F.array_intersect(a, b))
+        return common * 100 >= (F.size(a) + F.size(b) - common) * percent
+
+    # Each side is one line, or several if ids repeat.
+    matches = F.exists("a", lambda a: F.exists("b", lambda b: alike(a, b)))
+    compared = places.join(lines, ["doc_id", "line"]).groupBy(pair).agg(*words).where(matches)
+    return compared.select(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line")).distinct()
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -294,32 +348,26 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
     order = word_order(texts)
     same = ["size", "digest", "digest2"]
-    several = describe_lines(texts, order, percent, repeated=True)
-    firsts = (
-        several.groupBy(same)
-        .agg(F.min(F.struct("doc_id", "line", "parity", "parity2", "prefix")).alias("first"), F.count("*").alias("copies"))
-        .select(*same, "first.*", "copies")
-        .checkpoint()
-    )
+    several = line_sets(texts, order).checkpoint()
+    firsts = several.groupBy(same).agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")).checkpoint()
     copies = (
-        several.select("doc_id", "line", *same)
-        .join(firsts.where("copies > 1").select(*same, F.struct("doc_id", "line").alias("first")), same)
+        several.join(firsts.where("copies > 1").select(*same, "first"), same)
         .where(F.struct("doc_id", "line") > F.col("first"))
         .select("doc_id", "line")
     )
-    meetings = prefix_words(describe_lines(texts, order, percent, repeated=False)).unionByName(prefix_words(firsts))
-    first_look = verify_pairs(candidate_pairs(meetings, percent).checkpoint(), texts, percent).checkpoint()
-    matched = first_look.where("matches")
-    # Few lines look like an earlier one and aren't; those are compared with all others they meet.
-    undecided = first_look.where("NOT matches").select("doc_id", "line")
+    table = place_table(firsts.select("first.*"))
+    found = best_candidates(candidate_pairs(prefix_words(texts, order, percent, table), percent)).checkpoint()
+    matched = verify_pairs(found.select("doc_a", "line_a", F.inline("found")).drop("differ"), texts, percent).checkpoint()
+    # Few lines look like several earlier ones and match none of these; they are compared with all others they meet.
+    undecided = found.where("more").select(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line"))
+    undecided = undecided.join(matched, ["doc_id", "line"], "left_anti").checkpoint()
     if not undecided.isEmpty():
         left = fetch_lines(texts, undecided).join(undecided, ["doc_id", "line"], "left_semi")
-        left = prefix_words(describe_lines(left, order, percent), open_lines=True).checkpoint()
-        words = bit_table(left.select("word"))
-        others = prefix_words(describe_lines(texts, order, percent, repeated=False, words=words)).unionByName(prefix_words(firsts))
-        pairs = candidate_pairs(others.unionByName(left), percent, every=True).checkpoint()
-        matched = matched.unionByName(verify_pairs(pairs, texts, percent).where("matches").distinct())
-    return copies.unionByName(matched.select("doc_id", "line"))
+        left = prefix_words(left, order, percent).checkpoint()
+        others = prefix_words(texts, order, percent, table, bit_table(left.select("word")))
+        pairs = candidate_pairs(others.unionByName(left), percent, every=True).drop("differ", "more").distinct().checkpoint()
+        matched = matched.unionByName(verify_pairs(pairs, texts, percent))
+    return copies.unionByName(matched)
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -188,6 +188,15 @@ def test_similar_lines_match_brute_force(docs, rows):
     assert expected and {tuple(r) for r in found} == expected
 
 
+def test_lines_keep_several_candidates(spark):
+    texts = [(i, 0, " ".join([f"word{k}" for k in range(19)] + [f"other{i}"])) for i in range(3)]
+    df = spark.createDataFrame(texts, "doc_id long, line long, text string")
+    order = similar_lines.word_order(df)
+    met = similar_lines.prefix_words(df, order, 80, firsts=np.zeros(similar_lines.TABLE_BITS // 8, np.uint8))
+    found = similar_lines.best_candidates(similar_lines.candidate_pairs(met, 80)).collect()
+    assert {r.doc_a: ({x.doc_b for x in r.found}, r.more) for r in found} == {1: ({0}, False), 2: ({0, 1}, False)}
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns that hold control strings, also escaped ones.
     turns = [
